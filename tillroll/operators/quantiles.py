@@ -44,17 +44,20 @@ def values_at_ranks(df: DataFrame, col: str, ranks: list[int], n: int | None = N
     ).first()
     los = [row["mn"] if r - slack <= 1 else v for r, v in zip(ranks, row["lo"])]
     his = [row["mx"] if r + slack >= n else v for r, v in zip(ranks, row["hi"])]
+    below = vals.agg(*[F.count(F.when(F.col("v") < lo, 1)).alias(f"b{i}")
+                       for i, lo in enumerate(los)]).first()
+    in_any = None
+    for lo, hi in zip(los, his):
+        cond = (F.col("v") >= lo) & (F.col("v") <= hi)
+        in_any = cond if in_any is None else in_any | cond
+    inside = vals.where(in_any).groupBy("v").count().orderBy("v").collect()
     out = []
-    for r, lo, hi in zip(ranks, los, his):
-        stats = vals.agg(
-            F.count(F.when(F.col("v") < lo, 1)).alias("below"),
-        ).first()
-        below = stats["below"]
-        inside = (vals.where((F.col("v") >= lo) & (F.col("v") <= hi))
-                  .groupBy("v").count().orderBy("v").collect())
-        cum = below
+    for i, (r, lo, hi) in enumerate(zip(ranks, los, his)):
+        cum = below[f"b{i}"]
         found = None
         for item in inside:
+            if item["v"] < lo or item["v"] > hi:
+                continue
             cum += item["count"]
             if cum >= r:
                 found = item["v"]

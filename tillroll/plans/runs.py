@@ -11,13 +11,20 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillroll.operators import behaviour, reports
+from tillroll.operators import approx, behaviour, quality, recommend, reports, segmentation
 from tillroll.operators.gold import SALES_SUMMARY_COLUMNS
-from tillroll.operators.silver import STG_SALES_COLUMNS
+from tillroll.operators.joins import lookup_join
+from tillroll.operators.silver import STG_SALES_COLUMNS, latest_product_versions
+from tillroll.plans import jobs
 from tillroll.plans.models import Models
 from tillroll.session import run_dir
-from tillroll.sources.sinks import partitioned_write, read_partitioned
+from tillroll.sources import landing, merge
+from tillroll.sources.schemas import LOAD_SCHEMAS, typed_schema
+from tillroll.sources.sinks import overwrite_sink, partitioned_write, read_partitioned
+from tillroll.sources.tables import RawTables
+from tillroll.streaming import streams
 
 
 # Silver and gold models -----------------------------------------------------
@@ -175,3 +182,249 @@ def favourite_category(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def preview_sample(spark: SparkSession, source_dir: str, n: int = 100) -> DataFrame:
     return behaviour.preview_sample(Models(spark, source_dir).stg_sales, n)
+
+
+# Validation ----------------------------------------------------------------
+
+def product_latest_version(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The collapsed catalogue with its version counts, written in place of
+    any earlier copy and read back."""
+    df = latest_product_versions(RawTables(spark, source_dir).products, count_versions=True)
+    out = f"{run_dir(spark, 'product_latest_version')}/products_current"
+    overwrite_sink(df, out)
+    return spark.read.parquet(out)
+
+
+def apply_decimal_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return typed_schema(RawTables(spark, source_dir).products, "products", "decimal")
+
+
+def customer_key_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.customer_key_conflicts(RawTables(spark, source_dir).customers)
+
+
+def duplicate_sales_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.duplicate_sales_keys(RawTables(spark, source_dir).sales)
+
+
+def raw_null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = RawTables(spark, source_dir)
+    return quality.raw_null_profile({f"grocery_{t}": raw.read(t) for t in
+                                     ("sales", "customers", "employees", "products")})
+
+
+def orphan_keys_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = Models(spark, source_dir)
+    raw = {t: m.raw.read(t) for t in ("customers", "employees", "products")}
+    dims = {"customers": m.dim_customers, "employees": m.dim_employees, "products": m.dim_products}
+    return quality.orphan_keys_report(m.stg_sales, raw, dims)
+
+
+# Approximate aggregates ----------------------------------------------------
+
+def approx_distinct_customers_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approx.approx_distinct_customers_daily(Models(spark, source_dir).stg_sales)
+
+
+def approx_customers_per_product(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approx.approx_customers_per_product(Models(spark, source_dir).stg_sales)
+
+
+def approx_line_revenue_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = Models(spark, source_dir)
+    lines = lookup_join(m.stg_sales, m.dim_products.select("ProductID", "Price"), "ProductID")
+    return approx.approx_line_revenue_quantiles(lines)
+
+
+# Segmentation ----------------------------------------------------------------
+
+def rfm_features(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = RawTables(spark, source_dir)
+    return segmentation.rfm_features(raw.sales, raw.products)
+
+
+def rfm_features_compat(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = RawTables(spark, source_dir)
+    return segmentation.rfm_features(raw.sales, raw.products, compat=True)
+
+
+def rfm_robust_scaled(spark: SparkSession, source_dir: str) -> DataFrame:
+    return segmentation.robust_scaled(segmentation.clusterable(rfm_features(spark, source_dir)))
+
+
+def rfm_quintile_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    return segmentation.quintile_scores(rfm_features(spark, source_dir))
+
+
+def rfm_segmentation_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return jobs.rfm_segmentation_job(spark, source_dir, run_dir(spark, "rfm_segmentation_job"))
+
+
+def fct_rfm_cluster_compat(spark: SparkSession, source_dir: str) -> DataFrame:
+    return jobs.rfm_segmentation_job(spark, source_dir, run_dir(spark, "fct_rfm_cluster_compat"),
+                                     compat=True)
+
+
+def rfm_cluster_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return segmentation.cluster_profile(rfm_segmentation_job(spark, source_dir))
+
+
+# Recommendations -------------------------------------------------------------
+
+def purchase_frequency(spark: SparkSession, source_dir: str) -> DataFrame:
+    return recommend.purchase_frequency(Models(spark, source_dir).stg_sales)
+
+
+def fct_recommend(spark: SparkSession, source_dir: str) -> DataFrame:
+    return recommend.fct_recommend(purchase_frequency(spark, source_dir))
+
+
+def mart_recommend_from_top_bought(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = Models(spark, source_dir)
+    stand_in = recommend.top_bought(recommend.purchase_frequency(m.stg_sales))
+    return recommend.mart_recommend(stand_in, m.dim_products, m.dim_customers)
+
+
+def recommendation_holdout_eval(spark: SparkSession, source_dir: str) -> DataFrame:
+    return recommend.holdout_eval(Models(spark, source_dir).stg_sales)
+
+
+def recommendation_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return jobs.recommendation_job(spark, source_dir, run_dir(spark, "recommendation_job"))
+
+
+# Loading, landing area and merges ---------------------------------------------
+
+def elt_daily_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    return jobs.elt_daily_run(spark, source_dir, run_dir(spark, "elt_daily_run"))
+
+
+def _ingest(spark: SparkSession, source_dir: str, table: str, folder: str, name: str) -> DataFrame:
+    lines = RawTables(spark, source_dir).landing_lines
+    parsed = landing.parse_typed(lines, table, folder)
+    root = run_dir(spark, name)
+    target, quarantine = f"{root}/raw_{table}", f"{root}/quarantine_{table}"
+    landing.ingest(parsed, table, target, quarantine)
+    cols = ["FileName", "LineNumber"] + [f.name for f in LOAD_SCHEMAS[table].fields]
+    return spark.read.parquet(target).select(*cols)
+
+
+def raw_csv_ingest_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _ingest(spark, source_dir, "sales", landing.SALES_FOLDER, "raw_csv_ingest_sales")
+
+
+def raw_csv_ingest_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _ingest(spark, source_dir, "customers", landing.CUSTOMERS_FOLDER, "raw_csv_ingest_customers")
+
+
+def landing_reject_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    lines = RawTables(spark, source_dir).landing_lines
+    return landing.reject_summary(landing.parse_typed(lines, "sales", landing.SALES_FOLDER))
+
+
+def infer_csv_schema(spark: SparkSession, source_dir: str) -> DataFrame:
+    return landing.infer_csv_schema(RawTables(spark, source_dir).landing_lines)
+
+
+def landing_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = RawTables(spark, source_dir)
+    return landing.landing_audit(raw.landing_lines, raw.landing_manifest)
+
+
+def _merge_setup(spark: SparkSession, source_dir: str, name: str):
+    models = Models(spark, source_dir)
+    root = run_dir(spark, name)
+    target = f"{root}/stg_sales"
+    partitioned_write(models.stg_sales, target)
+    return models, root, target
+
+
+def sales_incremental_merge(spark: SparkSession, source_dir: str) -> DataFrame:
+    models, root, target = _merge_setup(spark, source_dir, "sales_incremental_merge")
+    merge.merge_batch(spark, target, models.raw.sales_delta, f"{root}/_merge/grocery_sales_delta")
+    return merge.read_table(spark, target, models.stg_sales.schema)
+
+
+def sales_merge_restart(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merge, stop after half of the affected days, then run again with the
+    same batch folder, which finishes only the remaining days."""
+    models, root, target = _merge_setup(spark, source_dir, "sales_merge_restart")
+    work = f"{root}/_merge/grocery_sales_delta"
+    delta = models.raw.sales_delta
+    try:
+        merge.merge_batch(spark, target, delta, work, stop_after_days=0)
+    except merge.MergeStopped:
+        pass
+    days = spark.read.parquet(f"{work}/plan").count()
+    try:
+        merge.merge_batch(spark, target, delta, work, stop_after_days=days // 2)
+    except merge.MergeStopped:
+        pass
+    merge.merge_batch(spark, target, delta, work)
+    return merge.read_table(spark, target, models.stg_sales.schema)
+
+
+def sales_merge_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What the merge does with each key of the batch, written next to the
+    merged table before the batch is merged."""
+    models, root, target = _merge_setup(spark, source_dir, "sales_merge_audit")
+    work = f"{root}/_merge/grocery_sales_delta"
+    current = merge.read_table(spark, target, models.stg_sales.schema)
+    overwrite_sink(merge.merge_audit(current, models.raw.sales_delta), f"{work}/audit")
+    merge.merge_batch(spark, target, models.raw.sales_delta, work)
+    return spark.read.parquet(f"{work}/audit")
+
+
+# Streams -------------------------------------------------------------------
+
+def _sales_stream(spark: SparkSession, source_dir: str, table: str = "grocery_sales") -> DataFrame:
+    return streams.file_stream(spark, source_dir, f"{table}.parquet", LOAD_SCHEMAS["sales"])
+
+
+def stream_sales_distinct(spark: SparkSession, source_dir: str) -> DataFrame:
+    root = run_dir(spark, "stream_sales_distinct")
+    streams.sales_distinct(spark, _sales_stream(spark, source_dir), f"{root}/out", f"{root}/checkpoint")
+    return spark.read.schema(LOAD_SCHEMAS["sales"]).parquet(f"{root}/out")
+
+
+def stream_daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    root = run_dir(spark, "stream_daily_revenue")
+    dim_prod = Models(spark, source_dir).dim_products
+    streams.daily_revenue(spark, _sales_stream(spark, source_dir), dim_prod, f"{root}/changes",
+                          f"{root}/checkpoint")
+    out = streams.current_from_changes(spark, f"{root}/changes", ["SalesDay"],
+                                       ["Lines", "Units", "NetRevenue"])
+    return out.select("SalesDay", "Lines", F.col("Units").cast("bigint"),
+                      F.col("NetRevenue").cast("double"))
+
+
+def stream_weekly_customer_activity(spark: SparkSession, source_dir: str) -> DataFrame:
+    root = run_dir(spark, "stream_weekly_customer_activity")
+    dim_prod = Models(spark, source_dir).dim_products
+    streams.weekly_customer_activity(spark, _sales_stream(spark, source_dir), dim_prod,
+                                     f"{root}/changes", f"{root}/checkpoint")
+    out = streams.current_from_changes(spark, f"{root}/changes", ["CustomerID", "WeekStart"],
+                                       ["Lines", "WeeklyOrders", "WeeklySpend"])
+    return out.select("CustomerID", "WeekStart", "Lines", "WeeklyOrders",
+                      F.col("WeeklySpend").cast("double"))
+
+
+def stream_landing_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    root = run_dir(spark, "stream_landing_ingest")
+    lines = streams.file_stream(spark, source_dir, "landing_lines.parquet",
+                                RawTables(spark, source_dir).landing_lines.schema)
+    streams.landing_ingest(spark, lines, f"{root}/raw_sales", f"{root}/quarantine",
+                           f"{root}/processed_files", f"{root}/checkpoint")
+    cols = ["FileName", "LineNumber"] + [f.name for f in LOAD_SCHEMAS["sales"].fields]
+    return spark.read.parquet(f"{root}/raw_sales").select(*cols)
+
+
+def stream_sales_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merge the sales log, then the later batch, into the cleaned table as
+    two streams, each micro-batch merged on SalesID."""
+    root = run_dir(spark, "stream_sales_upsert")
+    target = f"{root}/stg_sales"
+    for table in ("grocery_sales", "grocery_sales_delta"):
+        streams.sales_upsert(spark, _sales_stream(spark, source_dir, table), target,
+                             f"{root}/_merge/{table}", f"{root}/checkpoint_{table}")
+    return merge.read_table(spark, target, Models(spark, source_dir).stg_sales.schema)
