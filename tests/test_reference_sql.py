@@ -1,0 +1,20 @@
+"""Every query that has reference SQL returns exactly the SQL's rows."""
+
+import pytest
+
+from tests.compare import assert_same, duck
+from tillroll.plans import runs
+from tillroll.plans.reference_sql import reference_sql
+
+SQL = reference_sql()
+
+
+@pytest.fixture(scope="module")
+def con(sf001):
+    return duck(sf001)
+
+
+@pytest.mark.parametrize("name", sorted(SQL))
+def test_query_matches_sql(spark, sf001, con, name):
+    df = getattr(runs, name)(spark, sf001)
+    assert_same(df, con, SQL[name], name)

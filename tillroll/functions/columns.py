@@ -107,8 +107,18 @@ def flatten_top_n(arr, field: str, n: int, prefix: str) -> list[Column]:
 
 
 def mean_2dp(total, count) -> Column:
-    """``round(total / count, 2)`` half away from zero, NULL for a zero count."""
-    return F.round(F.try_divide(_c(total).cast(T.DecimalType(38, 6)), _c(count)), 2)
+    """``round(total / count, 2)`` half away from zero, NULL for a zero count.
+
+    The quotient keeps 18 decimal places, enough that rounding it to 2 places
+    gives the exact rational result for any count below 10^12."""
+    return F.round(F.try_divide(_c(total).cast(T.DecimalType(38, 18)),
+                                _c(count).cast(T.DecimalType(20, 0))), 2)
+
+
+def ratio_2dp(num, den) -> Column:
+    """``round(num / den, 2)`` for two money sums, NULL when ``den`` is 0."""
+    return F.round(F.try_divide(_c(num).cast(T.DecimalType(38, 18)),
+                                _c(den).cast(T.DecimalType(38, 6))), 2)
 
 
 def to_double(c) -> Column:

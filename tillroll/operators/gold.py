@@ -140,7 +140,7 @@ def fct_customer_behavior(stg: DataFrame, dim_prod: DataFrame, dim_cust: DataFra
         C.to_double(C.mean_2dp("Spent", "NetLines")).alias("AverageOrderValue"),
         C.to_double(C.mean_2dp("Units", "LinesAll")).alias("AverageBasketSize"),
         C.to_double(C.mean_2dp(discount_lines, "TotalOrders")).alias("DiscountRate"),
-        C.to_double(F.round(F.try_divide(F.col("DiscountNet"), F.col("Spent")), 2)).alias("DiscountAmountRate"),
+        C.to_double(C.ratio_2dp("DiscountNet", "Spent")).alias("DiscountAmountRate"),
         "MostFrequentCategory",
         C.to_double(C.mean_2dp("WeekOrders", "W")).alias("AverageWeeklyOrders"),
         C.to_double(C.mean_2dp("WeekSpend", "SpendWeeks")).alias("AverageWeeklySpend"),

@@ -1,16 +1,9 @@
-"""Reference SQL (DuckDB dialect) for queries whose result plain SQL can
-state.  Each query's SQL lives in a ``.sql`` file beside the module that
-computes it, named after the query; this module collects them."""
+"""Collects the reference SQL that sits beside the operators."""
 
 from __future__ import annotations
 
-from importlib import resources
+from tillroll.operators import reference_sql as operator_sql
 
 
 def reference_sql() -> dict[str, str]:
-    out = {}
-    for package in ("tillroll.operators", "tillroll.sources"):
-        for item in resources.files(package).iterdir():
-            if item.name.endswith(".sql"):
-                out[item.name[:-4]] = item.read_text()
-    return out
+    return operator_sql.reference_sql()
