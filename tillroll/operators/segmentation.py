@@ -20,6 +20,7 @@ from tillroll.functions import columns as C
 from tillroll.operators.joins import lookup_join
 from tillroll.operators.quantiles import rank_of_fraction, values_at_ranks
 from tillroll.operators.silver import latest_product_versions
+from tillroll.session import checkpointed
 
 FEATURES = ["Recency", "Frequency", "Monetary"]
 
@@ -62,11 +63,9 @@ def clusterable(features: DataFrame, num_partitions: int | None = None) -> DataF
     and order (K-means initialisation depends on both) and checkpointed."""
     spark = features.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    from tillroll.session import shared_dir
-    shared_dir(spark)
     rows = (features.where(F.col("Monetary").isNotNull())
             .repartition(n, "CustomerID").sortWithinPartitions("CustomerID"))
-    return rows.checkpoint(eager=True)
+    return checkpointed(rows)
 
 
 def _scaler_stages():
@@ -120,7 +119,7 @@ def quintile_scores(features: DataFrame) -> DataFrame:
     smaller value.  ``floor(5 p) >= j`` holds exactly when the value exceeds
     the value at rank ``ceil(j n / 5)``, so four exact order statistics per
     feature replace a rank over all customers."""
-    rows = features.where(F.col("Monetary").isNotNull())
+    rows = checkpointed(features.where(F.col("Monetary").isNotNull()))
     n = rows.count()
     cols = {}
     for feat in FEATURES:

@@ -36,3 +36,11 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder, unique to this run, under the shared folder."""
     return f"{shared_dir(spark)}/runs/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def checkpointed(df):
+    """Write ``df`` to the shared checkpoint folder and cut its lineage, so
+    later passes read the written rows and a lost executor does not force a
+    recomputation from the raw tables."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

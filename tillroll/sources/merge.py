@@ -11,9 +11,12 @@ day by day:
    plus the days of the accepted batch rows.  Their new contents -- target
    rows of those days whose key is not accepted, plus the accepted batch rows
    -- are written once to a staging dataset, partitioned by day.
-3. Each affected day of the target is then replaced by its staged contents,
-   and the day is recorded in a journal.  A day whose staged contents are
-   empty is overwritten with an empty dataset, so it holds no rows.
+3. The affected days of the target are replaced by their staged contents a
+   group of days at a time, with dynamic partition overwrite, and each
+   finished group is recorded in a journal.  A day whose staged contents are
+   empty is overwritten with an empty dataset, so it holds no rows.  If a
+   run stops while a group is being committed, the staged copy still holds
+   that group's rows and the restart writes the group again.
 
 A restarted merge of the same batch reuses the staging dataset once it is
 complete and replaces only the days the journal does not list.  Merging a
@@ -76,7 +79,7 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
 
 
 def merge_batch(spark: SparkSession, target_path: str, delta: DataFrame, work_dir: str,
-                stop_after_days: int | None = None) -> dict:
+                stop_after_days: int | None = None, days_per_job: int = 16) -> dict:
     """Merge ``delta`` into the day-partitioned table at ``target_path``.
 
     ``work_dir`` is this batch's own folder (staging, journal, quarantine);
@@ -98,26 +101,34 @@ def merge_batch(spark: SparkSession, target_path: str, delta: DataFrame, work_di
         in_days = target.where(F.col("SalesDay").isin(day_list))
         staged = merged_rows(in_days, accepted)
         partitioned_write(staged, staged_path)
+        written = spark.read.schema(schema).parquet(staged_path)
+        filled = {r["SalesDay"] for r in written.select("SalesDay").distinct().collect()}
         # The plan is written last: its presence means staging is complete.
-        spark.createDataFrame([(d,) for d in day_list], "SalesDay date").coalesce(1) \
-            .write.mode("overwrite").parquet(plan_path)
-    day_list = sorted(r["SalesDay"] for r in spark.read.parquet(plan_path).collect())
+        spark.createDataFrame([(d, d in filled) for d in day_list], "SalesDay date, HasRows boolean") \
+            .coalesce(1).write.mode("overwrite").parquet(plan_path)
+    plan = {r["SalesDay"]: r["HasRows"] for r in spark.read.parquet(plan_path).collect()}
     done = set()
     if _exists(spark, done_path):
         done = {r["SalesDay"] for r in spark.read.parquet(done_path).collect()}
+    pending = [d for d in sorted(plan) if d not in done]
     staged = spark.read.schema(schema).parquet(staged_path)
     replaced = 0
-    for day in day_list:
-        if day in done:
-            continue
+    for i in range(0, len(pending), days_per_job):
         if stop_after_days is not None and replaced >= stop_after_days:
             raise MergeStopped(f"stopped after {replaced} days")
-        rows = staged.where(F.col("SalesDay") == F.lit(day))
-        day_path = f"{target_path}/SalesDay={day.isoformat()}"
-        rows.drop("SalesDay").write.mode("overwrite").parquet(day_path)
-        spark.createDataFrame([(day,)], "SalesDay date").write.mode("append").parquet(done_path)
-        replaced += 1
-    return {"days": len(day_list), "replaced": replaced}
+        group = pending[i:i + days_per_job]
+        filled = [d for d in group if plan[d]]
+        if filled:
+            partitioned_write(staged.where(F.col("SalesDay").isin(filled)), target_path,
+                              dynamic=True)
+        for day in group:
+            if not plan[day]:
+                empty = spark.createDataFrame([], schema).drop("SalesDay")
+                empty.write.mode("overwrite").parquet(f"{target_path}/SalesDay={day.isoformat()}")
+        spark.createDataFrame([(d,) for d in group], "SalesDay date").coalesce(1) \
+            .write.mode("append").parquet(done_path)
+        replaced += len(group)
+    return {"days": len(plan), "replaced": replaced}
 
 
 def merge_audit(target: DataFrame, delta: DataFrame) -> DataFrame:

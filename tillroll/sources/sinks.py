@@ -23,20 +23,23 @@ def overwrite_sink(df: DataFrame, path: str, fmt: str = "parquet") -> None:
 def partitioned_write(df: DataFrame, path: str, partition_by: str = "SalesDay",
                       cluster_by=("CustomerID", "ProductID"), mode: str = "overwrite",
                       num_partitions: int | None = None,
-                      max_records_per_file: int = 5_000_000) -> None:
+                      max_records_per_file: int = 5_000_000, dynamic: bool = False) -> None:
     """Write partitioned by day, rows sorted by the clustering keys.
 
     Rows are range-partitioned on (day, clustering keys): a task writes one
     or a few days, a large day is spread over many tasks, and the files of a
     day hold sorted, non-overlapping key ranges, so Parquet row-group
     statistics can skip data on key filters.  A hot customer is split by
-    product like any other range."""
+    product like any other range.  With ``dynamic`` an overwrite replaces
+    only the days present in ``df``."""
     cluster = [c for c in cluster_by if c in df.columns]
     n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     laid_out = (df.repartitionByRange(n, partition_by, *cluster)
                 .sortWithinPartitions(partition_by, *cluster))
-    (laid_out.write.mode(mode).partitionBy(partition_by)
-     .option("maxRecordsPerFile", max_records_per_file).parquet(path))
+    w = laid_out.write.mode(mode).partitionBy(partition_by).option("maxRecordsPerFile", max_records_per_file)
+    if dynamic:
+        w = w.option("partitionOverwriteMode", "dynamic")
+    w.parquet(path)
 
 
 def read_partitioned(spark: SparkSession, path: str, schema: T.StructType,
