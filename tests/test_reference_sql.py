@@ -1,4 +1,5 @@
-"""Every query that has reference SQL returns exactly the SQL's rows."""
+"""Every query that has reference SQL returns exactly the SQL's rows, on the
+regular tables and on a small copy full of NULLs, repeated rows and keys."""
 
 import pytest
 
@@ -9,12 +10,20 @@ from tillroll.plans.reference_sql import reference_sql
 SQL = reference_sql()
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def folder(request, data_root):
+    path = data_root / request.param
+    if not path.exists():
+        pytest.skip(f"no {request.param} tables")
+    return str(path)
+
+
 @pytest.fixture(scope="module")
-def con(sf001):
-    return duck(sf001)
+def con(folder):
+    return duck(folder)
 
 
 @pytest.mark.parametrize("name", sorted(SQL))
-def test_query_matches_sql(spark, sf001, con, name):
-    df = getattr(runs, name)(spark, sf001)
+def test_query_matches_sql(spark, folder, con, name):
+    df = getattr(runs, name)(spark, folder)
     assert_same(df, con, SQL[name], name)
