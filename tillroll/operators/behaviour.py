@@ -69,7 +69,9 @@ def discount_effect_by_category(stg: DataFrame, dim_prod: DataFrame, **join_opts
 def inactive_customers(stg: DataFrame, dim_cust: DataFrame) -> DataFrame:
     """Customers of the dimension with no dated sale line."""
     pairs = dim_cust.select("CustomerID", "CustomerName").distinct()
-    buyers = stg.select("CustomerID").where(F.col("CustomerID").isNotNull())
+    # Distinct first: Spark drops repeated ids before the shuffle, so the
+    # guest account's many lines do not all travel to one task.
+    buyers = stg.select("CustomerID").where(F.col("CustomerID").isNotNull()).distinct()
     return pairs.join(buyers, "CustomerID", "left_anti")
 
 

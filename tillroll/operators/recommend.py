@@ -97,7 +97,7 @@ def holdout_eval(stg: DataFrame, n: int = TOP_N, seed: int = SEED) -> DataFrame:
     days = lines.groupBy("CustomerID").agg(F.count_distinct("SalesDay").alias("_days"),
                                            F.max("SalesDay").alias("_last"))
     eligible = days.where(F.col("_days") >= 2).select("CustomerID", "_last")
-    tagged = lines.join(eligible, "CustomerID", "left")
+    tagged = lookup_join(lines, eligible, "CustomerID", how="left")
     held = F.col("_last").isNotNull() & (F.col("SalesDay") == F.col("_last"))
     test = tagged.where(held).select("CustomerID", "ProductID").distinct()
     train = tagged.where(~held | F.col("_last").isNull()).drop("_last")

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.functions import columns as C
+from tillroll.operators.joins import fits_broadcast
 from tillroll.operators.silver import clean_sales
 from tillroll.sources import landing
 from tillroll.sources.merge import merge_batch
@@ -89,11 +90,12 @@ def weekly_customer_activity(spark: SparkSession, sales_stream: DataFrame, dim_p
 
 
 def _stream_priced(sales_stream: DataFrame, dim_prod: DataFrame) -> DataFrame:
-    """Cleaned streaming lines left-joined to the static product dimension.
-    The dimension holds one row per product, a bounded catalogue, so the
-    stream-static join broadcasts it."""
+    """Cleaned streaming lines left-joined to the static product dimension,
+    broadcast when a bounded count proves it small."""
     lines = clean_sales(sales_stream)
-    prices = F.broadcast(dim_prod.select("ProductID", "Price"))
+    prices = dim_prod.select("ProductID", "Price")
+    if fits_broadcast(prices):
+        prices = F.broadcast(prices)
     return lines.join(prices, "ProductID", "left").withColumn(
         "Net", C.net_revenue("Quantity", "Price", "Discount"))
 
