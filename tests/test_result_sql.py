@@ -1,13 +1,13 @@
-"""Every query that has reference SQL returns exactly the SQL's rows, on the
+"""Every query that has result SQL returns exactly the SQL's rows, on the
 regular tables and on a small copy full of NULLs, repeated rows and keys."""
 
 import pytest
 
 from tests.compare import assert_same, duck
 from tillroll.plans import runs
-from tillroll.plans.reference_sql import reference_sql
+from tillroll.plans.result_sql import result_sql
 
-SQL = reference_sql()
+SQL = result_sql()
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])

@@ -1,4 +1,4 @@
-"""Reference SQL, in the DuckDB dialect, for the queries whose result plain
+"""Result SQL, in the DuckDB dialect, for the queries whose result plain
 SQL can state exactly.  Raw tables are expected as views under their own
 names (``grocery_sales`` and so on).  Money is computed in decimals, like
 the Spark jobs, and 2-place means use integer arithmetic so that both
@@ -436,7 +436,7 @@ ORPHAN_KEYS_REPORT_SQL = with_(*ALL_DIMS) + "\nUNION ALL ".join([
 ])
 
 
-def reference_sql() -> dict[str, str]:
+def result_sql() -> dict[str, str]:
     """Query name to DuckDB SQL, for every ``*_SQL`` constant here."""
     return {name[:-4].lower(): value for name, value in globals().items()
             if name.endswith("_SQL") and isinstance(value, str)}

@@ -26,7 +26,7 @@ FEATURES = ["Recency", "Frequency", "Monetary"]
 
 # Segment names by centroid rank on scaled F + M - R, best first.
 RANKED_SEGMENTS = ["Champ", "Potential Loyalist", "Promising", "Needs Attention"]
-# Segment names by raw cluster index, as the original job assigned them.
+# Segment names fixed by cluster index, for the compatibility mode.
 INDEX_SEGMENTS = {0: "Champ", 1: "Potential Loyalist", 2: "Needs Attention", 3: "Promising"}
 
 K, SEED, MAX_ITER, TOL, RELATIVE_ERROR = 4, 42, 20, 1e-4, 0.001

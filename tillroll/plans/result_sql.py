@@ -1,0 +1,9 @@
+"""Collects the result SQL that sits beside the operators."""
+
+from __future__ import annotations
+
+from tillroll.operators import result_sql as operator_sql
+
+
+def result_sql() -> dict[str, str]:
+    return operator_sql.result_sql()
