@@ -79,7 +79,7 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
 
 
 def merge_batch(spark: SparkSession, target_path: str, delta: DataFrame, work_dir: str,
-                stop_after_days: int | None = None, days_per_job: int = 16) -> dict:
+                stop_after_days: int | None = None, days_per_job: int = 32) -> dict:
     """Merge ``delta`` into the day-partitioned table at ``target_path``.
 
     ``work_dir`` is this batch's own folder (staging, journal, quarantine);
@@ -119,8 +119,12 @@ def merge_batch(spark: SparkSession, target_path: str, delta: DataFrame, work_di
         group = pending[i:i + days_per_job]
         filled = [d for d in group if plan[d]]
         if filled:
-            partitioned_write(staged.where(F.col("SalesDay").isin(filled)), target_path,
-                              dynamic=True)
+            # The staged files are already split by day and sorted by key, so
+            # the copy needs no shuffle: each staged file becomes a file of
+            # the same day in the target.
+            (staged.where(F.col("SalesDay").isin(filled)).write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic").partitionBy("SalesDay")
+             .parquet(target_path))
         for day in group:
             if not plan[day]:
                 empty = spark.createDataFrame([], schema).drop("SalesDay")
