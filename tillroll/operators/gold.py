@@ -9,6 +9,7 @@ from pyspark.sql import Window
 
 from tillroll.functions import columns as C
 from tillroll.operators.joins import lookup_join
+from tillroll.operators.relational import agg_repeat_flag, join_star
 from tillroll.operators.silver import customer_names
 
 SALES_SUMMARY_COLUMNS = [
@@ -24,12 +25,11 @@ def fct_sales_summary(stg: DataFrame, dim_cust: DataFrame, dim_emp: DataFrame,
     product; revenues rounded to whole units per line."""
     lines = stg.select("SalesID", "SalesPersonID", "CustomerID", "ProductID", "Quantity",
                        "Discount", "SalesDate", "SalesDay")
-    lines = lookup_join(lines, dim_prod.select("ProductID", "ProductName", "CategoryName", "Price"),
-                        "ProductID", how="inner", **join_opts)
-    lines = lookup_join(lines, dim_emp.select(F.col("EmployeeID"), F.col("EmployeeName")),
-                        "SalesPersonID", "EmployeeID", how="inner", **join_opts)
-    lines = lookup_join(lines, dim_cust.select("CustomerID", "CustomerName", "CityName", "CountryName"),
-                        "CustomerID", how="inner", **join_opts)
+    lines = join_star(lines, [
+        (dim_prod.select("ProductID", "ProductName", "CategoryName", "Price"), "ProductID", "ProductID"),
+        (dim_emp.select("EmployeeID", "EmployeeName"), "SalesPersonID", "EmployeeID"),
+        (dim_cust.select("CustomerID", "CustomerName", "CityName", "CountryName"), "CustomerID", "CustomerID"),
+    ], how="inner", **join_opts)
     parts = C.date_parts("SalesDate")
     return lines.select(
         "SalesID", "SalesDate",
@@ -64,11 +64,12 @@ def fct_employee_performance(stg: DataFrame, dim_emp: DataFrame, dim_prod: DataF
         F.sum("Net").alias("TotalSaleRev"),
         F.min("SalesDate").alias("FirstSaleDate"),
         F.max("SalesDate").alias("LastSaleDate"),
+        agg_repeat_flag("TransactionNumber", "IsRepeatEmployee"),
     )
     return out.select(
         "EmployeeName", "City", "Country", F.col("TotalSales").cast("bigint"),
         C.to_double("TotalSaleRev").alias("TotalSaleRev"), "FirstSaleDate", "LastSaleDate",
-        (F.col("TotalSales") > 1).alias("IsRepeatEmployee"))
+        "IsRepeatEmployee")
 
 
 def category_counts(lines: DataFrame, key: str = "CustomerID") -> DataFrame:

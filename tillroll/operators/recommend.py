@@ -14,6 +14,7 @@ from pyspark.sql import Window
 
 from tillroll.functions import columns as C
 from tillroll.operators.joins import lookup_join
+from tillroll.operators.relational import distinct_rows, join_role_playing
 from tillroll.operators.silver import customer_names
 
 RANK, MAX_ITER, REG, ALPHA, SEED, TOP_N = 10, 10, 0.1, 1.0, 425, 3
@@ -79,14 +80,10 @@ def top_bought(freq: DataFrame, n: int = TOP_N) -> DataFrame:
 def mart_recommend(recs: DataFrame, dim_prod: DataFrame, dim_cust: DataFrame,
                    n: int = TOP_N) -> DataFrame:
     """Recommendations by name; identical output rows count once."""
-    names = dim_prod.select("ProductID", "ProductName")
-    out = recs
-    for i in range(1, n + 1):
-        slot = names.select(F.col("ProductID").alias(f"recommend_{i}"),
-                            F.col("ProductName").alias(f"RecommendProduct{i}"))
-        out = lookup_join(out, slot, f"recommend_{i}", how="left")
+    slots = {f"recommend_{i}": f"RecommendProduct{i}" for i in range(1, n + 1)}
+    out = join_role_playing(recs, dim_prod, "ProductID", "ProductName", slots)
     out = out.join(customer_names(dim_cust), "CustomerID", "left")
-    return out.select("CustomerName", *[f"RecommendProduct{i}" for i in range(1, n + 1)]).distinct()
+    return distinct_rows(out.select("CustomerName", *slots.values()))
 
 
 def holdout_eval(stg: DataFrame, n: int = TOP_N, seed: int = SEED) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import columns as C
 from tillroll.operators.joins import lookup_join
+from tillroll.operators.relational import agg_global_max, drop_incomplete
 from tillroll.operators.quantiles import rank_of_fraction, values_at_ranks
 from tillroll.operators.silver import latest_product_versions
 from tillroll.session import checkpointed
@@ -40,10 +41,10 @@ def rfm_features(sales: DataFrame, products: DataFrame, compat: bool = False,
     customer's latest positive-quantity line to the latest sale of all;
     Frequency counts distinct SalesIDs with positive quantity; Monetary sums
     net revenue over all joined lines (with ``compat``, the discount given)."""
-    complete = sales.where(F.greatest(*[F.col(c).isNull() for c in sales.columns]) == F.lit(False))
+    complete = drop_incomplete(sales)
     prices = latest_product_versions(products).select("ProductID", "Price")
     joined = lookup_join(complete, prices, "ProductID", how="inner", **join_opts)
-    anchor = joined.agg(F.max("SalesDate")).first()[0]
+    anchor = agg_global_max(joined, "SalesDate")
     value = (C.raw_discount_given if compat else C.raw_net_revenue)("Quantity", "Price", "Discount")
     positive = F.col("Quantity") > 0
     g = joined.groupBy("CustomerID").agg(

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions import columns as C
-from tillroll.operators.joins import lookup_join
+from tillroll.operators.relational import distinct_rows, join_snowflake
 
 STG_SALES_COLUMNS = [
     "SalesID", "SalesPersonID", "CustomerID", "ProductID", "Quantity", "Discount",
@@ -64,8 +64,8 @@ def dim_customers(customers: DataFrame, cities: DataFrame, countries: DataFrame)
         "CustomerID",
         C.display_name("FirstName", "LastName", "CustomerID").alias("CustomerName"),
         "CityID", "Address")
-    joined = lookup_join(people, geo, "CityID", how="inner")
-    return joined.select("CustomerID", "CustomerName", "CityName", "CountryName", "Address").distinct()
+    joined = join_snowflake(people, [(geo, "CityID")])
+    return distinct_rows(joined.select("CustomerID", "CustomerName", "CityName", "CountryName", "Address"))
 
 
 def dim_employees(employees: DataFrame, cities: DataFrame, countries: DataFrame,
@@ -79,7 +79,7 @@ def dim_employees(employees: DataFrame, cities: DataFrame, countries: DataFrame,
         C.cast_date("HireDate").alias("HireDate"),
         C.age_years("BirthDate", F.lit(as_of)).alias("Age"),
         "CityID")
-    joined = lookup_join(people, geo, "CityID", how="inner")
+    joined = join_snowflake(people, [(geo, "CityID")])
     return joined.select("EmployeeID", "EmployeeName", "Gender", "HireDate", "Age",
                          "CityName", "CountryName")
 
@@ -88,8 +88,7 @@ def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
     """The current version of each product with a known category; price 0 if
     missing, rounded to 4 places."""
     current = latest_product_versions(products)
-    joined = lookup_join(current, categories.select("CategoryID", "CategoryName"),
-                         "CategoryID", how="inner")
+    joined = join_snowflake(current, [(categories.select("CategoryID", "CategoryName"), "CategoryID")])
     return joined.select(
         "ProductID", "ProductName",
         C.round_value(C.fill_zero("Price"), 4).cast("double").alias("Price"),
@@ -98,9 +97,9 @@ def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
 
 def geography(cities: DataFrame, countries: DataFrame) -> DataFrame:
     """City id to city and country name, for cities whose country is known."""
-    return lookup_join(cities.select("CityID", "CityName", "CountryID"),
-                       countries.select("CountryID", "CountryName"), "CountryID", how="inner"
-                       ).select("CityID", "CityName", "CountryName")
+    return join_snowflake(cities.select("CityID", "CityName", "CountryID"),
+                          [(countries.select("CountryID", "CountryName"), "CountryID")]
+                          ).select("CityID", "CityName", "CountryName")
 
 
 def customer_names(dim_cust: DataFrame) -> DataFrame:
