@@ -42,9 +42,24 @@ def rows_of(records) -> Counter:
     return Counter(tuple(_norm(v) for v in r) for r in records)
 
 
+DUCK_TYPES = {"BIGINT": "bigint", "INTEGER": "int", "DOUBLE": "double", "VARCHAR": "string",
+              "DATE": "date", "TIMESTAMP": "timestamp_ntz", "BOOLEAN": "boolean"}
+
+
+def duck_schema(rel) -> list[tuple[str, str]]:
+    out = []
+    for col, typ in zip(rel.columns, rel.types):
+        t = str(typ)
+        out.append((col, DUCK_TYPES.get(t, t.lower().replace(" ", ""))))
+    return out
+
+
 def assert_same(spark_df, con, sql: str, name: str = "") -> None:
+    rel = con.sql(sql)
+    spark_schema = [(f.name, f.dataType.simpleString()) for f in spark_df.schema.fields]
+    assert spark_schema == duck_schema(rel), f"{name}: schema {spark_schema} vs {duck_schema(rel)}"
     got = rows_of(spark_df.collect())
-    want = rows_of(con.sql(sql).fetchall())
+    want = rows_of(rel.fetchall())
     if got != want:
         extra = list((got - want).items())[:5]
         missing = list((want - got).items())[:5]

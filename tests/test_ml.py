@@ -122,3 +122,17 @@ def test_recommendation_job_names_bought_products(spark, sf0001):
     for r in mart:
         for c in ("RecommendProduct1", "RecommendProduct2", "RecommendProduct3"):
             assert r[c] is None or r[c] in bought_names
+
+
+def test_large_ids_are_mapped_densely(spark):
+    # Made-up interactions whose ids do not fit 32 bits: two taste groups.
+    big = 9_000_000_000
+    rows = [(big + c, big + p, 3) for c in range(6) for p in ((1, 2, 3) if c < 3 else (4, 5, 6))]
+    rows += [(big + c, big + 7, 1) for c in range(6)]
+    freq = spark.createDataFrame(rows, "CustomerID bigint, ProductID bigint, frequency bigint")
+    out = {r["CustomerID"]: r for r in recommend.fct_recommend(freq).collect()}
+    assert set(out) == {big + c for c in range(6)}
+    products = {big + p for p in range(1, 8)}
+    for r in out.values():
+        ids = [r["recommend_1"], r["recommend_2"], r["recommend_3"]]
+        assert len(set(ids)) == 3 and set(ids) <= products

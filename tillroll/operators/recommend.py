@@ -30,18 +30,32 @@ def known_interactions(freq: DataFrame) -> DataFrame:
     return freq.where(F.col("CustomerID").isNotNull() & F.col("ProductID").isNotNull())
 
 
-def _check_int_ids(df: DataFrame) -> None:
+def _fits_int(df: DataFrame) -> bool:
     row = df.agg(F.min("CustomerID"), F.max("CustomerID"), F.min("ProductID"), F.max("ProductID")).first()
     if row[0] is None:
-        return
-    if min(row[0], row[2]) < 0 or max(row[1], row[3]) > INT_MAX:
-        raise ValueError("ALS needs customer and product ids between 0 and 2^31-1; "
-                         "map them to dense ids first")
+        return True
+    return min(row[0], row[2]) >= 0 and max(row[1], row[3]) <= INT_MAX
+
+
+def dense_ids(df: DataFrame, col: str) -> DataFrame:
+    """Number the distinct values of ``col`` 0, 1, 2, ... as ``_dense``.
+
+    ``zipWithIndex`` numbers rows partition by partition after one pass that
+    counts each partition; the mapping is checkpointed so that a recomputed
+    task cannot renumber ids.  More than 2^31 distinct ids cannot be
+    factorised by ALS at all, which is checked."""
+    from tillroll.session import checkpointed
+    values = df.select(col).distinct()
+    pairs = values.rdd.map(lambda r: r[0]).zipWithIndex()
+    mapping = checkpointed(pairs.toDF([col, "_dense"]))
+    if mapping.agg(F.max("_dense")).first()[0] > INT_MAX:
+        raise ValueError(f"more than 2^31 distinct {col} values")
+    return mapping
 
 
 def als_fit(interactions: DataFrame, seed: int = SEED):
-    """Implicit, non-negative matrix factorisation of purchase counts."""
-    _check_int_ids(interactions)
+    """Implicit, non-negative matrix factorisation of purchase counts.
+    Ids must lie in 0..2^31-1; ``fct_recommend`` maps other ids first."""
     data = interactions.select(F.col("CustomerID").cast("int").alias("CustomerID"),
                                F.col("ProductID").cast("int").alias("ProductID"),
                                F.col("frequency").cast("float").alias("frequency"))
@@ -60,8 +74,22 @@ def recommend_top_n(model, n: int = TOP_N, users: DataFrame | None = None) -> Da
 
 
 def fct_recommend(freq: DataFrame, n: int = TOP_N, seed: int = SEED) -> DataFrame:
-    model = als_fit(known_interactions(freq), seed)
-    out = recommend_top_n(model, n)
+    """Top-``n`` product ids per customer.  Ids outside the 32-bit range are
+    replaced by dense numbers for fitting and mapped back afterwards."""
+    known = known_interactions(freq)
+    if _fits_int(known):
+        out = recommend_top_n(als_fit(known, seed), n)
+    else:
+        users, items = dense_ids(known, "CustomerID"), dense_ids(known, "ProductID")
+        dense = (known.join(users, "CustomerID").drop("CustomerID").withColumnRenamed("_dense", "CustomerID")
+                 .join(items, "ProductID").drop("ProductID").withColumnRenamed("_dense", "ProductID"))
+        out = recommend_top_n(als_fit(dense, seed), n)
+        out = (out.withColumnRenamed("CustomerID", "_dense").join(users, "_dense").drop("_dense"))
+        back = items.select(F.col("_dense"), F.col("ProductID"))
+        for i in range(1, n + 1):
+            slot = back.select(F.col("_dense").alias(f"recommend_{i}"), F.col("ProductID").alias("_p"))
+            out = (lookup_join(out, slot, f"recommend_{i}", how="left")
+                   .drop(f"recommend_{i}").withColumnRenamed("_p", f"recommend_{i}"))
     return out.select("CustomerID", *[F.col(f"recommend_{i + 1}").cast("bigint") for i in range(n)])
 
 
@@ -99,6 +127,8 @@ def holdout_eval(stg: DataFrame, n: int = TOP_N, seed: int = SEED) -> DataFrame:
     test = tagged.where(held).select("CustomerID", "ProductID").distinct()
     train = tagged.where(~held | F.col("_last").isNull()).drop("_last")
     freq = purchase_frequency(train)
+    if not _fits_int(freq):
+        raise ValueError("the hold-out evaluation needs ids between 0 and 2^31-1")
     model = als_fit(freq, seed)
     users = eligible.select(F.col("CustomerID").cast("int").alias("CustomerID"))
     recs = model.recommendForUserSubset(users, n).select(

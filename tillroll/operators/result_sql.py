@@ -270,7 +270,7 @@ SELECT CustomerID, count(*) AS Lines,
 FROM stg_sales WHERE CustomerID IS NOT NULL GROUP BY CustomerID"""
 FAVOURITE_CATEGORY_SQL = with_(STG, DIM_PRODUCTS, PRICED) + """
 SELECT CustomerID, CategoryName AS FavouriteCategory, n AS CategoryLines, TotalLines FROM (
-  SELECT *, sum(n) OVER (PARTITION BY CustomerID) AS TotalLines,
+  SELECT *, CAST(sum(n) OVER (PARTITION BY CustomerID) AS BIGINT) AS TotalLines,
          row_number() OVER (PARTITION BY CustomerID ORDER BY n DESC, CategoryName ASC NULLS LAST) AS rn
   FROM (SELECT CustomerID, CategoryName, count(*) AS n FROM priced WHERE CustomerID IS NOT NULL
         GROUP BY 1, 2)) WHERE rn = 1"""
@@ -294,7 +294,7 @@ SELECT c.*, v.Versions FROM current_products c JOIN (
   SELECT ProductID, count(*) AS Versions FROM (SELECT DISTINCT * FROM grocery_products) GROUP BY 1) v
   ON c.ProductID = v.ProductID"""
 CUSTOMER_KEY_CONFLICTS_SQL = """
-SELECT CustomerID, sum(n) AS Copies, count(*) AS Versions, count(*) > 1 AS Conflicting FROM (
+SELECT CustomerID, CAST(sum(n) AS BIGINT) AS Copies, count(*) AS Versions, count(*) > 1 AS Conflicting FROM (
   SELECT CustomerID, FirstName, MiddleInitial, LastName, CityID, Address, count(*) AS n
   FROM grocery_customers GROUP BY ALL) GROUP BY CustomerID HAVING sum(n) > 1"""
 _SALES_COLS = ["SalesPersonID", "CustomerID", "ProductID", "Quantity", "Discount", "TotalPrice",
