@@ -59,3 +59,9 @@ def test_fits_broadcast_is_bounded(spark):
     df = spark.range(100)
     assert joins.fits_broadcast(df, 100) and not joins.fits_broadcast(df, 99)
     assert not joins.fits_broadcast(df, 0)
+
+
+def test_fits_broadcast_checks_bytes(spark):
+    wide = spark.createDataFrame([("x" * 1000,)] * 50, "s string")
+    assert joins.fits_broadcast(wide, 100, max_bytes=100_000)
+    assert not joins.fits_broadcast(wide, 100, max_bytes=10_000)

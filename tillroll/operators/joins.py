@@ -1,8 +1,8 @@
 """Join strategies with a checked broadcast and salting for hot keys.
 
-A lookup side is broadcast only after a bounded count proves it holds at most
-``max_broadcast_rows`` rows; that count reads no more than that many rows plus
-one.  Otherwise the join shuffles on the key.  A few keys of the fact side may
+A lookup side is broadcast only after a bounded pass proves it holds at most
+``max_broadcast_rows`` rows and about 256 MB; that pass reads no more than
+that many rows plus one.  Otherwise the join shuffles on the key.  A few keys of the fact side may
 carry a large share of all rows (the stores' guest account holds a tenth of
 all sales), so keys whose share of the fact rows reaches ``hot_share`` are
 salted: their fact rows are spread over ``salt_buckets`` sub-keys by a hash of
@@ -15,17 +15,35 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 MAX_BROADCAST_ROWS = 2_000_000
+MAX_BROADCAST_BYTES = 256 * 1024 * 1024
 HOT_SHARE = 0.01
 SALT_BUCKETS = 64
 
 
-def fits_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
-    """True when ``df`` provably has at most ``max_rows`` rows."""
+def _row_bytes(df: DataFrame):
+    """An upper estimate of a row's size: 8 bytes per fixed-width value plus
+    the UTF-8 length of every string."""
+    parts = []
+    for f in df.schema.fields:
+        if isinstance(f.dataType, T.StringType):
+            parts.append(F.coalesce(F.octet_length(F.col(f.name)), F.lit(0)) + 8)
+        else:
+            parts.append(F.lit(8))
+    return sum(parts[1:], parts[0]) if parts else F.lit(0)
+
+
+def fits_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS,
+                   max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
+    """True when ``df`` provably has at most ``max_rows`` rows and about
+    ``max_bytes`` bytes.  One pass reads at most ``max_rows + 1`` rows."""
     if max_rows <= 0:
         return False
-    return df.limit(max_rows + 1).count() <= max_rows
+    row = df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n"),
+                                     F.sum(_row_bytes(df)).alias("b")).first()
+    return row["n"] <= max_rows and (row["b"] or 0) <= max_bytes
 
 
 def hot_keys(fact: DataFrame, key: str, share: float = HOT_SHARE) -> list:
