@@ -44,7 +44,9 @@ def rfm_features(sales: DataFrame, products: DataFrame, compat: bool = False,
     complete = drop_incomplete(sales)
     prices = latest_product_versions(products).select("ProductID", "Price")
     joined = lookup_join(complete, prices, "ProductID", how="inner", **join_opts)
-    anchor = agg_global_max(joined, "SalesDate")
+    # The anchor is kept as a calendar date, so no time zone can shift it on
+    # its way back from Spark's driver into the plan.
+    anchor = agg_global_max(joined.select(F.to_date("SalesDate").alias("_day")), "_day")
     value = (C.raw_discount_given if compat else C.raw_net_revenue)("Quantity", "Price", "Discount")
     positive = F.col("Quantity") > 0
     g = joined.groupBy("CustomerID").agg(
@@ -54,7 +56,7 @@ def rfm_features(sales: DataFrame, products: DataFrame, compat: bool = False,
     g = g.where(F.col("_last").isNotNull())
     return g.select(
         "CustomerID",
-        F.datediff(F.to_date(F.lit(anchor)), F.to_date("_last")).cast("int").alias("Recency"),
+        F.datediff(F.lit(anchor), F.to_date("_last")).cast("int").alias("Recency"),
         F.col("Frequency").cast("bigint"),
         C.to_double("_money").alias("Monetary"))
 
