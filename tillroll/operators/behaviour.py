@@ -142,3 +142,18 @@ def preview_sample(stg: DataFrame, n: int = 100) -> DataFrame:
     top = stg.select(*STG_SALES_COLUMNS).orderBy(*order).limit(n)
     return top.withColumn("RowNumber", F.row_number().over(Window.orderBy(*order)).cast("int")
                           ).select("RowNumber", *STG_SALES_COLUMNS)
+
+
+def daily_basket_metrics(priced: DataFrame) -> DataFrame:
+    """Per sale day, over lines with a basket id: baskets, lines, units, net
+    revenue, and lines and revenue per basket.  The distinct basket count is
+    planned as a shuffle on (day, basket), so a busy day is spread over many
+    tasks before the per-day totals are combined."""
+    g = priced.where(F.col("TransactionNumber").isNotNull()).groupBy("SalesDay").agg(
+        F.count_distinct("TransactionNumber").alias("Baskets"), F.count(F.lit(1)).alias("Lines"),
+        F.sum("Quantity").alias("Units"), F.sum("Net").alias("_net"))
+    return g.select(
+        "SalesDay", F.col("Baskets").cast("bigint"), "Lines", F.col("Units").cast("bigint"),
+        C.to_double("_net").alias("NetRevenue"),
+        (F.col("Lines") / F.col("Baskets")).alias("LinesPerBasket"),
+        (C.to_double("_net") / F.col("Baskets")).alias("RevenuePerBasket"))

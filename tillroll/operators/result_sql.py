@@ -229,6 +229,12 @@ SELECT TransactionNumber, count(*) AS Lines, CAST(sum(Quantity) AS BIGINT) AS Un
        CAST(sum(Net) AS DOUBLE) AS NetRevenue, min(SalesDate) AS FirstSaleTime,
        max(SalesDate) AS LastSaleTime, count(DISTINCT CustomerID) AS Customers
 FROM priced WHERE TransactionNumber IS NOT NULL GROUP BY TransactionNumber"""
+DAILY_BASKET_METRICS_SQL = with_(STG, DIM_PRODUCTS, PRICED) + """
+SELECT SalesDay, count(DISTINCT TransactionNumber) AS Baskets, count(*) AS Lines,
+       CAST(sum(Quantity) AS BIGINT) AS Units, CAST(sum(Net) AS DOUBLE) AS NetRevenue,
+       count(*) / count(DISTINCT TransactionNumber) AS LinesPerBasket,
+       CAST(sum(Net) AS DOUBLE) / count(DISTINCT TransactionNumber) AS RevenuePerBasket
+FROM priced WHERE TransactionNumber IS NOT NULL GROUP BY SalesDay"""
 BASKET_SIZE_DISTRIBUTION_SQL = with_(STG) + """
 SELECT BasketLines, count(*) AS Transactions, count(*) / sum(count(*)) OVER () AS Share
 FROM (SELECT TransactionNumber, count(*) AS BasketLines FROM stg_sales

@@ -172,6 +172,11 @@ def transaction_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return behaviour.transaction_summary(Models(spark, source_dir).priced_lines)
 
 
+def daily_basket_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Baskets, lines, units and net revenue per day, with per-basket averages."""
+    return behaviour.daily_basket_metrics(Models(spark, source_dir).priced_lines)
+
+
 def basket_size_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
     """Baskets per line count and their share of all baskets."""
     return behaviour.basket_size_distribution(Models(spark, source_dir).stg_sales)
