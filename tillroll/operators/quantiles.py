@@ -27,13 +27,18 @@ def rank_of_fraction(fraction: float, n: int) -> int:
 
 
 def values_at_ranks(df: DataFrame, col: str, ranks: list[int], n: int | None = None,
-                    accuracy: int = ACCURACY) -> list:
-    """Values at the given ranks among the non-NULL values of ``col``."""
+                    accuracy: int | None = None) -> list:
+    """Values at the given ranks among the non-NULL values of ``col``.
+
+    The sketch's accuracy grows with ``n`` (up to 10^7), so a bracket holds
+    at most about 60,000 rows however many values there are."""
     vals = df.select(F.col(col).alias("v")).where(F.col("v").isNotNull())
     if n is None:
         n = vals.count()
     if n == 0 or not ranks:
         return [None] * len(ranks)
+    if accuracy is None:
+        accuracy = min(max(ACCURACY, n // 10_000), 10_000_000)
     slack = 2 * math.ceil(n / accuracy) + 1
     lo_p = [max(r - slack, 1) / n for r in ranks]
     hi_p = [min(r + slack, n) / n for r in ranks]
