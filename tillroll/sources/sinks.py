@@ -26,16 +26,23 @@ def partitioned_write(df: DataFrame, path: str, partition_by: str = "SalesDay",
                       max_records_per_file: int = 5_000_000, dynamic: bool = False) -> None:
     """Write partitioned by day, rows sorted by the clustering keys.
 
-    Rows are range-partitioned on (day, clustering keys): a task writes one
-    or a few days, a large day is spread over many tasks, and the files of a
-    day hold sorted, non-overlapping key ranges, so Parquet row-group
-    statistics can skip data on key filters.  A hot customer is split by
-    product like any other range.  With ``dynamic`` an overwrite replaces
-    only the days present in ``df``."""
+    With adaptive execution on, rows are shuffled by day under a
+    ``rebalance`` hint: Spark splits a large day into tasks of the advisory
+    size and merges small days, so files come out evenly sized without a
+    sampling pass over the input.  Otherwise (or when ``num_partitions`` is
+    given) rows are range-partitioned on (day, clustering keys).  Either way
+    a hot customer's rows are spread over many tasks, and each file is sorted
+    by the clustering keys so Parquet row-group statistics can skip data on
+    key filters.  With ``dynamic`` an overwrite replaces only the days present
+    in ``df``."""
     cluster = [c for c in cluster_by if c in df.columns]
-    n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    laid_out = (df.repartitionByRange(n, partition_by, *cluster)
-                .sortWithinPartitions(partition_by, *cluster))
+    conf = df.sparkSession.conf
+    if num_partitions is None and conf.get("spark.sql.adaptive.enabled", "true") == "true":
+        spread = df.hint("rebalance", partition_by)
+    else:
+        n = num_partitions or int(conf.get("spark.sql.shuffle.partitions"))
+        spread = df.repartitionByRange(n, partition_by, *cluster)
+    laid_out = spread.sortWithinPartitions(partition_by, *cluster)
     w = laid_out.write.mode(mode).partitionBy(partition_by).option("maxRecordsPerFile", max_records_per_file)
     if dynamic:
         w = w.option("partitionOverwriteMode", "dynamic")
