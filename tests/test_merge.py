@@ -112,3 +112,13 @@ def test_audit_actions(spark, frames):
         6: (1, "insert", None, d(2018, 1, 1)),
         7: (2, "rejected", None, None),
     }
+
+
+def test_first_merge_into_missing_table(spark, frames, tmp_path):
+    raw, delta = frames
+    target = str(tmp_path / "new_table")
+    merge.merge_batch(spark, target, delta, str(tmp_path / "work"))
+    once = _rows(spark, target, raw)
+    assert once == brute_force([], [tuple(r) for r in clean_sales(delta).collect()])
+    merge.merge_batch(spark, target, delta, str(tmp_path / "work"))
+    assert _rows(spark, target, raw) == once

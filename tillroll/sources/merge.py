@@ -90,6 +90,14 @@ def merge_batch(spark: SparkSession, target_path: str, delta: DataFrame, work_di
     schema = batch.schema
     staged_path, plan_path = f"{work_dir}/staged", f"{work_dir}/plan"
     done_path, quarantine_path = f"{work_dir}/done", f"{work_dir}/quarantine"
+    if not _exists(spark, target_path) and not _exists(spark, plan_path):
+        # Nothing to replace yet: the accepted rows are the whole table.  A
+        # rerun after a stop finds the partly written table and merges into
+        # it, which gives the same rows.
+        accepted, rejected = split_conflicts(batch)
+        rejected.write.mode("overwrite").parquet(quarantine_path)
+        partitioned_write(accepted, target_path)
+        return {"days": None, "replaced": None}
     if not _exists(spark, plan_path):
         target = read_table(spark, target_path, schema)
         accepted, rejected = split_conflicts(batch)
