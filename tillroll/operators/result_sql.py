@@ -401,6 +401,16 @@ SELECT k.SalesID, k.BatchRows,
        t.OldDay, CASE WHEN k.BatchRows = 1 THEN k.Day END AS NewDay
 FROM per_key k LEFT JOIN t ON k.SalesID = t.SalesID"""
 
+MERGE_REWRITE_COST_SQL = with_(STG, DELTA, ACCEPTED, """days AS (
+  SELECT SalesDay FROM stg_sales WHERE SalesID IN (SELECT SalesID FROM accepted)
+  UNION SELECT SalesDay FROM accepted)""", """after_rows AS (
+  SELECT SalesDay FROM stg_sales WHERE SalesDay IN (SELECT SalesDay FROM days)
+    AND SalesID NOT IN (SELECT SalesID FROM accepted)
+  UNION ALL SELECT SalesDay FROM accepted)""") + """
+SELECT d.SalesDay,
+       (SELECT count(*) FROM stg_sales s WHERE s.SalesDay = d.SalesDay) AS RowsBefore,
+       (SELECT count(*) FROM after_rows a WHERE a.SalesDay = d.SalesDay) AS RowsAfter
+FROM days d"""
 STREAM_SALES_DISTINCT_SQL = "SELECT DISTINCT * FROM grocery_sales"
 STREAM_DAILY_REVENUE_SQL = with_(STG, DIM_PRODUCTS, PRICED) + """
 SELECT SalesDay, count(*) AS Lines, CAST(sum(Quantity) AS BIGINT) AS Units,

@@ -437,6 +437,12 @@ def sales_merge_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.parquet(f"{work}/audit")
 
 
+def merge_rewrite_cost(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Day partitions the later batch's merge rewrites, with rows before and after."""
+    models = Models(spark, source_dir)
+    return merge.merge_rewrite_cost(models.stg_sales, models.raw.sales_delta)
+
+
 # Streams -------------------------------------------------------------------
 
 def _sales_stream(spark: SparkSession, source_dir: str, table: str = "grocery_sales") -> DataFrame:

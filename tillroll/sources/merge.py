@@ -166,3 +166,20 @@ def merge_audit(target: DataFrame, delta: DataFrame) -> DataFrame:
               .otherwise("update"))
     return out.select("SalesID", F.col("BatchRows").cast("bigint"), action.alias("Action"),
                       "OldDay", F.when(F.col("BatchRows") == 1, F.col("_day")).alias("NewDay"))
+
+
+def merge_rewrite_cost(target: DataFrame, delta: DataFrame) -> DataFrame:
+    """Per day partition that merging ``delta`` would rewrite: its rows
+    before and after the merge.  Nothing is written; the affected days are a
+    calendar-bounded set, so filtering the target by them is a broadcast
+    semi-join."""
+    accepted, _ = split_conflicts(clean_batch(delta))
+    keys = accepted.select("SalesID").distinct()
+    days = (target.join(keys, "SalesID", "left_semi").select("SalesDay")
+            .union(accepted.select("SalesDay")).distinct())
+    in_days = target.join(F.broadcast(days), "SalesDay", "left_semi")
+    before = in_days.groupBy("SalesDay").agg(F.count(F.lit(1)).alias("RowsBefore"))
+    after = merged_rows(in_days, accepted).groupBy("SalesDay").agg(F.count(F.lit(1)).alias("RowsAfter"))
+    out = days.join(before, "SalesDay", "left").join(after, "SalesDay", "left")
+    return out.select("SalesDay", F.coalesce("RowsBefore", F.lit(0)).alias("RowsBefore"),
+                      F.coalesce("RowsAfter", F.lit(0)).alias("RowsAfter"))
