@@ -122,3 +122,19 @@ def test_first_merge_into_missing_table(spark, frames, tmp_path):
     assert once == brute_force([], [tuple(r) for r in clean_sales(delta).collect()])
     merge.merge_batch(spark, target, delta, str(tmp_path / "work"))
     assert _rows(spark, target, raw) == once
+
+
+def test_rewrite_cost_matches_the_merge(spark, frames, tmp_path):
+    raw, delta = frames
+    target = _setup(spark, raw, tmp_path)
+    before = merge.read_table(spark, target, clean_sales(raw).schema)
+    cost = {r["SalesDay"]: (r["RowsBefore"], r["RowsAfter"])
+            for r in merge.merge_rewrite_cost(before, delta).collect()}
+    counts_before = {r[0]: r[1] for r in before.groupBy("SalesDay").count().collect()}
+    merge.merge_batch(spark, target, delta, str(tmp_path / "work"))
+    after = merge.read_table(spark, target, clean_sales(raw).schema)
+    counts_after = {r[0]: r[1] for r in after.groupBy("SalesDay").count().collect()}
+    for day, (rows_before, rows_after) in cost.items():
+        assert rows_before == counts_before.get(day, 0)
+        assert rows_after == counts_after.get(day, 0)
+    assert cost[dt.date(2018, 1, 3)] == (1, 0)
