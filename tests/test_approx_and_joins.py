@@ -65,3 +65,14 @@ def test_fits_broadcast_checks_bytes(spark):
     wide = spark.createDataFrame([("x" * 1000,)] * 50, "s string")
     assert joins.fits_broadcast(wide, 100, max_bytes=100_000)
     assert not joins.fits_broadcast(wide, 100, max_bytes=10_000)
+
+
+def test_sketch_counts_small_and_large_groups_within_five_percent(spark):
+    from pyspark.sql import functions as F
+    from tillroll.operators import approx
+
+    rows = (spark.range(3000).selectExpr("id as g", "explode(sequence(1, 15)) as c")
+            .unionByName(spark.range(200_000).selectExpr("-1L as g", "cast(id as int) as c")))
+    out = approx.approx_distinct_per(rows.withColumn("c", F.xxhash64("g", "c")), "g", "c")
+    far = out.withColumn("true", F.when(F.col("g") < 0, 200_000).otherwise(15))
+    assert far.where(F.abs(F.col("Customers") / F.col("true") - 1) > 0.05).count() == 0

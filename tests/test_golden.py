@@ -4,6 +4,7 @@ calendar cases.  All rows are made up for the test."""
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from tillroll.operators import gold, recommend, segmentation, silver
 from tillroll.sources.schemas import LOAD_SCHEMAS
@@ -95,6 +96,12 @@ def test_customer_behavior(models, compat):
     assert len(c3) == 1 and c3[0]["MostFrequentCategory"] is None
 
 
+def test_no_discounted_line_is_a_share_of_zero(spark, models):
+    stg = models["stg"].withColumn("Discount", F.lit(0.0))
+    out = gold.fct_customer_behavior(stg, models["prod"], models["cust"]).where("CustomerName = 'Ann Lee-1'")
+    assert out.first()["DiscountAmountRate"] == 0.0
+
+
 @pytest.mark.parametrize("compat,monetary", [(False, {1: 28.0, 2: None, 3: 5.0}),
                                               (True, {1: 2.0, 2: None, 3: 0.0})])
 def test_rfm_features(tables, compat, monetary):

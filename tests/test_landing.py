@@ -106,3 +106,13 @@ def test_ingest_twice_adds_nothing(spark, lines, tmp_path):
     assert sorted(spark.read.parquet(target).collect()) == first
     assert len(first) == 3
     assert spark.read.parquet(quarantine).count() == 5
+
+
+def test_line_of_many_quoted_fields_is_rejected_not_fatal(spark):
+    # A deliberately corrupted line, made up for this test.
+    line = ",".join(['"x,y"'] * 50_000)
+    lines = spark.createDataFrame([("raw/sales/a.csv", 1, "SalesID"), ("raw/sales/a.csv", 2, line)],
+                                  "FileName string, LineNumber long, Line string")
+    parsed = landing.parse_typed(lines, "sales", landing.SALES_FOLDER)
+    assert [r.Reason for r in parsed.collect()] == ["field_count"]
+    assert lines.where("LineNumber = 2").select(landing.split_fields("Line").alias("f")).first().f[0] == '"x,y"'

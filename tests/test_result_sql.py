@@ -5,7 +5,7 @@ import pytest
 
 from tests.compare import assert_same, duck
 from tillroll.plans import runs
-from tillroll.plans.result_sql import result_sql
+from tillroll.operators.result_sql import result_sql
 
 SQL = result_sql()
 

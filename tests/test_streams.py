@@ -81,12 +81,37 @@ def test_landing_stream_equals_batch_ingest(spark, sf0001):
         rows_of(runs.raw_csv_ingest_sales(spark, sf0001).collect())
 
 
-def test_upsert_stream_merges_delta(spark, sf0001):
+def test_upsert_stream_equals_batch_merge(spark, sf0001):
     from tillroll.plans import runs
-    out = runs.stream_sales_upsert(spark, sf0001)
-    keys = out.groupBy("SalesID").count().where(F.col("count") > 1).count()
-    assert keys == 0
-    delta = spark.read.parquet(f"{sf0001}/grocery_sales_delta.parquet").where("SalesDate IS NOT NULL")
-    single = silver.clean_sales(delta).distinct().groupBy("SalesID").count().where("count = 1")
-    merged_ids = {r[0] for r in out.select("SalesID").collect()}
-    assert {r[0] for r in single.collect()} <= merged_ids
+    assert rows_of(runs.stream_sales_upsert(spark, sf0001).collect()) == \
+        rows_of(runs.sales_incremental_merge(spark, sf0001).collect())
+
+
+def test_upsert_does_not_depend_on_micro_batches(spark, tmp_path):
+    from tillroll.sources import merge
+    from tillroll.sources.sinks import partitioned_write
+
+    src = tmp_path / "src"
+    old = [(i, 1, 1, 1, 1, 0.0, 0.0, T(2018, 1, 1, 9), "A") for i in range(1, 5)]
+    log = silver.clean_sales(spark.createDataFrame(old, SCHEMA))
+    # Sale 2 comes in two versions, in different files: a conflict that changes nothing.
+    _file(spark, src, "a", [(1, 1, 1, 1, 5, 0.0, 0.0, T(2018, 1, 2, 9), "A"), (2, 1, 1, 1, 6, 0.0, 0.0, T(2018, 1, 2, 9), "A")])
+    _file(spark, src, "b", [(2, 1, 1, 1, 7, 0.0, 0.0, T(2018, 1, 3, 9), "A"), (9, 1, 1, 1, 8, 0.0, 0.0, T(2018, 1, 3, 9), "A")])
+    for per_trigger in (1, 10):
+        target, work = str(tmp_path / f"t{per_trigger}"), str(tmp_path / f"w{per_trigger}")
+        partitioned_write(log, target)
+        for _ in range(2):  # the second run finds nothing new
+            stream = streams.file_stream(spark, str(src), "*.parquet", SCHEMA, per_trigger)
+            streams.sales_upsert(spark, stream, target, work, f"{work}/checkpoint")
+        out = merge.read_table(spark, target, log.schema)
+        assert {(r.SalesID, r.Quantity) for r in out.collect()} == {(1, 5), (2, 1), (3, 1), (4, 1), (9, 8)}
+
+
+def test_stream_reads_a_table_stored_as_a_folder(spark, sf0001, tmp_path):
+    table = spark.read.parquet(f"{sf0001}/grocery_sales.parquet")
+    table.repartition(3).write.parquet(str(tmp_path / "grocery_sales.parquet"))
+    for folder, name in ((sf0001, "one"), (str(tmp_path), "many")):
+        stream = streams.file_stream(spark, folder, "grocery_sales.parque[t]", SCHEMA)
+        streams.run_available(stream.writeStream.format("parquet").option("path", str(tmp_path / name)),
+                              str(tmp_path / f"{name}-checkpoint"))
+        assert spark.read.parquet(str(tmp_path / name)).count() == table.count()

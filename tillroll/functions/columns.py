@@ -95,10 +95,6 @@ def age_years(birth, as_of) -> Column:
     return (F.year(_c(as_of)) - F.year(_c(birth))).cast("int")
 
 
-def days_between(end, start) -> Column:
-    return F.datediff(_c(end), _c(start))
-
-
 def flatten_top_n(arr, field: str, n: int, prefix: str) -> list[Column]:
     """Spread an array of structs into ``prefix1..prefixN``; missing slots are
     NULL rather than an out-of-range error."""

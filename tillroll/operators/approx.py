@@ -1,9 +1,9 @@
 """Approximate aggregates for very large histories.
 
-Distinct counts use HyperLogLog++ sketches merged across partitions
-(``approx_count_distinct``) at a 1% relative standard deviation, which keeps
-estimates well inside 5% of the exact count; an estimate is never reported
-above the exact number of lines it was drawn from.  Quantiles use Spark's
+Distinct counts use HyperLogLog sketches with 2^14 registers, merged across
+partitions.  Small groups are counted almost exactly and large ones with a
+relative standard error of 0.8%; an estimate is never reported above the exact
+number of lines it was drawn from.  Quantiles use Spark's
 mergeable quantile summaries with a rank error of 1/10,000.
 """
 
@@ -14,14 +14,14 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import columns as C
 
-DISTINCT_RSD = 0.01
+SKETCH_BITS = 14
 QUANTILE_ACCURACY = 10_000
 FRACTIONS = (0.01, 0.25, 0.5, 0.75, 0.9, 0.99)
 
 
 def approx_distinct_per(df: DataFrame, key: str, counted: str) -> DataFrame:
     g = df.groupBy(key).agg(F.count(F.lit(1)).alias("Lines"),
-                           F.approx_count_distinct(counted, DISTINCT_RSD).alias("_est"))
+                           F.hll_sketch_estimate(F.hll_sketch_agg(counted, SKETCH_BITS)).alias("_est"))
     return g.select(key, "Lines", F.least(F.col("_est"), F.col("Lines")).cast("bigint").alias("Customers"))
 
 

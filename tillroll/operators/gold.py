@@ -115,7 +115,7 @@ def fct_customer_behavior(stg: DataFrame, dim_prod: DataFrame, dim_cust: DataFra
         F.sum("Quantity").alias("Units"),
         F.count(F.lit(1)).alias("LinesAll"),
         F.count(F.when(discounted, 1)).alias("DiscountLines"),
-        F.sum(F.when(discounted, F.col("Net"))).alias("DiscountNet"),
+        F.coalesce(F.sum(F.when(discounted, F.col("Net"))), F.lit(0)).alias("DiscountNet"),
         F.min("SalesDay").alias("FirstPurchaseDate"),
         F.max("SalesDay").alias("LastPurchaseDate"),
     )

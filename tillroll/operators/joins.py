@@ -1,12 +1,13 @@
 """Join strategies with a checked broadcast and salting for hot keys.
 
-A lookup side is broadcast only after a bounded pass proves it holds at most
-``max_broadcast_rows`` rows and about 256 MB; that pass reads no more than
-that many rows plus one.  Otherwise the join shuffles on the key.  A few keys of the fact side may
+A lookup side is broadcast only after a pass over it proves it holds at most
+``max_broadcast_rows`` rows and about 256 MB; each partition sends two sums.  Otherwise the join shuffles on the key.  A few keys of the fact side may
 carry a large share of all rows (the stores' guest account holds a tenth of
 all sales), so keys whose share of the fact rows reaches ``hot_share`` are
 salted: their fact rows are spread over ``salt_buckets`` sub-keys by a hash of
-the row, and the matching lookup rows are copied once per sub-key.  The number
+the row, and the matching lookup rows are copied once per sub-key.  Rows without
+a key match nothing and are spread in the same way.  Rows that are equal in all
+columns share a sub-key, so count them before joining where only a key is left.  The number
 of hot keys is at most ``1 / hot_share``, so the list of hot keys that passes
 through Spark's driver is bounded.
 """
@@ -17,6 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillroll.session import checkpointed
+
 MAX_BROADCAST_ROWS = 2_000_000
 MAX_BROADCAST_BYTES = 256 * 1024 * 1024
 HOT_SHARE = 0.01
@@ -38,23 +41,20 @@ def _row_bytes(df: DataFrame):
 def fits_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS,
                    max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
     """True when ``df`` provably has at most ``max_rows`` rows and about
-    ``max_bytes`` bytes.  One pass reads at most ``max_rows + 1`` rows."""
+    ``max_bytes`` bytes.  Every partition counts its own rows."""
     if max_rows <= 0:
         return False
-    row = df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n"),
+    row = df.agg(F.count(F.lit(1)).alias("n"),
                                      F.sum(_row_bytes(df)).alias("b")).first()
     return row["n"] <= max_rows and (row["b"] or 0) <= max_bytes
 
 
 def hot_keys(fact: DataFrame, key: str, share: float = HOT_SHARE) -> list:
-    """Non-NULL keys holding at least ``share`` of the fact rows."""
-    limit = int(1 / share) + 1
-    counts = fact.where(F.col(key).isNotNull()).groupBy(key).count()
-    top = counts.orderBy(F.desc("count")).limit(limit).collect()
-    if not top:
-        return []
-    total = fact.count()
-    return [r[key] for r in top if r["count"] >= share * total]
+    """Non-NULL keys holding at least ``share`` of the fact rows, from one pass
+    over them."""
+    counts = checkpointed(fact.groupBy(key).count())
+    total = counts.agg(F.sum("count")).first()[0] or 0
+    return [r[key] for r in counts.where(F.col(key).isNotNull() & (F.col("count") >= share * total)).collect()]
 
 
 def lookup_join(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str | None = None,
@@ -68,8 +68,6 @@ def lookup_join(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str | N
     if fits_broadcast(dim, max_broadcast_rows):
         return fact.join(F.broadcast(dim), on=fact_key, how=how)
     hot = hot_keys(fact, fact_key, hot_share)
-    if not hot:
-        return fact.join(dim, on=fact_key, how=how)
     return salted_join(fact, dim, fact_key, hot, how, salt_buckets)
 
 
@@ -79,10 +77,10 @@ def salted_join(fact: DataFrame, dim: DataFrame, key: str, hot: list, how: str =
 
     The salt of a fact row is a hash of all its columns, so a recomputed task
     assigns every row the same salt again."""
-    is_hot = F.col(key).isin(hot)
+    is_hot = F.col(key).isin(hot) if hot else F.lit(False)
     row_hash = F.xxhash64(*[F.col(c) for c in fact.columns])
     salted_fact = fact.withColumn(
-        "_salt", F.when(is_hot, F.pmod(row_hash, F.lit(salt_buckets))).otherwise(F.lit(0)))
+        "_salt", F.when(is_hot | F.col(key).isNull(), F.pmod(row_hash, F.lit(salt_buckets))).otherwise(F.lit(0)))
     salted_dim = dim.withColumn(
         "_salt", F.explode(F.when(is_hot, F.sequence(F.lit(0), F.lit(salt_buckets - 1)))
                            .otherwise(F.array(F.lit(0)))))

@@ -80,17 +80,22 @@ def orphan_keys(lines: DataFrame, key: str, raw_ids: DataFrame, dim_ids: DataFra
            .withColumn("_in_raw", F.lit(True))
            .join(dim_ids.select(F.col(dim_ids.columns[0]).alias("_id")).distinct()
                  .withColumn("_in_dim", F.lit(True)), "_id", "full"))
-    refs = lines.select(F.col(key).alias("_id"))
+    # One row per id, so an id with many lines weighs no more than any other.
+    refs = lines.groupBy(F.col(key).alias("_id")).agg(F.count(F.lit(1)).alias("_lines"))
     tagged = lookup_join(refs, ids, "_id", how="left", **join_opts)
     is_null = F.col("_id").isNull()
     unknown = ~is_null & F.col("_in_raw").isNull()
     dropped = ~is_null & F.col("_in_raw").isNotNull() & F.col("_in_dim").isNull()
+
+    def total(condition):
+        return F.coalesce(F.sum(F.when(condition, F.col("_lines"))), F.lit(0)).cast("bigint")
+
     return tagged.agg(
-        F.count(F.when(is_null, 1)).alias("NullLines"),
-        F.count(F.when(unknown, 1)).alias("UnknownLines"),
-        F.count_distinct(F.when(unknown, F.col("_id"))).alias("UnknownIds"),
-        F.count(F.when(dropped, 1)).alias("DroppedLines"),
-        F.count(F.when(~is_null & ~unknown & ~dropped, 1)).alias("GoodLines"),
+        total(is_null).alias("NullLines"),
+        total(unknown).alias("UnknownLines"),
+        F.count(F.when(unknown, 1)).alias("UnknownIds"),
+        total(dropped).alias("DroppedLines"),
+        total(~is_null & ~unknown & ~dropped).alias("GoodLines"),
     ).select(F.lit(key).alias("KeyName"), "*")
 
 

@@ -65,7 +65,7 @@ def values_at_ranks(df: DataFrame, col: str, ranks: list[int], n: int | None = N
                 continue
             cum += item["count"]
             if cum >= r:
-                found = item["v"]
+                found = item["v"] if below[f"b{i}"] < r else None
                 break
         if found is None:
             raise RuntimeError("quantile bracket missed its rank")

@@ -16,6 +16,7 @@ from tillroll.functions import columns as C
 from tillroll.operators.joins import lookup_join
 from tillroll.operators.relational import distinct_rows, join_role_playing
 from tillroll.operators.silver import customer_names
+from tillroll.session import checkpointed
 
 RANK, MAX_ITER, REG, ALPHA, SEED, TOP_N = 10, 10, 0.1, 1.0, 425, 3
 INT_MAX = 2**31 - 1
@@ -30,37 +31,39 @@ def known_interactions(freq: DataFrame) -> DataFrame:
     return freq.where(F.col("CustomerID").isNotNull() & F.col("ProductID").isNotNull())
 
 
-def _fits_int(df: DataFrame) -> bool:
-    row = df.agg(F.min("CustomerID"), F.max("CustomerID"), F.min("ProductID"), F.max("ProductID")).first()
-    if row[0] is None:
-        return True
-    return min(row[0], row[2]) >= 0 and max(row[1], row[3]) <= INT_MAX
-
-
 def dense_ids(df: DataFrame, col: str) -> DataFrame:
-    """Number the distinct values of ``col`` 0, 1, 2, ... as ``_dense``.
+    """Number the distinct values of ``col`` 0, 1, 2, ... in order as ``_dense``.
 
     ``zipWithIndex`` numbers rows partition by partition after one pass that
     counts each partition; the mapping is checkpointed so that a recomputed
     task cannot renumber ids.  More than 2^31 distinct ids cannot be
     factorised by ALS at all, which is checked."""
-    from tillroll.session import checkpointed
-    values = df.select(col).distinct()
-    pairs = values.rdd.map(lambda r: r[0]).zipWithIndex()
-    mapping = checkpointed(pairs.toDF([col, "_dense"]))
-    if mapping.agg(F.max("_dense")).first()[0] > INT_MAX:
+    values = df.select(col).distinct().orderBy(col)
+    mapping = checkpointed(values.rdd.map(lambda r: r[0]).zipWithIndex().toDF(f"{col} bigint, _dense bigint"))
+    if (mapping.agg(F.max("_dense")).first()[0] or 0) > INT_MAX:
         raise ValueError(f"more than 2^31 distinct {col} values")
     return mapping
 
 
+def with_dense_ids(df: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """``df`` with its customer and product ids replaced by dense numbers, which
+    ALS needs, and the two mappings."""
+    users, items = dense_ids(df, "CustomerID"), dense_ids(df, "ProductID")
+    for col, mapping in (("CustomerID", users), ("ProductID", items)):
+        df = lookup_join(df, mapping, col).drop(col).withColumnRenamed("_dense", col)
+    return df, users, items
+
+
 def als_fit(interactions: DataFrame, seed: int = SEED):
     """Implicit, non-negative matrix factorisation of purchase counts.
-    Ids must lie in 0..2^31-1; ``fct_recommend`` maps other ids first."""
+    Ids must lie in 0..2^31-1, see ``with_dense_ids``.  There are as many blocks of
+    factors as tasks that run at once."""
+    blocks = max(10, interactions.sparkSession.sparkContext.defaultParallelism)
     data = interactions.select(F.col("CustomerID").cast("int").alias("CustomerID"),
                                F.col("ProductID").cast("int").alias("ProductID"),
                                F.col("frequency").cast("float").alias("frequency"))
     als = ALS(rank=RANK, maxIter=MAX_ITER, regParam=REG, alpha=ALPHA, implicitPrefs=True,
-              nonnegative=True, coldStartStrategy="drop", seed=seed, userCol="CustomerID",
+              nonnegative=True, coldStartStrategy="drop", seed=seed, numUserBlocks=blocks, numItemBlocks=blocks, userCol="CustomerID",
               itemCol="ProductID", ratingCol="frequency")
     return als.fit(data)
 
@@ -74,31 +77,24 @@ def recommend_top_n(model, n: int = TOP_N, users: DataFrame | None = None) -> Da
 
 
 def fct_recommend(freq: DataFrame, n: int = TOP_N, seed: int = SEED) -> DataFrame:
-    """Top-``n`` product ids per customer.  Ids outside the 32-bit range are
-    replaced by dense numbers for fitting and mapped back afterwards."""
-    known = known_interactions(freq)
-    if _fits_int(known):
-        out = recommend_top_n(als_fit(known, seed), n)
-    else:
-        users, items = dense_ids(known, "CustomerID"), dense_ids(known, "ProductID")
-        dense = (known.join(users, "CustomerID").drop("CustomerID").withColumnRenamed("_dense", "CustomerID")
-                 .join(items, "ProductID").drop("ProductID").withColumnRenamed("_dense", "ProductID"))
-        out = recommend_top_n(als_fit(dense, seed), n)
-        out = (out.withColumnRenamed("CustomerID", "_dense").join(users, "_dense").drop("_dense"))
-        back = items.select(F.col("_dense"), F.col("ProductID"))
-        for i in range(1, n + 1):
-            slot = back.select(F.col("_dense").alias(f"recommend_{i}"), F.col("ProductID").alias("_p"))
-            out = (lookup_join(out, slot, f"recommend_{i}", how="left")
-                   .drop(f"recommend_{i}").withColumnRenamed("_p", f"recommend_{i}"))
+    """Top-``n`` product ids per customer."""
+    dense, users, items = with_dense_ids(checkpointed(known_interactions(freq)))
+    out = recommend_top_n(als_fit(dense, seed), n)
+    out = out.withColumnRenamed("CustomerID", "_dense").join(users, "_dense").drop("_dense")
+    for i in range(1, n + 1):
+        slot = items.select(F.col("_dense").alias(f"recommend_{i}"), F.col("ProductID").alias("_p"))
+        out = (lookup_join(out, slot, f"recommend_{i}", how="left")
+               .drop(f"recommend_{i}").withColumnRenamed("_p", f"recommend_{i}"))
     return out.select("CustomerID", *[F.col(f"recommend_{i + 1}").cast("bigint") for i in range(n)])
 
 
 def top_bought(freq: DataFrame, n: int = TOP_N) -> DataFrame:
-    """Each customer's ``n`` most-bought products, ties to the smaller id.
+    """Each customer's ``n`` most-bought products, ties to the smaller id; a customer
+    without known products keeps empty slots.
     The window's groups hold one row per product a customer bought, so they
     are bounded by the catalogue, not by the sales volume."""
-    known = known_interactions(freq)
-    w = Window.partitionBy("CustomerID").orderBy(F.desc("frequency"), F.asc("ProductID"))
+    known = freq.where(F.col("CustomerID").isNotNull())
+    w = Window.partitionBy("CustomerID").orderBy(F.col("ProductID").isNull(), F.desc("frequency"), F.asc("ProductID"))
     ranked = known.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= n)
     return ranked.groupBy("CustomerID").agg(
         *[F.max(F.when(F.col("_r") == i + 1, F.col("ProductID"))).alias(f"recommend_{i + 1}")
@@ -119,16 +115,15 @@ def holdout_eval(stg: DataFrame, n: int = TOP_N, seed: int = SEED) -> DataFrame:
     how often the top ``n`` hit a product bought that day; a most-popular
     baseline is measured the same way."""
     lines = stg.where(F.col("CustomerID").isNotNull() & F.col("ProductID").isNotNull())
+    lines = checkpointed(with_dense_ids(lines.select("CustomerID", "ProductID", "SalesDay"))[0])
     days = lines.groupBy("CustomerID").agg(F.count_distinct("SalesDay").alias("_days"),
                                            F.max("SalesDay").alias("_last"))
-    eligible = days.where(F.col("_days") >= 2).select("CustomerID", "_last")
+    eligible = checkpointed(days.where(F.col("_days") >= 2).select("CustomerID", "_last"))
     tagged = lookup_join(lines, eligible, "CustomerID", how="left")
     held = F.col("_last").isNotNull() & (F.col("SalesDay") == F.col("_last"))
-    test = tagged.where(held).select("CustomerID", "ProductID").distinct()
+    test = checkpointed(tagged.where(held).select("CustomerID", "ProductID").distinct())
     train = tagged.where(~held | F.col("_last").isNull()).drop("_last")
-    freq = purchase_frequency(train)
-    if not _fits_int(freq):
-        raise ValueError("the hold-out evaluation needs ids between 0 and 2^31-1")
+    freq = checkpointed(purchase_frequency(train))
     model = als_fit(freq, seed)
     users = eligible.select(F.col("CustomerID").cast("int").alias("CustomerID"))
     recs = model.recommendForUserSubset(users, n).select(

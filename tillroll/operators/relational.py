@@ -12,26 +12,11 @@ from pyspark.sql import functions as F
 from tillroll.operators.joins import lookup_join
 
 
-def project_alias(df: DataFrame, exprs: dict[str, Column | str]) -> DataFrame:
-    """Select, rename and derive columns, in the given order."""
-    return df.select(*[(F.col(e) if isinstance(e, str) else e).alias(name) for name, e in exprs.items()])
-
-
-def filter_not_null(df: DataFrame, col: str) -> DataFrame:
-    return df.where(F.col(col).isNotNull())
-
-
 def drop_incomplete(df: DataFrame) -> DataFrame:
     """Drop a row when any of its columns is NULL."""
-    return df.where(F.greatest(*[F.col(c).isNull() for c in df.columns]) == F.lit(False))
-
-
-def filter_positive(df: DataFrame, col: str) -> DataFrame:
-    return df.where(F.col(col) > 0)
-
-
-def select_except(df: DataFrame, *cols: str) -> DataFrame:
-    return df.drop(*cols)
+    for c in df.columns:  # separate conditions reach the Parquet scan
+        df = df.where(F.col(c).isNotNull())
+    return df
 
 
 def join_snowflake(entity: DataFrame, lookups: list[tuple[DataFrame, str]]) -> DataFrame:

@@ -120,7 +120,7 @@ def _behavior(compat: bool) -> str:
   SELECT CustomerID, count(DISTINCT TransactionNumber) AS TotalOrders, sum(Net) AS Spent,
          count(Net) AS NetLines, sum(Quantity) AS Units, count(*) AS LinesAll,
          count(*) FILTER (WHERE Discount > 0) AS DiscountLines,
-         sum(Net) FILTER (WHERE Discount > 0) AS DiscountNet,
+         COALESCE(sum(Net) FILTER (WHERE Discount > 0), 0) AS DiscountNet,
          min(SalesDay) AS FirstPurchaseDate, max(SalesDay) AS LastPurchaseDate
   FROM priced GROUP BY CustomerID)""", """cats AS (
   SELECT CustomerID, CategoryName, count(*) AS n FROM priced

@@ -44,15 +44,16 @@ def rfm_features(sales: DataFrame, products: DataFrame, compat: bool = False,
     complete = drop_incomplete(sales)
     prices = latest_product_versions(products).select("ProductID", "Price")
     joined = lookup_join(complete, prices, "ProductID", how="inner", **join_opts)
-    # The anchor is kept as a calendar date, so no time zone can shift it on
-    # its way back from Spark's driver into the plan.
-    anchor = agg_global_max(joined.select(F.to_date("SalesDate").alias("_day")), "_day")
     value = (C.raw_discount_given if compat else C.raw_net_revenue)("Quantity", "Price", "Discount")
     positive = F.col("Quantity") > 0
     g = joined.groupBy("CustomerID").agg(
         F.max(F.when(positive, F.col("SalesDate"))).alias("_last"),
         F.count_distinct(F.when(positive, F.col("SalesID"))).alias("Frequency"),
-        F.sum(value).alias("_money"))
+        F.sum(value).alias("_money"), F.max(F.to_date("SalesDate")).alias("_day"))
+    # The anchor is the latest of the customers' own latest days, so the log is
+    # read once.  It is a calendar date, which no time zone can shift.
+    g = checkpointed(g)
+    anchor = agg_global_max(g, "_day")
     g = g.where(F.col("_last").isNotNull())
     return g.select(
         "CustomerID",

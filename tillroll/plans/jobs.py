@@ -85,8 +85,3 @@ def recommendation_job(spark: SparkSession, source_dir: str, out: str) -> DataFr
     dim_cust = silver.dim_customers(raw.customers, raw.cities, raw.countries)
     overwrite_sink(recommend.mart_recommend(recs, dim_prod, dim_cust), mart_path)
     return spark.read.parquet(mart_path)
-
-
-def sales_summary_table(spark: SparkSession, summary: DataFrame, path: str) -> DataFrame:
-    partitioned_write(summary, path, cluster_by=("Customer", "ProductName"))
-    return read_partitioned(spark, path, summary.schema, SALES_SUMMARY_COLUMNS)

@@ -137,11 +137,12 @@ def repeat_customers(spark: SparkSession, source_dir: str) -> DataFrame:
 def sales_in_date_range(spark: SparkSession, source_dir: str,
                         start: dt.date = dt.date(2018, 2, 1),
                         end: dt.date = dt.date(2018, 2, 28)) -> DataFrame:
-    """Summary rows of an inclusive day range, read from the day-partitioned
-    summary table so that only the requested days are scanned."""
-    models = Models(spark, source_dir)
-    out = write_sales_summary(spark, models, "sales_in_date_range")
-    table = read_partitioned(spark, out, models.fct_sales_summary.schema, SALES_SUMMARY_COLUMNS)
+    """Summary rows of an inclusive day range.  The days are filtered before the
+    joins, and only they are written and read back."""
+    df = reports.date_range_filter(Models(spark, source_dir).fct_sales_summary, start, end)
+    out = f"{run_dir(spark, 'sales_in_date_range')}/fct_sales_summary"
+    partitioned_write(df, out, cluster_by=("Customer", "ProductName"))
+    table = read_partitioned(spark, out, df.schema, SALES_SUMMARY_COLUMNS)
     return reports.date_range_filter(table, start, end)
 
 
@@ -361,8 +362,9 @@ def _ingest(spark: SparkSession, source_dir: str, table: str, folder: str, name:
     root = run_dir(spark, name)
     target, quarantine = f"{root}/raw_{table}", f"{root}/quarantine_{table}"
     landing.ingest(parsed, table, target, quarantine)
-    cols = ["FileName", "LineNumber"] + [f.name for f in LOAD_SCHEMAS[table].fields]
-    return spark.read.parquet(target).select(*cols)
+    # The declared schema also reads a table into which no valid line came.
+    schema = landing.valid_rows(parsed, table).schema
+    return spark.read.schema(schema).parquet(target).select(*schema.names)
 
 
 def raw_csv_ingest_sales(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -446,7 +448,7 @@ def merge_rewrite_cost(spark: SparkSession, source_dir: str) -> DataFrame:
 # Streams -------------------------------------------------------------------
 
 def _sales_stream(spark: SparkSession, source_dir: str, table: str = "grocery_sales") -> DataFrame:
-    return streams.file_stream(spark, source_dir, f"{table}.parquet", LOAD_SCHEMAS["sales"])
+    return streams.file_stream(spark, source_dir, f"{table}.parque[t]", LOAD_SCHEMAS["sales"])
 
 
 def stream_sales_distinct(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -483,7 +485,7 @@ def stream_weekly_customer_activity(spark: SparkSession, source_dir: str) -> Dat
 def stream_landing_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Valid landed sales rows ingested by a stream of arriving files."""
     root = run_dir(spark, "stream_landing_ingest")
-    lines = streams.file_stream(spark, source_dir, "landing_lines.parquet",
+    lines = streams.file_stream(spark, source_dir, "landing_lines.parque[t]",
                                 RawTables(spark, source_dir).landing_lines.schema)
     streams.landing_ingest(spark, lines, f"{root}/raw_sales", f"{root}/quarantine",
                            f"{root}/processed_files", f"{root}/checkpoint")
@@ -492,11 +494,9 @@ def stream_landing_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stream_sales_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Merge the sales log, then the later batch, into the cleaned table as
-    two streams, each micro-batch merged on SalesID."""
-    root = run_dir(spark, "stream_sales_upsert")
-    target = f"{root}/stg_sales"
-    for table in ("grocery_sales", "grocery_sales_delta"):
-        streams.sales_upsert(spark, _sales_stream(spark, source_dir, table), target,
-                             f"{root}/_merge/{table}", f"{root}/checkpoint_{table}")
-    return merge.read_table(spark, target, Models(spark, source_dir).stg_sales.schema)
+    """The cleaned sales table, kept up to date by a stream of later batches that
+    are merged on SalesID."""
+    models, root, target = _merge_setup(spark, source_dir, "stream_sales_upsert")
+    streams.sales_upsert(spark, _sales_stream(spark, source_dir, "grocery_sales_delta"), target,
+                         f"{root}/_merge/grocery_sales_delta", f"{root}/checkpoint")
+    return merge.read_table(spark, target, models.stg_sales.schema)

@@ -16,8 +16,8 @@ from pyspark.sql import types as T
 
 from tillroll.sources.schemas import LOAD_SCHEMAS
 
-# A comma separates fields only when an even number of quotes follows it.
-FIELD_SPLIT = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# Stands for a separating comma while a line is cut; no text file holds it.
+SEPARATOR = "\x00,\x00"
 INTEGER_PATTERN = r"^-?[0-9]+$"
 NUMBER_PATTERN = r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
@@ -29,8 +29,14 @@ CUSTOMERS_FOLDER = "raw/customers/"
 
 
 def split_fields(line) -> Column:
+    """Cut a line at its commas outside quotes: those that an even number of
+    quotes follows.  The line is cut at its quotes once, and every second part,
+    counted from the end, lies outside them."""
     line = F.col(line) if isinstance(line, str) else line
-    return F.split(line, FIELD_SPLIT, -1)
+    from_end = F.reverse(F.split(line, '"', -1))
+    cut = F.transform(from_end, lambda part, i: F.when(i % 2 == 0, F.replace(part, F.lit(","), F.lit(SEPARATOR)))
+                      .otherwise(part))
+    return F.split(F.array_join(F.reverse(cut), '"'), SEPARATOR, -1)
 
 
 def _unquoted(arr: Column) -> Column:
@@ -152,5 +158,5 @@ def ingest(parsed: DataFrame, table: str, target: str, quarantine: str) -> None:
     valid = valid_rows(parsed, table)
     bad = rejected_lines(parsed)
     for df, path in ((valid, target), (bad, quarantine)):
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (df.repartition("FileName").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("FileName").parquet(path))

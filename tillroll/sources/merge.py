@@ -41,7 +41,7 @@ class MergeStopped(RuntimeError):
     """Raised when a merge is told to stop after a number of days."""
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds a readable Parquet dataset."""
     try:
         spark.read.parquet(path).limit(0).collect()
@@ -73,7 +73,7 @@ def merged_rows(target: DataFrame, accepted: DataFrame) -> DataFrame:
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """The table at ``path``, or an empty one if nothing was written yet."""
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], schema).select(*STG_SALES_COLUMNS)
     return spark.read.schema(schema).parquet(path).select(*STG_SALES_COLUMNS)
 
@@ -90,7 +90,7 @@ def merge_batch(spark: SparkSession, target_path: str, delta: DataFrame, work_di
     schema = batch.schema
     staged_path, plan_path = f"{work_dir}/staged", f"{work_dir}/plan"
     done_path, quarantine_path = f"{work_dir}/done", f"{work_dir}/quarantine"
-    if not _exists(spark, target_path) and not _exists(spark, plan_path):
+    if not path_exists(spark, target_path) and not path_exists(spark, plan_path):
         # Nothing to replace yet: the accepted rows are the whole table.  A
         # rerun after a stop finds the partly written table and merges into
         # it, which gives the same rows.
@@ -98,7 +98,7 @@ def merge_batch(spark: SparkSession, target_path: str, delta: DataFrame, work_di
         rejected.write.mode("overwrite").parquet(quarantine_path)
         partitioned_write(accepted, target_path)
         return {"days": None, "replaced": None}
-    if not _exists(spark, plan_path):
+    if not path_exists(spark, plan_path):
         target = read_table(spark, target_path, schema)
         accepted, rejected = split_conflicts(batch)
         rejected.write.mode("overwrite").parquet(quarantine_path)
@@ -116,15 +116,16 @@ def merge_batch(spark: SparkSession, target_path: str, delta: DataFrame, work_di
             .coalesce(1).write.mode("overwrite").parquet(plan_path)
     plan = {r["SalesDay"]: r["HasRows"] for r in spark.read.parquet(plan_path).collect()}
     done = set()
-    if _exists(spark, done_path):
+    if path_exists(spark, done_path):
         done = {r["SalesDay"] for r in spark.read.parquet(done_path).collect()}
     pending = [d for d in sorted(plan) if d not in done]
     staged = spark.read.schema(schema).parquet(staged_path)
     replaced = 0
-    for i in range(0, len(pending), days_per_job):
+    while pending:
         if stop_after_days is not None and replaced >= stop_after_days:
             raise MergeStopped(f"stopped after {replaced} days")
-        group = pending[i:i + days_per_job]
+        size = days_per_job if stop_after_days is None else min(days_per_job, stop_after_days - replaced)
+        group, pending = pending[:size], pending[size:]
         filled = [d for d in group if plan[d]]
         if filled:
             # The staged files are already split by day and sorted by key, so

@@ -22,7 +22,7 @@ from tillroll.functions import columns as C
 from tillroll.operators.joins import fits_broadcast
 from tillroll.operators.silver import clean_sales
 from tillroll.sources import landing
-from tillroll.sources.merge import merge_batch
+from tillroll.sources.merge import merge_batch, path_exists
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -31,11 +31,13 @@ def use_rocksdb_state(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
 
 
-def file_stream(spark: SparkSession, folder: str, file_glob: str, schema: T.StructType,
-                files_per_trigger: int = 1) -> DataFrame:
-    """Stream the Parquet files of ``folder`` whose names match ``file_glob``."""
+def file_stream(spark: SparkSession, folder: str, pattern: str, schema: T.StructType,
+                files_per_trigger: int = 256) -> DataFrame:
+    """Stream the Parquet tables of ``folder`` whose names match ``pattern``, each a
+    file or a folder of part files.  The pattern needs a wildcard (such as
+    ``sales.parque[t]``), so that Spark looks for files and folders alike."""
     return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
-            .option("pathGlobFilter", file_glob).parquet(folder))
+            .parquet(f"{folder}/{pattern}"))
 
 
 def run_available(writer, checkpoint: str) -> None:
@@ -103,9 +105,15 @@ def _stream_priced(sales_stream: DataFrame, dim_prod: DataFrame) -> DataFrame:
 def landing_ingest(spark: SparkSession, lines_stream: DataFrame, target: str, quarantine: str,
                    processed: str, checkpoint: str) -> None:
     """Parse arriving sales files; append valid rows, quarantine the rest and
-    record the files each micro-batch took.  Every output of a batch goes to
-    that batch's own partition, so a replayed batch replaces what it wrote."""
+    record the files each micro-batch took.  A file delivered again is taken once.
+    Every output of a batch goes to that batch's own partition, so a replayed batch
+    replaces what it wrote."""
     def handle(batch: DataFrame, batch_id: int) -> None:
+        if batch_id:
+            taken = (spark.read.schema("FileName string, batch int").parquet(processed)
+                     .where(F.col("batch") < batch_id).select("FileName").distinct())
+            batch = batch.join(taken, "FileName", "left_anti").select(*batch.columns)
+        batch = batch.dropDuplicates(["FileName", "LineNumber"])
         parsed = landing.parse_typed(batch, "sales", landing.SALES_FOLDER)
         landing.valid_rows(parsed, "sales").write.mode("overwrite").parquet(f"{target}/batch={batch_id}")
         landing.rejected_lines(parsed).write.mode("overwrite").parquet(f"{quarantine}/batch={batch_id}")
@@ -116,10 +124,23 @@ def landing_ingest(spark: SparkSession, lines_stream: DataFrame, target: str, qu
 
 def sales_upsert(spark: SparkSession, sales_stream: DataFrame, target: str, work: str,
                  checkpoint: str) -> None:
-    """Keep the day-partitioned cleaned sales table current by merging each
-    micro-batch on SalesID.  Each batch keeps its merge journal under
-    ``work``, so a batch replayed after a failure resumes its own merge, and
-    the merge itself is idempotent."""
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(spark, target, batch, f"{work}/batch={batch_id}")
-    run_available(sales_stream.writeStream.foreachBatch(handle), checkpoint)
+    """Keep the day-partitioned cleaned sales table current by merging what the
+    stream delivers on SalesID.
+
+    Micro-batches are first collected, then merged together, so the result does
+    not depend on how files fall into them.  What was merged is recorded after the
+    merge; a run that stopped before that merges the same rows again, which changes
+    nothing."""
+    arrived, merged = f"{work}/arrived", f"{work}/merged"
+    run_available(sales_stream.writeStream.foreachBatch(_write_changes(arrived)), checkpoint)
+    if not path_exists(spark, arrived):
+        return
+    rows = spark.read.schema(T.StructType([*sales_stream.schema.fields, T.StructField("batch", T.LongType())])).parquet(arrived)
+    last = -1
+    if path_exists(spark, merged):
+        last = spark.read.parquet(merged).agg(F.max("batch")).first()[0]
+    new = rows.where(F.col("batch") > last)
+    newest = new.agg(F.max("batch")).first()[0]
+    if newest is not None:
+        merge_batch(spark, target, new.drop("batch"), f"{work}/merge-{last + 1}-{newest}")
+        spark.createDataFrame([(newest,)], "batch long").write.mode("append").parquet(merged)
