@@ -28,7 +28,7 @@ SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}
                  r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 #: Words remembered by each Python worker; beyond it the memory starts anew.
-MEMORY_WORDS = 600_000
+MEMORY_WORDS = 300_000
 
 
 def read_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
@@ -145,6 +145,7 @@ class Encoder:
         self.pieces = regex.compile(pattern).findall
         self.apart = re.compile(r" (?=\S)").split
         self.merger = Merger(ranks)
+        self.of_id = {i: token for token, i in ranks.items()}
         self.known: dict[str, bytes | None] = {}
 
     def _ids(self, rows: list[list[str]]) -> list[bytes]:
@@ -192,11 +193,16 @@ class Encoder:
             out.append(np.frombuffer(first + b"".join(found), dtype=np.int32))
         return out
 
+    def decode(self, ids: np.ndarray) -> bytes:
+        """The bytes that token ids stand for."""
+        return b"".join(map(self.of_id.__getitem__, ids.tolist()))
 
-def _portions(texts: list[str], most: int = 4_000_000) -> Iterator[list[str]]:
-    """Consecutive texts of about ``most`` characters together."""
+
+def _portions(texts: pa.Array, most: int = 1_000_000) -> Iterator[list[str]]:
+    """Consecutive texts of about ``most`` characters together; NULL becomes empty."""
     some, size = [], 0
-    for text in texts:
+    for value in texts:
+        text = value.as_py() or ""
         some.append(text)
         size += len(text)
         if size >= most:
@@ -209,37 +215,29 @@ def _portions(texts: list[str], most: int = 4_000_000) -> Iterator[list[str]]:
 _encoders: dict[str, Encoder] = {}
 
 
-def encoded(text, ranks):
-    """Column of token ids (array of int) of a text column; NULL gives no ids.
-    ``ranks`` is a broadcast of ``read_ranks``."""
+def coded(text, ranks):
+    """Column of a text column's token ids (``ids``, array of int) and of the bytes
+    that they decode to (``decoded``); NULL gives no ids.  ``ranks`` is a broadcast of
+    ``read_ranks``.  One Python worker does both, portion by portion."""
     name = uuid.uuid4().hex
 
-    @F.arrow_udf("array<int>")
-    def ids(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    @F.arrow_udf("struct<ids: array<int>, decoded: binary>")
+    def run(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         if name not in _encoders:
             _encoders.clear()
             _encoders[name] = Encoder(ranks.value)
         encoder = _encoders[name]
         for batch in texts:
-            parts = [np.empty(0, dtype=np.int32)]
-            for some in _portions([t or "" for t in batch.to_pylist()]):
-                parts += encoder.encode_batch(some)
-            ends = np.cumsum([len(p) for p in parts])
-            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(parts)))
-
-    return ids(text)
-
-
-def decoded(ids, ranks):
-    """Column of the bytes (binary) that an array of token ids stands for."""
-    @F.arrow_udf("binary")
-    def joined(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokens = {i: token for token, i in ranks.value.items()}.__getitem__
-        for batch in arrays:
-            yield pa.array([b"".join(map(tokens, row.values.to_numpy(zero_copy_only=False).tolist()))
-                            if row.is_valid else None for row in batch], pa.binary())
+            ids, sizes, restored = [np.empty(0, dtype=np.int32)], [0], []
+            for some in _portions(batch):
+                for row in encoder.encode_batch(some):
+                    ids.append(row)
+                    sizes.append(len(row))
+                    restored.append(encoder.decode(row))
+            arrays = pa.ListArray.from_arrays(pa.array(np.cumsum(sizes), pa.int32()), pa.array(np.concatenate(ids)))
+            yield pa.StructArray.from_arrays([arrays, pa.array(restored, pa.binary())], ["ids", "decoded"])
 
-    return joined(ids)
+    return run(text)
 
 
 def tokenise(docs: DataFrame, rank_path: str) -> DataFrame:
@@ -249,10 +247,9 @@ def tokenise(docs: DataFrame, rank_path: str) -> DataFrame:
     spark = docs.sparkSession
     ranks = spark.sparkContext.broadcast(read_ranks(spark, rank_path))
     text = F.coalesce(F.col("text"), F.lit(""))
-    ids = docs.select("doc_id", "source", F.xxhash64(text.cast("binary")).alias("hash"),
-                      encoded("text", ranks).alias("token_ids"))
-    return ids.select("doc_id", "source", "token_ids", F.size("token_ids").alias("n_tokens"),
-                      (F.xxhash64(decoded("token_ids", ranks)) == F.col("hash")).alias("restored"))
+    rows = docs.select("doc_id", "source", text.alias("text"), coded("text", ranks).alias("code"))
+    return rows.select("doc_id", "source", F.col("code.ids").alias("token_ids"), F.size("code.ids").alias("n_tokens"),
+                       (F.col("code.decoded") == F.col("text").cast("binary")).alias("restored"))
 
 
 def token_digests(docs: DataFrame, rank_path: str) -> DataFrame:
@@ -260,10 +257,10 @@ def token_digests(docs: DataFrame, rank_path: str) -> DataFrame:
     the bytes that the ids decode to, which equals the text's own."""
     spark = docs.sparkSession
     ranks = spark.sparkContext.broadcast(read_ranks(spark, rank_path))
-    ids = docs.select("doc_id", encoded("text", ranks).alias("ids"))
-    return ids.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
-                      F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
-                      F.sha2(decoded("ids", ranks), 256).alias("decoded_sha256"))
+    rows = docs.select("doc_id", coded("text", ranks).alias("code"))
+    return rows.select("doc_id", F.size("code.ids").cast("long").alias("n_tokens"),
+                       F.sha2(F.array_join("code.ids", ","), 256).alias("ids_sha256"),
+                       F.sha2("code.decoded", 256).alias("decoded_sha256"))
 
 
 def document_tokens(spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
