@@ -85,3 +85,12 @@ def test_neighbours_reach_recall(spark, made):
     assert len(found) == 200 and len(true & {(r.query_id, r.vec_id) for r in found}) >= 180
     small = vectors.where("vec_id < 5")
     assert nearest(small, small, k=10).count() == 20
+
+
+def test_repeated_rows_are_one_neighbour(spark):
+    from tillroll.llm.nearest_neighbours import nearest
+
+    rows = [(i, [1.0, float(i)], 0) for i in range(6)]
+    vectors = spark.createDataFrame(rows + rows[1:3] * 40, VECTORS)
+    found = nearest(vectors, vectors.where("vec_id = 0"), k=4).orderBy("rank").collect()
+    assert [(r.rank, r.vec_id, r.score) for r in found] == [(i + 1, i + 1, 1.0) for i in range(4)]

@@ -139,12 +139,23 @@ def _cells(tables: int, probes: int, splits: int, is_query: bool):
 
 def _search_cells(k: int):
     """Read rows sorted by cell, queries before stored rows, and yield each
-    query's best ``k`` of the cell.  Stored rows stream by; only a cell's queries are held."""
+    query's best ``k`` of the cell.  Stored rows stream by; only a cell's queries are held.
+    Repeated rows follow each other, and only the first counts."""
     def run(batches):
         def pieces():
+            last = None
             for batch in batches:
-                keys = np.stack([batch.column(i).to_numpy(zero_copy_only=False).astype(np.int64) for i in range(4)], axis=1)
-                ids, rows = batch.column(4).to_numpy(zero_copy_only=False), matrix(batch.column(5))
+                if not batch.num_rows:
+                    continue
+                keys = np.stack([batch.column(i).to_numpy(zero_copy_only=False).astype(np.int64) for i in range(5)], axis=1)
+                rows = matrix(batch.column(5))
+                new = np.ones(len(keys), dtype=bool)
+                same = np.flatnonzero((keys[1:] == keys[:-1]).all(axis=1)) + 1
+                new[same] = (rows[same] != rows[same - 1]).any(axis=1)
+                if last is not None:
+                    new[0] = (keys[0] != last[0]).any() or (rows[0] != last[1]).any()
+                last = keys[-1], rows[-1]
+                keys, ids, rows = keys[new, :4], keys[new, 4], rows[new]
                 cuts = [0, *(np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1), len(keys)]
                 for s, e in zip(cuts, cuts[1:]):
                     if e > s:
@@ -191,10 +202,12 @@ def _found(stored: DataFrame, queries: DataFrame, k: int, tables: int, probes: i
     cells = (stored.mapInArrow(_cells(tables, 1, splits, False), schema)
              .unionByName(queries.mapInArrow(_cells(tables, probes, splits, True), schema)))
     best = (cells.repartition("table", "axis", "split")
-            .sortWithinPartitions("table", "axis", "split", "stored", "vec_id")
+            .sortWithinPartitions("table", "axis", "split", "stored", "vec_id", "embedding")
             .mapInArrow(_search_cells(k), "query_id long, found array<struct<far: double, vec_id: long>>"))
-    # At most tables * probes * splits lists of k meet for a query.
-    merged = F.slice(F.array_sort(F.array_distinct(F.flatten(F.collect_list("found")))), 1, k)
+    # At most tables * probes * splits lists of k meet for a query.  Each table finds a row once at most,
+    # so the first k * tables of them hold k different ones.
+    first = F.slice(F.sort_array(F.flatten(F.collect_list("found"))), 1, k * tables)
+    merged = F.slice(F.array_distinct(first), 1, k)
     return best.groupBy("query_id").agg(merged.alias("found"))
 
 
