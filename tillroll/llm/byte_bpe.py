@@ -227,15 +227,12 @@ def coded(text, ranks):
             _encoders.clear()
             _encoders[name] = Encoder(ranks.value)
         encoder = _encoders[name]
-        for batch in texts:
-            ids, sizes, restored = [np.empty(0, dtype=np.int32)], [0], []
-            for some in _portions(batch):
-                for row in encoder.encode_batch(some):
-                    ids.append(row)
-                    sizes.append(len(row))
-                    restored.append(encoder.decode(row))
-            arrays = pa.ListArray.from_arrays(pa.array(np.cumsum(sizes), pa.int32()), pa.array(np.concatenate(ids)))
-            yield pa.StructArray.from_arrays([arrays, pa.array(restored, pa.binary())], ["ids", "decoded"])
+        # Each portion is given back by itself, so only the texts of a batch are held whole.
+        for some in chain.from_iterable(map(_portions, texts)):
+            ids = encoder.encode_batch(some)
+            ends = pa.array(np.cumsum([0, *map(len, ids)]), pa.int32())
+            yield pa.StructArray.from_arrays([pa.ListArray.from_arrays(ends, pa.array(np.concatenate(ids))),
+                                              pa.array(map(encoder.decode, ids), pa.binary())], ["ids", "decoded"])
 
     return run(text)
 
