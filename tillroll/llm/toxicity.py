@@ -83,19 +83,34 @@ class Model:
         return float(1 / (1 + np.exp(-np.clip(log_odds, -50, 50))))
 
 
-def fit(texts: list[str], toxic: np.ndarray, size: int = 8, steps: int = 600, batch: int = 128,
-        rate: float = 0.1, scale: float = 100.0, seed: int = 5) -> Model:
+def telling(bags: list[tuple[np.ndarray, np.ndarray]], toxic: np.ndarray, least: float) -> np.ndarray:
+    """Whether each bucket's share of toxic documents differs from the share of all by
+    ``least`` standard deviations.  With few labels, all other pieces only let a model
+    learn its documents by heart."""
+    held, held_toxic = np.zeros((2, 1 << BUCKET_BITS))
+    for (found, _), label in zip(bags, toxic):
+        held[found] += 1
+        held_toxic[found] += label
+    share = toxic.mean()
+    return np.abs(held_toxic - held * share) >= least * np.sqrt(held * share * (1 - share) + 1)
+
+
+def fit(texts: list[str], toxic: np.ndarray, size: int = 8, steps: int = 200, batch: int = 128,
+        rate: float = 0.1, scale: float = 100.0, least: float = 2.0, decay: float = 0.001, seed: int = 5) -> Model:
     """Learn embeddings and softmax together by stochastic gradient descent with
     Adagrad steps.  ``scale`` stretches the means, since a few words among
-    hundreds decide.  Without both classes every text scores the share of toxic ones."""
+    hundreds decide.  Pieces that are not ``telling`` keep a vector of zeros.
+    Without both classes every text scores the share of toxic ones."""
     share = (float(toxic.sum()) + 0.5) / (len(toxic) + 1)
     base = float(np.log(share / (1 - share)))
     buckets = 1 << BUCKET_BITS
     if len(set(toxic.tolist())) < 2:
         return Model(np.zeros(buckets, dtype=np.float32), base)
-    rows = [(found.astype(np.int32), scale * share) for found, share in map(bag, texts)]
+    bags = [bag(t) for t in texts]
+    tells = telling(bags, toxic, least)
+    rows = [(found[tells[found]].astype(np.int32), scale * share[tells[found]]) for found, share in bags]
     rng = np.random.default_rng(seed)
-    vectors = rng.normal(0, 0.1, (buckets, size)).astype(np.float32)
+    vectors = (rng.normal(0, 0.01, (buckets, size)) * tells[:, None]).astype(np.float32)
     out = rng.normal(0, 0.1, (size, 2)).astype(np.float32)
     bias = np.array([0.0, base], dtype=np.float32)
     seen = [np.full_like(x, 1e-6) for x in (vectors, out, bias)]
@@ -117,7 +132,7 @@ def fit(texts: list[str], toxic: np.ndarray, size: int = 8, steps: int = 600, ba
         miss[np.arange(len(some)), toxic[some]] -= 1
         miss /= len(some)
         dense = ((seen[1], out, mean.T @ miss), (seen[2], bias, miss.sum(axis=0)))
-        grad = used_by.T @ (miss @ out.T)
+        grad = used_by.T @ (miss @ out.T) + decay * vectors[used]
         seen[0][used] += grad * grad
         vectors[used] -= rate * grad / np.sqrt(seen[0][used])
         for past, value, change in dense:
