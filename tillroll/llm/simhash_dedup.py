@@ -187,20 +187,22 @@ def fingerprint_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
                           max_bits: int = MAX_BITS) -> DataFrame:
-    """One row per row of ``docs`` (columns ``doc_id``, ``text``): ``doc_id``,
-    ``print`` and ``component_id``, the smallest doc_id that links reach.
+    """One row per row of ``docs`` (columns ``doc_id``, ``text``): ``doc_id``, a hash of
+    the text, ``print``, ``group`` (the smallest fingerprint that links reach) and
+    ``component_id``, the smallest doc_id that they reach.
 
     Copies share a fingerprint, so only distinct fingerprints are compared.
     Repeated rows stay repeated.  Rows with a NULL doc_id get their group's
     component_id, which is NULL only if the group has no doc_id at all.  An
     empty table gives no rows."""
-    rows = checkpointed(docs.select("doc_id", fingerprint_column("text", shingle_words).alias("print")))
+    rows = checkpointed(docs.select("doc_id", F.xxhash64("text").alias("text_hash"),
+                                    fingerprint_column("text", shingle_words).alias("print")))
     prints = checkpointed(rows.groupBy("print").agg(F.min("doc_id").alias("first_id")))
-    parts = linked_components(fingerprint_links(prints, max_bits)).withColumnRenamed("node", "print")
-    labelled = prints.join(parts, "print", "left").withColumn("component", F.coalesce("component", "print"))
-    least = labelled.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = labelled.join(least, "component").select("print", "component_id")
-    return rows.join(named, "print").select("doc_id", "print", "component_id")
+    parts = linked_components(fingerprint_links(prints, max_bits)).withColumnsRenamed({"node": "print", "component": "group"})
+    labelled = prints.join(parts, "print", "left").withColumn("group", F.coalesce("group", "print"))
+    least = labelled.groupBy("group").agg(F.min("first_id").alias("component_id"))
+    named = labelled.join(least, "group").select("print", "group", "component_id")
+    return rows.join(named, "print").select("doc_id", "text_hash", "print", "group", "component_id")
 
 
 def simhash_components(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -213,12 +215,15 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
                          max_bits: int = MAX_BITS) -> DataFrame:
     """Keep one document of each near-duplicate group, the one with the smallest
     doc_id, with all columns of ``docs``.  Repeated rows of that doc_id are kept once.
-    A group without any doc_id keeps one row."""
+    A group without any doc_id keeps one row.
+
+    Rows are found again by doc_id and a hash of the text.  Repeated rows are merged
+    before the texts are shuffled, once, on these keys."""
     groups = near_duplicate_groups(docs, shingle_words, max_bits)
     kept = (groups.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-            .groupBy("doc_id", "component_id").agg(F.min("print").alias("__print"))
-            .select(F.col("doc_id").alias("__kept_id"), "__print"))
-    marked = docs.withColumn("__print", fingerprint_column("text", shingle_words))
-    found = marked.join(kept, (marked["__print"] == kept["__print"])
-                        & marked["doc_id"].eqNullSafe(kept["__kept_id"]), "left_semi")
-    return found.dropDuplicates(["doc_id", "__print"]).drop("__print")
+            .groupBy("group").agg(F.first("doc_id").alias("doc_id"), F.min("text_hash").alias("__text")))
+    # Keys without NULL, so that merging and joining share one shuffle.
+    keys = {"__none": F.col("doc_id").isNull(), "__id": F.coalesce(F.xxhash64("doc_id"), F.lit(0))}
+    marked = docs.withColumns(keys | {"__text": F.xxhash64("text")}).dropDuplicates(["__none", "__id", "__text"])
+    wanted = kept.withColumns(keys).select("__none", "__id", "__text")
+    return marked.join(wanted, ["__none", "__id", "__text"], "left_semi").select(*docs.columns)
