@@ -15,7 +15,9 @@ for what is left.
 Only built-in functions are used.  A source's cut in the order is found from a
 histogram of the ranks, then inside one of its bins, so no task ever sorts a
 source's documents.  The decision for a document depends on nothing but its
-own row and its source's cut, so texts are never shuffled.
+own row and its source's cut.  The cuts, one row per source, are broadcast once a
+count proves them small, so texts are not shuffled.  With millions of sources they
+are joined by source instead, and adaptive execution splits large ones.
 """
 
 from __future__ import annotations
@@ -23,6 +25,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillroll.operators.joins import fits_broadcast
 from tillroll.session import checkpointed
 
 WEIGHTS = (1, 2, 3)
@@ -60,7 +63,7 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS,
 
 def _rank(seed: int) -> Column:
     """Random odds over inclusion odds, mapped from (0, infinity) to (0, 1)."""
-    u = (F.pmod(F.xxhash64(F.lit(seed), "doc_id", "source", "_size"), F.lit(1 << 52)) + 0.5) / float(1 << 52)
+    u = (F.pmod(F.xxhash64(F.lit(seed), "doc_id", "source", "_bytes"), F.lit(1 << 52)) + 0.5) / float(1 << 52)
     odds = (u / (1 - u)) / (F.col("_p") / (1 - F.col("_p")))
     return F.when(F.col("_p") > 0, odds / (1 + odds)).otherwise(F.lit(1.0))
 
@@ -71,19 +74,28 @@ def mixed(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_copies: int =
     struct column ``mix`` of ``size`` (words), ``source_size``, ``target`` and
     ``copies`` (0 to ``max_copies``).
 
-    Reruns give the same copies.  Rows equal in doc_id, source and size are taken
-    or left together.  Documents without words (also NULL texts) have size 0 and
+    Reruns give the same copies.  Rows equal in doc_id, source and bytes of text are
+    taken or left together.  Documents without words (also NULL texts) have size 0 and
     follow their source's order.  NULL is a source like any other."""
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-    rows = checkpointed(docs.select("doc_id", "source", size.alias("_size")))
+    length = F.octet_length("text").alias("_bytes")
+    rows = checkpointed(docs.select("doc_id", "source", length, size.alias("_size")))
     sizes = rows.groupBy("source").agg(F.sum("_size").alias("source_size"))
     ratio = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
     targets = checkpointed(source_targets(sizes, weights, max_copies)
                            .withColumn("_whole", F.floor(ratio + 1e-12).cast("long"))
                            .withColumn("_p", F.greatest(F.lit(0.0), ratio - F.col("_whole")))
                            .withColumn("_rest", F.col("_p") * F.col("source_size")))
+    # Every table joined below has one row per source at most, like this one.
+    small = fits_broadcast(targets)
 
-    ranked = (_by_source(rows, targets).withColumn("_rank", _rank(seed)).where(F.col("_p") > 0)
+    def by_source(left: DataFrame, right: DataFrame) -> DataFrame:
+        """Left join on the source, where NULL equals NULL."""
+        named = right.withColumnRenamed("source", "_source")
+        return left.join(F.broadcast(named) if small else named,
+                         F.col("source").eqNullSafe(F.col("_source")), "left").drop("_source")
+
+    ranked = (by_source(rows, targets).withColumn("_rank", _rank(seed)).where(F.col("_p") > 0)
               .withColumn("_bin", F.floor(F.col("_rank") * BINS)))
     bins = ranked.groupBy("source", "_bin").agg(F.sum("_size").alias("_words"), F.first("_rest").alias("_rest"))
     up_to = Window.partitionBy("source").orderBy("_bin").rowsBetween(Window.unboundedPreceding, 0)
@@ -91,9 +103,8 @@ def mixed(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_copies: int =
                .groupBy("source").agg(F.min(F.struct("_bin", (F.col("_sum") - F.col("_words")).alias("_before")))
                                       .alias("_cut"))
                .select("source", "_cut.*"))
-    inside = (ranked.select("source", "_bin", "_rank", "_size", "_rest")
-              .join(cut_bin.withColumnsRenamed({"source": "_s", "_bin": "_b"}),
-                    F.col("source").eqNullSafe(F.col("_s")) & (F.col("_bin") == F.col("_b"))))
+    inside = (by_source(ranked.select("source", "_bin", "_rank", "_size", "_rest"), cut_bin.withColumnRenamed("_bin", "_b"))
+              .where(F.col("_bin") == F.col("_b")))
     so_far = Window.partitionBy("source").orderBy("_rank")  # a range frame: equal ranks count together
     cut = (inside.withColumn("_sum", F.col("_before") + F.sum("_size").over(so_far))
            .groupBy("source")
@@ -101,42 +112,32 @@ def mixed(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_copies: int =
                 F.first("_rest").alias("_r"), F.first("_before").alias("_b"),
                 F.max(F.when(F.col("_sum") <= F.col("_rest"), F.col("_sum"))).alias("_in"))
            .select("source", "_cut", (F.col("_r") - F.coalesce("_in", "_b")).alias("_gap")))
-    plan = checkpointed(_by_source(targets, cut).withColumn("_last", F.array().cast("array<double>")))
-    left_out = _by_source(ranked.select("source", "_rank", "_size"), plan.select("source", "_cut"))
+    plan = checkpointed(by_source(targets, cut).withColumn("_last", F.array().cast("array<double>")))
+    left_out = by_source(ranked.select("source", "_rank", "_size"), plan.select("source", "_cut"))
     left_out = checkpointed(left_out.where((F.col("_rank") >= F.col("_cut")) & (F.col("_size") > 0))
                             .select("source", "_rank", "_size"))
     for _ in range(FILLS):
-        fit = (_by_source(left_out, plan.select("source", "_gap", "_last"))
+        fit = (by_source(left_out, plan.select("source", "_gap", "_last"))
                .where((F.col("_size") < 2 * F.col("_gap")) & ~F.array_contains("_last", F.col("_rank")))
                .groupBy("source")
                .agg(F.min(F.struct(F.abs(F.col("_size") - F.col("_gap")), "_rank", "_size")).alias("_fit")))
-        plan = checkpointed(_by_source(plan, fit)
+        plan = checkpointed(by_source(plan, fit)
                             .withColumn("_last", F.when(F.col("_fit").isNull(), F.col("_last"))
                                         .otherwise(F.array_append("_last", F.col("_fit._rank"))))
                             .withColumn("_gap", F.col("_gap") - F.coalesce(F.col("_fit._size"), F.lit(0)))
                             .drop("_fit"))
 
-    named = F.struct(F.col("source").alias("source"), F.col("source_size"), F.col("target"), F.col("_whole"),
-                     F.col("_p"), F.col("_cut"), F.col("_last")).alias("_plan")
-    joined = docs.select(F.struct("*").alias("_doc")).join(
-        plan.select(named), F.col("_doc.source").eqNullSafe(F.col("_plan.source")))
-    held = joined.select("_doc", "_plan", F.col("_doc.doc_id").alias("doc_id"), F.col("_doc.source").alias("source"),
-                         F.col("_plan._p").alias("_p"),
-                         F.coalesce(F.regexp_count("_doc.text", F.lit(WORD)), F.lit(0)).cast("long").alias("_size"))
-    rank = _rank(seed)
-    sampled = (F.col("_p") > 0) & (F.col("_plan._cut").isNull() | (rank < F.col("_plan._cut"))
-                                   | F.array_contains("_plan._last", rank))
-    mix = F.struct(F.col("_size").alias("size"), "_plan.source_size", "_plan.target",
+    named = F.struct("source_size", "target", "_whole", "_p", "_cut", "_last").alias("_plan")
+    held = by_source(docs.select(F.struct("*").alias("_doc"), "doc_id", "source", length), plan.select("source", named))
+    held = held.withColumn("_p", F.col("_plan._p")).withColumn("_rank", _rank(seed))
+    sampled = (F.col("_p") > 0) & (F.col("_plan._cut").isNull() | (F.col("_rank") < F.col("_plan._cut"))
+                                   | F.array_contains("_plan._last", F.col("_rank")))
+    words = F.coalesce(F.regexp_count("_doc.text", F.lit(WORD)), F.lit(0)).cast("long")
+    mix = F.struct(words.alias("size"), "_plan.source_size", "_plan.target",
                    (F.col("_plan._whole") + sampled.cast("long")).alias("copies"))
     return held.select(*[F.col("_doc")[c].alias(c) for c in docs.columns if c != "mix"], mix.alias("mix"))
 
 
-def _by_source(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Left join on the source, where NULL equals NULL."""
-    named = right.withColumnRenamed("source", "_source")
-    return left.join(named, F.col("source").eqNullSafe(F.col("_source")), "left").drop("_source")
-
-
 def take_copies(docs: DataFrame) -> DataFrame:
     """The rows that the mix of ``mixed`` takes, each as often as it is taken,
     with the columns of the mixed table."""
