@@ -46,6 +46,14 @@ def test_near_duplicates_of_odd_rows(spark):
     assert s.near_duplicate_groups(table(spark, [])).count() == 0
 
 
+def test_unlike_documents_without_id_all_stay(spark):
+    from tillroll.llm import simhash_dedup as s
+
+    rows = [(None, "the first of two unlike texts", "a"), (None, "nothing here resembles anything else", "a")]
+    kept = s.drop_near_duplicates(table(spark, rows + rows + [(1, "a third text with an id of its own", None)]))
+    assert sorted(r.text for r in kept.collect()) == sorted({t for _, t, _ in rows} | {"a third text with an id of its own"})
+
+
 def test_mix_comes_near_its_targets(spark):
     from pyspark.sql import functions as F
     from tillroll.llm import source_mix as m
@@ -63,6 +71,13 @@ def test_mix_comes_near_its_targets(spark):
     assert m.mixed(table(spark, [])).count() == 0
 
 
+def test_mixing_does_not_shuffle_texts(spark):
+    from tillroll.llm import source_mix as m
+
+    plan = m.take_copies(m.mixed(table(spark, ODD)))._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan and "hashpartitioning" not in plan
+
+
 @pytest.mark.skipif(not FOLDER, reason="TOKENIZER_DIR names no tokenizers")
 def test_bpe_equals_the_public_library(spark):
     import base64
