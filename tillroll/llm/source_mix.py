@@ -13,8 +13,8 @@ order up to its target, then up to three of the remaining ones, each the best fi
 for what is left.
 
 Only built-in functions are used.  A source's cut in the order is found from a
-histogram of the ranks, then inside one of its bins, so no task ever sorts a
-source's documents.  The decision for a document depends on nothing but its
+histogram of the ranks, then from finer ones inside the bin that holds it, so no
+task ever sorts a source's documents.  The decision for a document depends on nothing but its
 own row and its source's cut.  The cuts, one row per source, are broadcast once a
 count proves them small, so texts are not shuffled.  With millions of sources they
 are joined by source instead, and adaptive execution splits large ones.
@@ -30,7 +30,9 @@ from tillroll.session import checkpointed
 
 WEIGHTS = (1, 2, 3)
 MAX_COPIES = 3
-BINS = 65_536
+#: Bins of a histogram of ranks (a power of two), and how many follow each other.
+BINS = 256
+LEVELS = 3
 FILLS = 3
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -95,16 +97,24 @@ def mixed(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_copies: int =
         return left.join(F.broadcast(named) if small else named,
                          F.col("source").eqNullSafe(F.col("_source")), "left").drop("_source")
 
+    def bin_of(level: int) -> Column:
+        return F.least(F.floor(F.col("_rank") * float(BINS ** level)), F.lit(BINS ** level - 1))
+
     ranked = (by_source(rows, targets).withColumn("_rank", _rank(seed)).where(F.col("_p") > 0)
-              .withColumn("_bin", F.floor(F.col("_rank") * BINS)))
-    bins = ranked.groupBy("source", "_bin").agg(F.sum("_size").alias("_words"), F.first("_rest").alias("_rest"))
-    up_to = Window.partitionBy("source").orderBy("_bin").rowsBetween(Window.unboundedPreceding, 0)
-    cut_bin = (bins.withColumn("_sum", F.sum("_words").over(up_to)).where(F.col("_sum") > F.col("_rest"))
-               .groupBy("source").agg(F.min(F.struct("_bin", (F.col("_sum") - F.col("_words")).alias("_before")))
-                                      .alias("_cut"))
-               .select("source", "_cut.*"))
-    inside = (by_source(ranked.select("source", "_bin", "_rank", "_size", "_rest"), cut_bin.withColumnRenamed("_bin", "_b"))
-              .where(F.col("_bin") == F.col("_b")))
+              .select("source", "_rank", "_size"))
+    zero = F.lit(0).cast("long")
+    reach = targets.select("source", "_rest", zero.alias("_bin"), zero.alias("_before"))
+    up_to = Window.partitionBy("source").orderBy("_fine").rowsBetween(Window.unboundedPreceding, 0)
+    for level in range(1, LEVELS + 1):
+        fine = (by_source(ranked, reach).withColumn("_fine", bin_of(level))
+                .where(F.floor(F.col("_fine") / BINS) == F.col("_bin"))
+                .groupBy("source", "_rest", "_before", "_fine").agg(F.sum("_size").alias("_words")))
+        reach = (fine.withColumn("_sum", F.col("_before") + F.sum("_words").over(up_to))
+                 .where(F.col("_sum") > F.col("_rest")).groupBy("source", "_rest")
+                 .agg(F.min(F.struct(F.col("_fine").alias("_bin"), (F.col("_sum") - F.col("_words")).alias("_before")))
+                      .alias("_cut"))
+                 .select("source", "_rest", "_cut.*"))
+    inside = by_source(ranked, reach).where(bin_of(LEVELS) == F.col("_bin"))
     so_far = Window.partitionBy("source").orderBy("_rank")  # a range frame: equal ranks count together
     cut = (inside.withColumn("_sum", F.col("_before") + F.sum("_size").over(so_far))
            .groupBy("source")
@@ -113,7 +123,7 @@ def mixed(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_copies: int =
                 F.max(F.when(F.col("_sum") <= F.col("_rest"), F.col("_sum"))).alias("_in"))
            .select("source", "_cut", (F.col("_r") - F.coalesce("_in", "_b")).alias("_gap")))
     plan = checkpointed(by_source(targets, cut).withColumn("_last", F.array().cast("array<double>")))
-    left_out = by_source(ranked.select("source", "_rank", "_size"), plan.select("source", "_cut"))
+    left_out = by_source(ranked, plan.select("source", "_cut"))
     left_out = checkpointed(left_out.where((F.col("_rank") >= F.col("_cut")) & (F.col("_size") > 0))
                             .select("source", "_rank", "_size"))
     for _ in range(FILLS):
