@@ -81,6 +81,28 @@ def test_landing_stream_equals_batch_ingest(spark, sf0001):
         rows_of(runs.raw_csv_ingest_sales(spark, sf0001).collect())
 
 
+def test_landed_file_spread_over_part_files_is_taken_whole(spark, tmp_path):
+    # Made-up landing lines of one file; the second part comes in a later micro-batch, the third in a later run.
+    schema = "FileName string, LineNumber bigint, Line string"
+    good = "%d,2,3,4,5,0.1,0.0,2018-01-02 10:00:00,TXA"
+    parts = [[(1, "header"), (2, good % 1)], [(3, good % 2), (4, "short"), (2, good % 1)], [(5, good % 3), (3, good % 2)]]
+
+    def deliver(part):
+        rows = [("raw/sales/s.csv", *row) for row in part]
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(str(tmp_path / "lines.parquet"))
+
+    def ingest():
+        stream = streams.file_stream(spark, str(tmp_path), "lines.parque[t]", spark.createDataFrame([], schema).schema, 1)
+        streams.landing_ingest(spark, stream, *(str(tmp_path / x) for x in ("out", "bad", "work", "checkpoint")))
+        return [sorted(r.LineNumber for r in spark.read.parquet(str(tmp_path / x)).collect()) for x in ("out", "bad")]
+
+    deliver(parts[0])
+    deliver(parts[1])
+    assert ingest() == [[2, 3], [4]]
+    deliver(parts[2])
+    assert ingest() == ingest() == [[2, 3, 5], [4]]
+
+
 def test_upsert_stream_equals_batch_merge(spark, sf0001):
     from tillroll.plans import runs
     assert rows_of(runs.stream_sales_upsert(spark, sf0001).collect()) == \

@@ -488,7 +488,7 @@ def stream_landing_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     lines = streams.file_stream(spark, source_dir, "landing_lines.parque[t]",
                                 RawTables(spark, source_dir).landing_lines.schema)
     streams.landing_ingest(spark, lines, f"{root}/raw_sales", f"{root}/quarantine",
-                           f"{root}/processed_files", f"{root}/checkpoint")
+                           f"{root}/_ingest", f"{root}/checkpoint")
     cols = ["FileName", "LineNumber"] + [f.name for f in LOAD_SCHEMAS["sales"].fields]
     return spark.read.parquet(f"{root}/raw_sales").select(*cols)
 

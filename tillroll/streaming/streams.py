@@ -103,23 +103,33 @@ def _stream_priced(sales_stream: DataFrame, dim_prod: DataFrame) -> DataFrame:
 
 
 def landing_ingest(spark: SparkSession, lines_stream: DataFrame, target: str, quarantine: str,
-                   processed: str, checkpoint: str) -> None:
-    """Parse arriving sales files; append valid rows, quarantine the rest and
-    record the files each micro-batch took.  A file delivered again is taken once.
-    Every output of a batch goes to that batch's own partition, so a replayed batch
-    replaces what it wrote."""
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        if batch_id:
-            taken = (spark.read.schema("FileName string, batch int").parquet(processed)
-                     .where(F.col("batch") < batch_id).select("FileName").distinct())
-            batch = batch.join(taken, "FileName", "left_anti").select(*batch.columns)
-        batch = batch.dropDuplicates(["FileName", "LineNumber"])
-        parsed = landing.parse_typed(batch, "sales", landing.SALES_FOLDER)
-        landing.valid_rows(parsed, "sales").write.mode("overwrite").parquet(f"{target}/batch={batch_id}")
-        landing.rejected_lines(parsed).write.mode("overwrite").parquet(f"{quarantine}/batch={batch_id}")
-        (batch.select("FileName").distinct().write.mode("overwrite")
-         .parquet(f"{processed}/batch={batch_id}"))
-    run_available(lines_stream.writeStream.foreachBatch(handle), checkpoint)
+                   work: str, checkpoint: str) -> None:
+    """Parse arriving sales files; append valid rows and quarantine the rest.
+
+    Micro-batches are first collected, then ingested together, so a file's lines may
+    lie in any of them.  A line delivered again, known by its file and number, is taken
+    once, as it first came.  What was ingested is recorded at the end; a run that
+    stopped before that writes the same partition again."""
+    arrived, ingested = f"{work}/arrived", f"{work}/ingested"
+    run_available(lines_stream.writeStream.foreachBatch(_write_changes(arrived)), checkpoint)
+    if not path_exists(spark, arrived):
+        return
+    lines = spark.read.schema(T.StructType([*lines_stream.schema.fields, T.StructField("batch", T.LongType())])).parquet(arrived)
+    newest, first = lines.agg(F.max("batch")).first()[0], 0
+    if path_exists(spark, ingested):
+        first = spark.read.parquet(ingested).agg(F.max("batch")).first()[0] + 1
+        if newest < first:
+            return
+    key = ["FileName", "LineNumber"]
+    new = lines.where(F.col("batch") >= first)
+    if first:
+        new = new.join(lines.where(F.col("batch") < first).select(*key), key, "left_anti")
+    new = new.groupBy(*key).agg(F.min(F.struct("batch", "Line"))["Line"].alias("Line"))
+    parsed = landing.parse_typed(new, "sales", landing.SALES_FOLDER)
+    landing.valid_rows(parsed, "sales").write.mode("overwrite").parquet(f"{target}/batch={first}")
+    landing.rejected_lines(parsed).write.mode("overwrite").parquet(f"{quarantine}/batch={first}")
+    if newest is not None:
+        spark.createDataFrame([(newest,)], "batch long").write.mode("append").parquet(ingested)
 
 
 def sales_upsert(spark: SparkSession, sales_stream: DataFrame, target: str, work: str,
