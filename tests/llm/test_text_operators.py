@@ -136,3 +136,16 @@ def test_language_model_prefers_seen_text(spark):
     assert by[100].n_known == 6 and by[100].n_tokens == 7 and by[3].score > by[100].score
     assert by[1].n_tokens == 1
     assert m.language_scores(table(spark, []), F.lit(True)).count() == 0
+
+
+def test_language_model_tells_every_context_apart(spark):
+    from pyspark.sql import functions as F
+    from tillroll.llm import language_model as m
+
+    # Each of 40 words is always followed by its own other word.
+    rows = [(0, f"c{i} w{i}", "a") for i in range(40) for _ in range(5)]
+    rows += [(1 + 40 * i + j, f"c{i} w{j}", "a") for i in range(40) for j in range(40)]
+    out = {r.doc_id - 1: r.score for r in m.language_scores(table(spark, rows), F.col("doc_id") == 0).collect() if r.doc_id}
+    scores = np.array([out[i] for i in range(1600)]).reshape(40, 40)
+    others = np.where(np.eye(40, dtype=bool), -np.inf, scores).max(axis=1)
+    assert (np.diag(scores) > others + 1).all()

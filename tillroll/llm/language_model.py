@@ -1,26 +1,24 @@
 """Scoring texts with a hierarchical Pitman-Yor language model.
 
 The model seats every training token as a customer in the Chinese restaurant of
-its context, which is the class of the word before it (words are hashed to
-``CLASSES`` classes).  All context restaurants share one parent, the restaurant of
-words without context: each of their tables sends it one customer.  Its own parent
-is uniform over the known words and one unknown word.
-
-Seatings are drawn by Gibbs sampling.  In each round a word's customers leave their
-tables and are seated again one after the other, given everybody else's tables, and
-predictive probabilities are averaged over rounds.  A word's seating needs only its
-own counts and the restaurants' totals, so the vocabulary is sampled in parallel
-and only totals per class pass through Spark's driver.
-
-The vocabulary grows with the corpus.  For scoring, its most frequent words (at most
-``FREQUENT_WORDS``) go to every executor; tokens of all other words are joined with
-the vocabulary table, so every count and probability is exact.
+its context, which is the word before it.  All context restaurants share one parent,
+the restaurant of words without context: each of their tables sends it one customer.
+Its own parent is uniform over the known words and one unknown word.
+
+Seatings are drawn by Gibbs sampling.  In each round the customers of a pair of words
+leave their tables and are seated again one after the other, given everybody else's
+tables; a pair seen once always has one table.  The last round averages several draws.
+
+Words are known by 64-bit digests.  Pairs are counted in each task before they are
+shuffled, and pairs, words and contexts stay tables that are joined, so the model grows
+with the corpus and only sums over all words pass through Spark's driver.  For scoring,
+the most frequent pairs (at most ``FREQUENT_PAIRS``) go to every executor; all others
+are joined, so every count and probability is exact.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass, field
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -30,12 +28,11 @@ from pyspark.sql import functions as F
 
 from tillroll.session import checkpointed
 
-CLASSES = 32
-FREQUENT_WORDS = 300_000
-BURN_IN = 2
+FREQUENT_PAIRS = 1_000_000
+ROUNDS = 2
 SAMPLES = 4
 STRENGTH = 1.0
-#: Words and tokens that a task counts before it passes the counts on.
+#: Words and tokens that a task holds before it starts afresh or passes its counts on.
 LOCAL_WORDS = 1_000_000
 LOCAL_TOKENS = 8_000_000
 SPACES = bytes(32 if i in range(9, 14) else i for i in range(256))
@@ -49,66 +46,53 @@ def tokens(text: str | None) -> list[bytes]:
     return [*filter(None, words), END]
 
 
-def word_class(word: bytes) -> int:
-    return xxhash.xxh64_intdigest(word, 42) % CLASSES
+def digest(word: bytes) -> int:
+    return xxhash.xxh64_intdigest(word, 42) - (1 << 63)
+
+
+def _digests(texts: Iterable[pa.Scalar], known: dict[bytes, int]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each text, the digests of the words before its tokens and of the tokens."""
+    for text in texts:
+        row = tokens(text.as_py())
+        if len(known) > LOCAL_WORDS:
+            known.clear()
+        for word in set(row).difference(known):
+            known[word] = digest(word)
+        word = np.fromiter(map(known.__getitem__, row), dtype=np.int64, count=len(row))
+        yield np.roll(word, 1), word  # the end, which is last, stands before the first
+
+
+def pair_key(before: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """One number for each pair of digests."""
+    return before * np.int64(0x1E3779B97F4A7C15) + word
 
 
 def _count(batches):
-    """Count (word, class before it) over a task's texts."""
-    def counted(words, codes):
-        pairs, times = np.unique(np.concatenate(codes), return_counts=True)
-        names = pa.array(list(words), pa.binary())
-        for at in range(0, len(pairs), 100_000):
-            part = pairs[at:at + 100_000]
-            yield pa.RecordBatch.from_arrays(
-                [names.take(pa.array(part // CLASSES)), pa.array((part % CLASSES).astype(np.int32)),
-                 pa.array(times[at:at + 100_000])], ["word", "before", "n"])
-
-    words: dict[bytes, int] = {}
-    classes, codes, size = [], [], 0
+    """Count the pairs of words in a task's texts."""
+    def counted():
+        before, word = (np.concatenate(x) for x in zip(*held))
+        _, at, times = np.unique(pair_key(before, word), return_index=True, return_counts=True)
+        for i in range(0, len(at), 100_000):
+            some = at[i:i + 100_000]
+            yield pa.RecordBatch.from_arrays([pa.array(before[some]), pa.array(word[some]), pa.array(times[i:i + 100_000])],
+                                             ["before", "word", "n"])
+
+    held, size, known = [], 0, {}
     for batch in batches:
-        for text in batch.column(0):
-            row = tokens(text.as_py())
-            for word in set(row).difference(words):
-                words[word] = len(words)
-                classes.append(word_class(word))
-            index = np.fromiter(map(words.__getitem__, row), dtype=np.int64, count=len(row))
-            before = np.fromiter(map(classes.__getitem__, index[:-1].tolist()), dtype=np.int64, count=len(row) - 1)
-            codes.append(index * CLASSES + np.concatenate([[word_class(END)], before]))
-            size += len(row)
-            if size > LOCAL_TOKENS or len(words) > LOCAL_WORDS:
-                yield from counted(words, codes)
-                words, classes, codes, size = {}, [], [], 0
-    if codes:
-        yield from counted(words, codes)
-
-
-def count_words(texts: DataFrame) -> DataFrame:
-    """The vocabulary of the column ``text``: ``word``, its ``count``, and ``seen``, its
-    count after each class (at most ``CLASSES`` entries)."""
-    parts = texts.select("text").mapInArrow(_count, "word binary, before int, n long").repartition("word")
-    return (parts.groupBy("word", "before").agg(F.sum("n").alias("n"))
-            .groupBy("word").agg(F.sum("n").alias("count"), F.collect_list(F.struct("before", "n")).alias("seen")))
-
-
-@dataclass
-class Restaurants:
-    """Totals of all restaurants: customers and tables by class, and of the parent."""
-
-    customers: np.ndarray = field(default_factory=lambda: np.zeros(CLASSES))
-    tables: np.ndarray = field(default_factory=lambda: np.zeros(CLASSES))
-    parent_tables: float = 0.0
-    words: float = 0.0
-    discount: float = 0.5
-    parent_discount: float = 0.5
-
-    def unknown(self) -> float:
-        """Parent probability of a word never seen."""
-        return (STRENGTH + self.parent_discount * self.parent_tables) / (self.words + 1) / (STRENGTH + self.tables.sum())
-
-    def backoff(self) -> np.ndarray:
-        """Weight of the parent in each context."""
-        return (STRENGTH + self.discount * self.tables) / (STRENGTH + self.customers)
+        for pair in _digests(batch.column(0), known):
+            held.append(pair)
+            size += len(pair[0])
+            if size > LOCAL_TOKENS:
+                yield from counted()
+                held, size = [], 0
+    if held:
+        yield from counted()
+
+
+def count_pairs(texts: DataFrame) -> DataFrame:
+    """How often (``n``) each ``word`` follows each word ``before`` it in the column ``text``."""
+    return (texts.select("text").mapInArrow(_count, "before long, word long, n long")
+            .groupBy("before", "word").agg(F.sum("n").alias("n")))
 
 
 def seat(customers: np.ndarray, others: np.ndarray, parent: np.ndarray, discount: float, rng) -> np.ndarray:
@@ -138,122 +122,89 @@ def seat(customers: np.ndarray, others: np.ndarray, parent: np.ndarray, discount
     return tables
 
 
-def _rows(batch):
-    """Counts of a vocabulary batch: per pair its word's position, class and count."""
-    seen = batch.column(batch.schema.get_field_index("seen"))
-    sizes = np.diff(seen.offsets.to_numpy())
-    pairs = seen.flatten()
-    return (np.repeat(np.arange(batch.num_rows), sizes), pairs.field(0).to_numpy(zero_copy_only=False),
-            pairs.field(1).to_numpy(zero_copy_only=False))
-
-
-def _sample(batch, state: Restaurants, seed: int):
-    """Sample the seating of a batch of words; yields tables by pair, the parent's
-    tables and probability by word, for each round after the burn-in."""
-    word, before, count = _rows(batch)
-    rng = np.random.default_rng([seed, xxhash.xxh32_intdigest(batch.column(0)[0].as_py())])
-    inner, outer = np.ones(len(word)), np.ones(batch.num_rows)
-    total = STRENGTH + state.tables.sum()
-    base = 1 / (state.words + 1)
-    for round_ in range(BURN_IN + SAMPLES):
-        guests = np.bincount(word, inner, minlength=batch.num_rows)
-        parent = (guests - state.parent_discount * outer
-                  + (STRENGTH + state.parent_discount * state.parent_tables) * base) / total
-        if round_ >= BURN_IN:
-            yield inner, outer, parent
-        inner = seat(count, np.maximum(state.tables[before] - inner, 0), parent[word], state.discount, rng)
-        guests = np.bincount(word, inner, minlength=batch.num_rows)
-        outer = seat(guests, np.maximum(state.parent_tables - outer, 0), np.full(batch.num_rows, base),
-                     state.parent_discount, rng)
-
-
-def _totals(vocabulary: DataFrame, state: Restaurants | None, seed: int) -> np.ndarray:
-    """Sums over the vocabulary.  Without a state: customers and pairs by class, words,
-    and how many pairs and words have one and two customers.  With one: tables by
-    class and of the parent after sampling."""
-    def run(batches):
-        total = 0
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            if state is None:
-                word, before, count = _rows(batch)
-                kinds = np.bincount(word)
-                total = total + np.concatenate([
-                    np.bincount(before, count, minlength=CLASSES), np.bincount(before, minlength=CLASSES),
-                    [batch.num_rows, (count == 1).sum(), (count == 2).sum(), (kinds == 1).sum(), (kinds == 2).sum()]])
-            else:
-                inner, outer, _ = list(_sample(batch, state, seed))[-1]
-                total = total + np.append(np.bincount(_rows(batch)[1], inner, minlength=CLASSES), outer.sum())
-        if isinstance(total, np.ndarray):
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total.astype(float))], ["i", "x"])
-
-    rows = vocabulary.mapInArrow(run, "i long, x double").groupBy("i").agg(F.sum("x").alias("x")).collect()
-    out = np.zeros(2 * CLASSES + 5)
-    for r in rows:
-        out[r.i] = r.x
-    return out
-
-
-def _predictions(state: Restaurants, seed: int):
-    """Averaged log10 probabilities of the vocabulary's words: ``alone``, without
-    context, and ``after``, in the contexts where they were seen."""
-    def run(batches):
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            word, before, count = _rows(batch)
-            pairs, words, n = 0, 0, 0
-            for inner, _, parent in _sample(batch, state, seed):
-                pairs = pairs + ((count - state.discount * inner + (STRENGTH + state.discount * state.tables[before])
-                                  * parent[word]) / (STRENGTH + state.customers[before]))
-                words, n = words + parent, n + 1
-            seen = batch.column(batch.schema.get_field_index("seen"))
-            after = pa.StructArray.from_arrays(
-                [pa.array(before.astype(np.int32)), pa.array(np.log10(pairs / n))], ["before", "score"])
-            ends = pa.array((seen.offsets.to_numpy() - seen.offsets[0].as_py()).astype(np.int32))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(np.log10(words / n)), pa.ListArray.from_arrays(ends, after)],
-                ["word", "count", "alone", "after"])
+def _seated(discount: float, seed: int, draws: int = 1):
+    """Column function of ``seat``: the tables taken, on average over ``draws``."""
+    @F.arrow_udf("double")
+    def run(customers: pa.Array, others: pa.Array, parent: pa.Array) -> pa.Array:
+        n, rest, chance = (x.to_numpy(zero_copy_only=False).astype(np.float64) for x in (customers, others, parent))
+        rng = np.random.default_rng([seed, xxhash.xxh32_intdigest(n.tobytes() + chance.tobytes())])
+        return pa.array(sum(seat(n, rest, chance, discount, rng) for _ in range(draws)) / draws)
 
     return run
 
 
-@dataclass
-class Frequent:
-    """The most frequent words, with their scores after each class."""
-
-    words: list[bytes]
-    counts: np.ndarray
-    scores: np.ndarray
-
-
-def _known_part(held, smoothing: float, pairs_of_rare: str):
-    """Sum up a text's frequent tokens and list its other ones."""
-    @F.arrow_udf(f"struct<tokens: long, known: long, base: double, score: double, rare: {pairs_of_rare}>")
+def _discount(once: int, twice: int) -> float:
+    return min(max(once / max(once + 2 * twice, 1), 0.1), 0.95)
+
+
+def _times(df: DataFrame, column: str) -> float:
+    """Discount from how many rows have one and two in ``column``."""
+    return _discount(*df.agg(F.count_if(F.col(column) == 1), F.count_if(F.col(column) == 2)).first())
+
+
+def learn(texts: DataFrame) -> tuple[DataFrame, DataFrame, float, int, int]:
+    """The model of the column ``text``: pairs (``before``, ``word``, ``n`` and ``own``, their customers less
+    discounts), words (``word``, ``count``, ``alone``, the probability without context, and ``back``, the weight of
+    that after this word), the probability of an unknown word, and the numbers of tokens and words."""
+    pairs = checkpointed(count_pairs(texts))
+    # Every word is a context too, with as many customers as the word has tokens.
+    first = checkpointed(
+        pairs.groupBy("word").agg(F.sum("n").alias("count"), F.count(F.lit(1)).alias("kinds"))
+        .join(pairs.groupBy(F.col("before").alias("word")).agg(F.count(F.lit(1)).alias("follow")), "word"))
+    size, total = first.agg(F.count(F.lit(1)), F.coalesce(F.sum("count"), F.lit(0))).first()
+    discount, parent_discount = _times(pairs, "n"), _times(first, "kinds")
+    base = 1 / (size + 1)
+
+    def parent(words: DataFrame) -> tuple[DataFrame, float]:
+        """Add the words' probability without context; also that of an unknown word."""
+        guests, outer = (x or 0.0 for x in words.agg(F.sum("guests"), F.sum("outer")).first())
+        unknown = (STRENGTH + parent_discount * outer) * base / (STRENGTH + guests)
+        own = (F.col("guests") - parent_discount * F.col("outer")) / (STRENGTH + guests)
+        return words.withColumn("alone", own + unknown).withColumn("others", outer - F.col("outer")), unknown
+
+    words, unknown = parent(first.select("word", "count", F.col("kinds").alias("guests"), F.col("follow").alias("tables"),
+                                         F.lit(1.0).alias("outer")))
+    many = pairs.where("n > 1").withColumn("taken", F.lit(1.0))
+    for seed in range(1, ROUNDS + 2):
+        last = seed > ROUNDS
+        draw = _seated(discount, seed, SAMPLES if last else 1)
+        many = checkpointed(
+            many.join(words.select("word", "alone"), "word")
+            .join(words.select(F.col("word").alias("before"), "tables"), "before")
+            .select("before", "word", "n", draw("n", F.greatest(F.col("tables") - F.col("taken"), F.lit(0.0)), "alone").alias("taken")))
+        if last:
+            break
+        more = many.where("taken > 1")
+        extra = [more.groupBy(F.col(c).alias("word")).agg((F.sum("taken") - F.count(F.lit(1))).alias(f"more_{c}"))
+                 for c in ("word", "before")]
+        draw = _seated(parent_discount, seed, SAMPLES if seed == ROUNDS else 1)
+        now = (first.join(extra[0], "word", "left").join(extra[1], "word", "left").join(words.select("word", "others"), "word")
+               .select("word", "count", (F.col("kinds") + F.coalesce("more_word", F.lit(0.0))).alias("guests"),
+                       (F.col("follow") + F.coalesce("more_before", F.lit(0.0))).alias("tables"), "others"))
+        words, unknown = parent(checkpointed(now.withColumn("outer", draw("guests", "others", F.lit(base))).drop("others")))
+    back = (STRENGTH + discount * F.col("tables")) / (STRENGTH + F.col("count"))
+    own = (pairs.where("n = 1").withColumn("taken", F.lit(1.0)).unionByName(many)
+           .select("before", "word", "n", (F.col("n") - discount * F.col("taken")).alias("own")))
+    return own, words.select("word", "count", "alone", back.alias("back")), unknown, total, size
+
+
+def _frequent_part(held):
+    """Sum up the tokens of a text whose pairs are frequent and list the other ones."""
+    @F.arrow_udf("struct<tokens: long, known: long, base: double, score: double, rare: array<struct<before: long, word: long>>>")
     def run(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        frequent: Frequent = held.value
-        place = {w: i for i, w in enumerate(frequent.words)}
-        classes = np.array([word_class(w) for w in frequent.words], dtype=np.int64)
-        base = np.log10((frequent.counts + 1) / smoothing)
+        keys, bases, scores = held.value
+        known: dict[bytes, int] = {}
         for batch in texts:
-            out, ends, words, befores = [], [0], [], []
-            for text in batch:
-                row = tokens(text.as_py())
-                index = np.fromiter((place.get(w, -1) for w in row), dtype=np.int64, count=len(row))
-                rare = np.flatnonzero(index < 0)
-                own = classes[index] if len(classes) else np.zeros(len(row), dtype=np.int64)
-                own[rare] = [word_class(row[i]) for i in rare]
-                before = np.concatenate([[word_class(END)], own[:-1]])
-                some = index >= 0
-                out.append((len(row), int(some.sum()), float(base[index[some]].sum()),
-                            float(frequent.scores[index[some], before[some]].sum(dtype=np.float64))))
-                words += [row[i] for i in rare]
-                befores.append(before[rare])
-                ends.append(len(words))
-            rares = pa.StructArray.from_arrays(
-                [pa.array(words, pa.binary()), pa.array(np.concatenate([*befores, []]).astype(np.int32))], ["word", "before"])
-            columns = [*map(pa.array, zip(*out)), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), rares)]
+            out, ends, rare = [], [0], [(np.zeros(0, dtype=np.int64),) * 2]
+            for before, word in _digests(batch, known):
+                key = pair_key(before, word)
+                at = np.minimum(np.searchsorted(keys, key), len(keys) - 1)
+                some = keys[at] == key if len(keys) else np.zeros(len(key), dtype=bool)
+                out.append((len(key), int(some.sum()), float(bases[at[some]].sum()), float(scores[at[some]].sum())))
+                rare.append((before[~some], word[~some]))
+                ends.append(ends[-1] + len(rare[-1][0]))
+            pairs = pa.StructArray.from_arrays([pa.array(np.concatenate(x)) for x in zip(*rare)], ["before", "word"])
+            columns = [*map(pa.array, zip(*out)), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pairs)]
             yield pa.StructArray.from_arrays(columns, ["tokens", "known", "base", "score", "rare"])
 
     return run
@@ -268,57 +219,42 @@ def language_scores(docs: DataFrame, training) -> DataFrame:
     probabilities of the whole text.  NULL and empty texts consist of their end.
     Without any training text all words are unknown."""
     spark = docs.sparkSession
-    vocabulary = checkpointed(count_words(docs.where(training)))
-    first = _totals(vocabulary, None, 0)
-    state = Restaurants(customers=first[:CLASSES], tables=first[CLASSES:2 * CLASSES], words=first[2 * CLASSES])
-    state.parent_tables = state.words
-    once, twice, once_alone, twice_alone = first[2 * CLASSES + 1:]
-    state.discount = min(max(once / max(once + 2 * twice, 1), 0.1), 0.95)
-    state.parent_discount = min(max(once_alone / max(once_alone + 2 * twice_alone, 1), 0.1), 0.95)
-    for seed in (1, 2):
-        sums = _totals(vocabulary, state, seed)
-        state.tables, state.parent_tables = sums[:CLASSES], sums[CLASSES]
-    scored = checkpointed(vocabulary.mapInArrow(
-        _predictions(state, 3), "word binary, count long, alone double, after array<struct<before: int, score: double>>"))
-
-    train_tokens = int(state.customers.sum())
-    smoothing = train_tokens + state.words + 1
-    back = np.log10(state.backoff())
-    step = F.floor(F.log2("count") * 8)
-    fits, least = 0, None
-    for r in scored.groupBy(step.alias("step")).count().orderBy(F.desc("step")).collect():
+    own, words, unknown, total, size = learn(docs.where(training))
+    base = F.log10((F.coalesce("count", F.lit(0)) + 1) / (total + size + 1))
+    contexts = words.select(F.col("word").alias("before"), "back", F.col("count").alias("customers"))
+    scored = (own.join(words.select("word", "count", "alone"), "word").join(contexts, "before")
+              .select("before", "word", "n", base.alias("base"),
+                      F.log10(F.col("own") / (STRENGTH + F.col("customers")) + F.col("back") * F.col("alone")).alias("score")))
+
+    step = F.floor(F.log2("n") * 8)
+    fits, least = 0, 1 << 30
+    for r in own.groupBy(step.alias("step")).count().orderBy(F.desc("step")).collect():
         fits += r["count"]
-        if fits > FREQUENT_WORDS:
+        if fits > FREQUENT_PAIRS:
             break
         least = r["step"]
-    top = (scored.where(step >= (least if least is not None else 1 << 30))
-           .select("word", "count", "alone", "after.before", "after.score").toArrow())
-    scores = (top["alone"].to_numpy()[:, None] + back[None, :]).astype(np.float32)
-    sizes = np.array([len(x) for x in top["before"]], dtype=np.int64)
-    if len(scores):
-        flat = [top[c].combine_chunks().flatten().to_numpy(zero_copy_only=False) for c in ("before", "score")]
-        scores[np.repeat(np.arange(len(scores)), sizes), flat[0]] = flat[1]
-    held = spark.sparkContext.broadcast(Frequent(top["word"].to_pylist(), top["count"].to_numpy(), scores))
-
-    part = _known_part(held, smoothing, "array<struct<word: binary, before: int>>")
-    rows = checkpointed(docs.select("doc_id", F.monotonically_increasing_id().alias("row"), part("text").alias("p")))
-    rare = (rows.select("row", F.explode("p.rare").alias("t"))
-            .groupBy("row", "t.word", "t.before").agg(F.count(F.lit(1)).alias("n")))
-    backoffs = F.element_at(F.array(*[F.lit(float(b)) for b in back]), F.col("before") + 1)
-    there = F.try_element_at(F.filter("after", lambda x: x["before"] == F.col("before")), F.lit(1))["score"]
-    alone = F.coalesce("alone", F.lit(float(np.log10(state.unknown()))))
-    sums = (rare.join(scored, "word", "left")
-            .select("row", "n", "count", F.coalesce(there, alone + backoffs).alias("score"))
-            .groupBy("row").agg(F.sum(F.when(F.col("count") > 0, F.col("n"))).alias("known"),
-                                F.sum(F.col("n") * F.log10((F.coalesce("count", F.lit(0)) + 1) / smoothing)).alias("base"),
-                                F.sum(F.col("n") * F.col("score")).alias("score")))
-    zero = F.lit(0)
-    return (rows.select("doc_id", "row", "p.tokens", F.col("p.known").alias("k"), F.col("p.base").alias("b"),
-                        F.col("p.score").alias("s")).join(sums, "row", "left")
-            .select("doc_id", F.col("tokens").alias("n_tokens"), (F.col("k") + F.coalesce("known", zero)).alias("n_known"),
-                    F.lit(train_tokens).cast("long").alias("train_tokens"),
-                    (F.col("b") + F.coalesce("base", zero)).alias("base_score"),
-                    (F.col("s") + F.coalesce("score", zero)).alias("score")))
+    top = scored.where(step >= least).select("before", "word", "base", "score").toArrow()
+    before, word, bases, scores = (top[c].to_numpy() for c in top.column_names)
+    keys = pair_key(before, word)
+    order = np.argsort(keys)
+    held = spark.sparkContext.broadcast((keys[order], bases[order], scores[order]))
+
+    rows = checkpointed(docs.select("doc_id", F.monotonically_increasing_id().alias("row"), _frequent_part(held)("text").alias("p")))
+    rare = rows.select("row", F.inline("p.rare"))
+    # Pairs seen in training are complete; the others are put together from their two words.
+    seen = checkpointed(
+        rare.join(scored.where(step < least).select("before", "word", "base", "score"), ["before", "word"], "left")
+        .groupBy("row").agg(F.count("score").alias("known"), F.sum("base").alias("base"), F.sum("score").alias("score"),
+                            F.collect_list(F.when(F.col("score").isNull(), F.struct("before", "word"))).alias("unseen")))
+    unseen = (seen.select("row", F.inline("unseen")).join(words.select("word", "count", "alone"), "word", "left")
+              .join(contexts, "before", "left")
+              .select("row", F.col("count").isNotNull().cast("long").alias("known"), base.alias("base"),
+                      F.log10(F.coalesce("alone", F.lit(unknown)) * F.coalesce("back", F.lit(1.0))).alias("score")))
+    parts = (rows.select("row", "p.known", "p.base", "p.score").unionByName(seen.drop("unseen")).unionByName(unseen)
+             .groupBy("row").agg(*[F.sum(c).alias(c) for c in ("known", "base", "score")]))
+    return (rows.select("doc_id", "row", F.col("p.tokens").alias("n_tokens")).join(parts, "row")
+            .select("doc_id", "n_tokens", F.col("known").alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
+                    F.col("base").alias("base_score"), "score"))
 
 
 def document_language_scores(spark: SparkSession, source_dir: str) -> DataFrame:
