@@ -87,6 +87,43 @@ def test_neighbours_reach_recall(spark, made):
     assert nearest(small, small, k=10).count() == 20
 
 
+def test_comparing_many_queries_takes_bounded_memory():
+    import tracemalloc
+    from tillroll.llm.nearest_neighbours import best_of
+
+    rows = np.random.default_rng(1).normal(size=(20_000, 4))
+    tracemalloc.start()
+    scores, ids = best_of(rows, np.arange(20_000), [(np.arange(1024), rows[:1024])], 5)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 150e6
+    products = rows[-1] @ rows[:1024].T
+    assert ids[-1].tolist() == np.argsort(-products)[:5].tolist()
+
+
+def test_crowded_cells_are_split_by_rows_and_queries(spark, monkeypatch):
+    from tillroll.llm import nearest_neighbours as m
+
+    # Copies of one vector share a cell in every table.
+    vectors = spark.createDataFrame([(i, [1.0, 2.0, 3.0, 4.0 + (i >= 300) * i], 0) for i in range(400)], VECTORS)
+    queries = vectors.where("vec_id % 4 = 0")
+    whole = sorted(m.nearest(vectors, queries, k=5, tables=2).collect())
+    held, search = spark.sparkContext.accumulator(0), m._search_cells
+    monkeypatch.setattr(m, "CELL_ROWS", 50)
+    monkeypatch.setattr(m, "CELL_QUERIES", 10)
+
+    def watched(k):
+        def run(batches):
+            for found in search(k)(batches):
+                held.add(int(found.num_rows > 30))
+                yield found
+        return run
+
+    monkeypatch.setattr(m, "_search_cells", watched)
+    assert sorted(m.nearest(vectors, queries, k=5, tables=2).collect()) == whole
+    assert held.value == 0
+
+
 def test_repeated_rows_are_one_neighbour(spark):
     from tillroll.llm.nearest_neighbours import nearest
 

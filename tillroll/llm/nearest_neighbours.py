@@ -24,8 +24,11 @@ TABLES = 8
 RECALL = 0.95
 TRIALS = 64
 NEIGHBOURS = 20
-#: Rows that one task compares with a cell's queries, on average; more are split.
+#: About how many rows and queries of a cell meet in one group; larger cells are split.
 CELL_ROWS = 200_000
+CELL_QUERIES = 10_000
+#: Queries compared at once.
+BLOCK = 2048
 
 
 def rotated(units: np.ndarray, table: int) -> np.ndarray:
@@ -52,6 +55,12 @@ def axis_order(units: np.ndarray, table: int) -> np.ndarray:
     return np.argsort(-np.concatenate([turned, -turned], axis=1), axis=1, kind="stable")
 
 
+def nearest_axis(units: np.ndarray, table: int) -> np.ndarray:
+    """The first column of ``axis_order``."""
+    turned = rotated(units, table)
+    return np.argmax(np.concatenate([turned, -turned], axis=1), axis=1)
+
+
 def _unit(vectors: np.ndarray) -> np.ndarray:
     scaled = vectors / np.abs(vectors).max(axis=1, keepdims=True)
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
@@ -66,17 +75,20 @@ def best_of(queries: np.ndarray, own: np.ndarray, batches, k: int) -> tuple[np.n
     for all_ids, all_vectors in batches:
         for at in range(0, len(all_ids), 1024):
             part, vectors = all_ids[at:at + 1024], all_vectors[at:at + 1024]
-            # einsum adds in one order for every pair, so equal vectors score equally.
-            found = np.einsum("ij,kj->ik", queries, vectors)
-            found[own[:, None] == part[None, :]] = -np.inf
-            rows = np.flatnonzero((found > scores[:, -1:]).any(axis=1))
-            if not rows.size:
-                continue
-            both = np.concatenate([scores[rows], found[rows]], axis=1)
-            order = np.argsort(-both, axis=1, kind="stable")[:, :k]
-            names = np.concatenate([ids[rows], np.broadcast_to(part, (len(rows), len(part)))], axis=1)
-            scores[rows] = np.take_along_axis(both, order, axis=1)
-            ids[rows] = np.take_along_axis(names, order, axis=1)
+            for first in range(0, len(queries), BLOCK):
+                block = slice(first, first + BLOCK)
+                # einsum adds in one order for every pair, so equal vectors score equally.
+                found = np.einsum("ij,kj->ik", queries[block], vectors)
+                found[own[block, None] == part[None, :]] = -np.inf
+                some = np.flatnonzero((found > scores[block, -1:]).any(axis=1))
+                if not some.size:
+                    continue
+                rows = first + some
+                both = np.concatenate([scores[rows], found[some]], axis=1)
+                order = np.argsort(-both, axis=1, kind="stable")[:, :k]
+                names = np.concatenate([ids[rows], np.broadcast_to(part, (len(rows), len(part)))], axis=1)
+                scores[rows] = np.take_along_axis(both, order, axis=1)
+                ids[rows] = np.take_along_axis(names, order, axis=1)
     return scores, ids
 
 
@@ -115,8 +127,36 @@ def probes_needed(vectors: DataFrame, queries: DataFrame, k: int, tables: int, r
     return int(np.sort(least)[int(np.ceil(recall * len(least))) - 1]) + 1
 
 
-def _cells(tables: int, probes: int, splits: int, is_query: bool):
-    """Map rows to one row for each cell they lie in or, as queries, look into."""
+def cell_sizes(vectors: DataFrame, tables: int, probes: int, width: int) -> np.ndarray:
+    """How many rows look into each cell, by table and axis, with ``probes`` axes each."""
+    def run(batches):
+        sizes = np.zeros((tables, 2 * width), dtype=np.int64)
+        for batch in batches:
+            if batch.num_rows:
+                units = _unit(matrix(batch.column(0)))
+                for table in range(tables):
+                    axes = nearest_axis(units, table) if probes == 1 else axis_order(units, table)[:, :probes]
+                    sizes[table] += np.bincount(axes.ravel(), minlength=2 * width)
+        cell = np.flatnonzero(sizes)
+        yield pa.RecordBatch.from_arrays([pa.array(cell), pa.array(sizes.ravel()[cell])], ["cell", "n"])
+
+    out = np.zeros(tables * 2 * width, dtype=np.int64)
+    for r in vectors.select("embedding").mapInArrow(run, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).collect():
+        out[r.cell] = r.n
+    return out.reshape(tables, 2 * width)
+
+
+def _share(ids: np.ndarray, shares: np.ndarray) -> np.ndarray:
+    """Deal ids out to so many shares, whatever step they are numbered by."""
+    mixed = ids.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(33)
+    return mixed.astype(np.int64) % shares
+
+
+def _cells(tables: int, probes: int, row_splits: np.ndarray, query_splits: np.ndarray, is_query: bool):
+    """Map rows to one row for each cell they lie in or, as queries, look into.
+
+    A cell is split by stored rows and by queries (both given by table and axis), and
+    every share of its rows meets every share of its queries."""
     def run(batches):
         for batch in batches:
             ids = batch.column(0)
@@ -124,14 +164,20 @@ def _cells(tables: int, probes: int, splits: int, is_query: bool):
                 continue
             units = _unit(matrix(batch.column(1)))
             for table in range(tables):
-                order = axis_order(units, table)
+                order = axis_order(units, table) if is_query else nearest_axis(units, table)[:, None]
                 for near in range(probes if is_query else 1):
-                    for split in range(splits if is_query else 1):
-                        part = (np.full(len(ids), split) if is_query
-                                else ids.to_numpy(zero_copy_only=False) % splits)
+                    axis = order[:, near]
+                    rows, queries = row_splits[table, axis], query_splits[table, axis]
+                    own = _share(ids.to_numpy(zero_copy_only=False), queries if is_query else rows)
+                    others = rows if is_query else queries
+                    for other in range(others.max()):
+                        at = np.flatnonzero(others > other)
+                        split = other * queries + own if is_query else own * queries + other
+                        some = batch if len(at) == len(ids) else batch.take(pa.array(at))
                         yield pa.RecordBatch.from_arrays(
-                            [pa.array(np.full(len(ids), table, dtype=np.int32)), pa.array(order[:, near].astype(np.int32)),
-                             pa.array(part.astype(np.int32)), pa.array(np.full(len(ids), not is_query)), ids, batch.column(1)],
+                            [pa.array(np.full(len(at), table, dtype=np.int32)), pa.array(axis[at].astype(np.int32)),
+                             pa.array(split[at].astype(np.int32)), pa.array(np.full(len(at), not is_query)),
+                             some.column(0), some.column(1)],
                             ["table", "axis", "split", "stored", "vec_id", "embedding"])
 
     return run
@@ -139,7 +185,7 @@ def _cells(tables: int, probes: int, splits: int, is_query: bool):
 
 def _search_cells(k: int):
     """Read rows sorted by cell, queries before stored rows, and yield each
-    query's best ``k`` of the cell.  Stored rows stream by; only a cell's queries are held.
+    query's best ``k`` of the cell.  Stored rows stream by; only one share of a cell's queries is held.
     Repeated rows follow each other, and only the first counts."""
     def run(batches):
         def pieces():
@@ -196,15 +242,18 @@ def _search_cells(k: int):
     return run
 
 
-def _found(stored: DataFrame, queries: DataFrame, k: int, tables: int, probes: int, splits: int) -> DataFrame:
+def _found(stored: DataFrame, queries: DataFrame, k: int, tables: int, probes: int, sizes: np.ndarray) -> DataFrame:
+    """``sizes`` has the stored rows by table and axis."""
+    asked = cell_sizes(queries, tables, probes, sizes.shape[1] // 2)
+    splits = [np.maximum(1, -(-n // most)) for n, most in ((sizes[:tables], CELL_ROWS), (asked, CELL_QUERIES))]
     kind = stored.schema["embedding"].dataType.simpleString()
     schema = f"table int, axis int, split int, stored boolean, vec_id long, embedding {kind}"
-    cells = (stored.mapInArrow(_cells(tables, 1, splits, False), schema)
-             .unionByName(queries.mapInArrow(_cells(tables, probes, splits, True), schema)))
+    cells = (stored.mapInArrow(_cells(tables, 1, *splits, False), schema)
+             .unionByName(queries.mapInArrow(_cells(tables, probes, *splits, True), schema)))
     best = (cells.repartition("table", "axis", "split")
             .sortWithinPartitions("table", "axis", "split", "stored", "vec_id", "embedding")
             .mapInArrow(_search_cells(k), "query_id long, found array<struct<far: double, vec_id: long>>"))
-    # At most tables * probes * splits lists of k meet for a query.  Each table finds a row once at most,
+    # At most tables * probes * row splits lists of k meet for a query.  Each table finds a row once at most,
     # so the first k * tables of them hold k different ones.
     first = F.slice(F.sort_array(F.flatten(F.collect_list("found"))), 1, k * tables)
     merged = F.slice(F.array_distinct(first), 1, k)
@@ -225,12 +274,12 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOURS, tables:
     stored = vectors.where(usable("embedding") & F.col("vec_id").isNotNull()).select("vec_id", "embedding")
     asked = queries.where(usable("embedding") & F.col("vec_id").isNotNull()).select("vec_id", "embedding")
     width = 1 << max(1, (one_length(stored, "embedding") - 1).bit_length())
-    splits = -(-stored.count() // (2 * width * CELL_ROWS)) or 1
+    sizes = cell_sizes(stored, tables, 1, width)
     probes = probes_needed(stored, asked, k, tables, recall)
-    found = checkpointed(_found(stored, asked, k, tables, probes, splits))
+    found = checkpointed(_found(stored, asked, k, tables, probes, sizes))
     full = found.where(F.size("found") == k)
     few = asked.join(full, F.col("vec_id") == F.col("query_id"), "left_anti")
-    rest = _found(stored, few, k, 1, 2 * width, splits)
+    rest = _found(stored, few, k, 1, 2 * width, sizes)
     return (full.unionByName(rest).select("query_id", F.posexplode("found").alias("at", "near"))
             .select("query_id", (F.col("at") + 1).alias("rank"), "near.vec_id", (-F.col("near.far")).alias("score")))
 
