@@ -14,6 +14,15 @@ def test_blocks_of_broken_markup():
     assert blocks(None) == blocks("") == []
 
 
+def test_head_without_end_tag():
+    from tillroll.llm.page_text import blocks
+
+    head = "<html><head><meta charset=utf-8><title>T</title><template><div>no</div></template>\n"
+    for rest in ("<body><p>Text", "<p>Text", "Text", "<img src=x>Text", "</head><body>Text"):
+        assert [b.text for b in blocks(head + rest)] == ["Text"]
+    assert "head" not in blocks(head + "<body><p>Text")[0].path
+
+
 def test_labeller_finds_main_text_in_unseen_layouts():
     from tillroll.llm import page_text as p
 

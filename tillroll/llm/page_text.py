@@ -36,6 +36,8 @@ INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is no text of the page.
 UNSEEN = frozenset("script style noscript template svg head title iframe object select textarea button".split())
+#: What can stand in a head; anything else ends it, as its end tag may be left out.
+IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title head html".split())
 RAW = frozenset("script style title textarea iframe noscript".split())
 #: What an article may hold that is not its text.
 ASIDE = re.compile(r"^(nav|aside|header|footer|form|menu|dialog)$|comment|sidebar|advert|\bad\b|notice|cookie|promo|menu|share|related")
@@ -71,8 +73,14 @@ def blocks(page: str | None) -> list[Block]:
             parts.clear()
         linked = 0
 
+    def end_head():
+        if stack and stack[-1][0] == "head":
+            close(len(stack) - 1)
+
     def add(raw: str):
         nonlocal linked
+        if raw.strip():
+            end_head()
         if raw and not unseen:
             text = entities.unescape(raw)
             parts.append(text)
@@ -96,6 +104,8 @@ def blocks(page: str | None) -> list[Block]:
             flush()
         elif tag == "br":
             parts.append(" ")
+        if not match[1] and tag not in IN_HEAD:
+            end_head()
         if match[1]:
             for i in range(len(stack) - 1, -1, -1):
                 if stack[i][0] == tag:
