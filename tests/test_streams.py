@@ -2,6 +2,7 @@
 their own day, and a restart counts nothing twice."""
 
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
@@ -109,21 +110,39 @@ def test_upsert_stream_equals_batch_merge(spark, sf0001):
         rows_of(runs.sales_incremental_merge(spark, sf0001).collect())
 
 
+def test_later_corrections_win_whatever_the_micro_batches(spark, tmp_path):
+    from tillroll.sources import merge
+    from tillroll.sources.sinks import partitioned_write
+
+    day = T(2018, 1, 1, 9)
+    log = silver.clean_sales(spark.createDataFrame([(i, 1, 1, 1, 1, 0.0, 0.0, day, "A") for i in (1, 2)], SCHEMA))
+    # Made-up deliveries: sale 1 is corrected to 5, then to 9, by the table that sorts first.
+    for at, (name, sale, quantity) in enumerate([("b", 1, 5), ("a", 1, 9), ("c", 2, 7)]):
+        _file(spark, tmp_path / "src", name, [(sale, 1, 1, 1, quantity, 0.0, 0.0, day, "A")])
+        os.utime(tmp_path / "src" / f"{name}.parquet", (1_600_000_000 + at, 1_600_000_000 + at))
+    for per_trigger in (1, 10):
+        target, work = str(tmp_path / f"t{per_trigger}"), str(tmp_path / f"w{per_trigger}")
+        partitioned_write(log, target)
+        streams.sales_upsert(spark, streams.file_stream(spark, str(tmp_path / "src"), "*.parquet", SCHEMA, per_trigger),
+                             target, work, f"{work}/checkpoint")
+        assert {(r.SalesID, r.Quantity) for r in merge.read_table(spark, target, log.schema).collect()} == {(1, 9), (2, 7)}
+
+
 def test_upsert_does_not_depend_on_micro_batches(spark, tmp_path):
     from tillroll.sources import merge
     from tillroll.sources.sinks import partitioned_write
 
-    src = tmp_path / "src"
+    src = tmp_path / "src" / "delivery.parquet"
     old = [(i, 1, 1, 1, 1, 0.0, 0.0, T(2018, 1, 1, 9), "A") for i in range(1, 5)]
     log = silver.clean_sales(spark.createDataFrame(old, SCHEMA))
-    # Sale 2 comes in two versions, in different files: a conflict that changes nothing.
+    # Sale 2 comes in two versions, in different part files of one delivery: a conflict that changes nothing.
     _file(spark, src, "a", [(1, 1, 1, 1, 5, 0.0, 0.0, T(2018, 1, 2, 9), "A"), (2, 1, 1, 1, 6, 0.0, 0.0, T(2018, 1, 2, 9), "A")])
     _file(spark, src, "b", [(2, 1, 1, 1, 7, 0.0, 0.0, T(2018, 1, 3, 9), "A"), (9, 1, 1, 1, 8, 0.0, 0.0, T(2018, 1, 3, 9), "A")])
     for per_trigger in (1, 10):
         target, work = str(tmp_path / f"t{per_trigger}"), str(tmp_path / f"w{per_trigger}")
         partitioned_write(log, target)
         for _ in range(2):  # the second run finds nothing new
-            stream = streams.file_stream(spark, str(src), "*.parquet", SCHEMA, per_trigger)
+            stream = streams.file_stream(spark, str(src.parent), "*.parquet", SCHEMA, per_trigger)
             streams.sales_upsert(spark, stream, target, work, f"{work}/checkpoint")
         out = merge.read_table(spark, target, log.schema)
         assert {(r.SalesID, r.Quantity) for r in out.collect()} == {(1, 5), (2, 1), (3, 1), (4, 1), (9, 8)}

@@ -452,6 +452,53 @@ ORPHAN_KEYS_REPORT_SQL = with_(*ALL_DIMS) + "\nUNION ALL ".join([
 ])
 
 
+REVENUE_AT_SALE_TIME_PRICES_SQL = with_(STG) + f"""
+, lines AS (SELECT row_number() OVER () AS line, ProductID, Quantity, Discount, SalesDate FROM stg_sales),
+priced AS (
+  SELECT l.*, CAST(ROUND(CAST(COALESCE(p.Price, 0) AS DECIMAL(38,12)), 4) AS DOUBLE) AS Price,
+    row_number() OVER (PARTITION BY line ORDER BY
+      CASE WHEN COALESCE(p.ModifyDate <= l.SalesDate, TRUE) THEN 0 ELSE 1 END,
+      CASE WHEN p.ModifyDate <= l.SalesDate THEN p.ModifyDate END DESC NULLS LAST,
+      p.ModifyDate ASC NULLS FIRST, p.Price DESC NULLS LAST) AS sold_rank,
+    row_number() OVER (PARTITION BY line ORDER BY p.ModifyDate DESC NULLS LAST, p.Price DESC NULLS LAST) AS now_rank
+  FROM lines l JOIN grocery_products p ON l.ProductID = p.ProductID)
+SELECT ProductID, count(*) FILTER (WHERE sold_rank = 1) AS Lines,
+  CAST(SUM({net()}) FILTER (WHERE sold_rank = 1) AS DOUBLE) AS RevenueWhenSold,
+  CAST(SUM({net()}) FILTER (WHERE now_rank = 1) AS DOUBLE) AS RevenueCurrent
+FROM priced GROUP BY ProductID"""
+
+PRODUCT_COMPANIONS_SQL = with_(STG) + """
+, held AS (SELECT DISTINCT TransactionNumber AS basket, ProductID AS product FROM stg_sales
+  WHERE TransactionNumber IS NOT NULL AND ProductID IS NOT NULL),
+sizes AS (SELECT product, count(*) AS baskets FROM held GROUP BY product),
+pairs AS (SELECT a.product AS ProductID, b.product AS CompanionID, count(*) AS SharedBaskets
+  FROM held a JOIN held b ON a.basket = b.basket AND a.product <> b.product GROUP BY 1, 2),
+ranked AS (SELECT *, CAST(row_number() OVER (PARTITION BY ProductID ORDER BY SharedBaskets DESC, CompanionID)
+  AS INTEGER) AS Rank FROM pairs)
+SELECT ProductID, Rank, CompanionID, SharedBaskets, SharedBaskets / s.baskets AS Confidence,
+  SharedBaskets / s.baskets / (o.baskets / (SELECT count(DISTINCT basket) FROM held)) AS Lift
+FROM ranked JOIN sizes s ON ProductID = s.product JOIN sizes o ON CompanionID = o.product WHERE Rank <= 3"""
+
+
+ACCEPTED = """{name} AS (
+  SELECT DISTINCT SalesID, SalesPersonID, CustomerID, ProductID, CAST(COALESCE(Quantity, 0) AS BIGINT) AS Quantity,
+    CAST(ROUND(CAST(COALESCE(Discount, 0) AS DECIMAL(38,12)), 2) AS DOUBLE) AS Discount,
+    SalesDate, CAST(SalesDate AS DATE) AS SalesDay, TransactionNumber
+  FROM {table} WHERE SalesDate IS NOT NULL),
+{name}_once AS (SELECT * FROM {name} WHERE SalesID IN (SELECT SalesID FROM {name} GROUP BY SalesID HAVING count(*) = 1))"""
+BOTH_BATCHES = (ACCEPTED.format(name="first", table="grocery_sales_delta"),
+                ACCEPTED.format(name="second", table="grocery_sales_delta_2"))
+
+SALES_BACKLOG_MERGE_SQL = with_(STG, *BOTH_BATCHES) + """
+SELECT * FROM stg_sales WHERE SalesID NOT IN (SELECT SalesID FROM first_once UNION SELECT SalesID FROM second_once)
+UNION ALL SELECT * FROM first_once WHERE SalesID NOT IN (SELECT SalesID FROM second_once)
+UNION ALL SELECT * FROM second_once"""
+
+SALES_BATCH_WITHDRAWAL_SQL = with_(STG, BOTH_BATCHES[1]) + """
+SELECT * FROM stg_sales WHERE SalesID NOT IN (SELECT SalesID FROM second_once)
+UNION ALL SELECT * FROM second_once"""
+
+
 def result_sql() -> dict[str, str]:
     """Query name to DuckDB SQL, for every ``*_SQL`` constant here."""
     return {name[:-4].lower(): value for name, value in globals().items()

@@ -23,16 +23,17 @@ PRODUCT_COLUMNS = [
 GENDER_LABELS = {"M": "Male", "F": "Female"}
 
 
-def clean_sales(sales: DataFrame) -> DataFrame:
+def clean_sales(sales: DataFrame, *also: str) -> DataFrame:
     """Drop undated lines, default quantity and discount to 0, round the
-    discount to 2 places and add the sale day.  Repeated rows stay."""
+    discount to 2 places and add the sale day.  Repeated rows stay, and so do the
+    columns named in ``also``."""
     return sales.where(F.col("SalesDate").isNotNull()).select(
         "SalesID", "SalesPersonID", "CustomerID", "ProductID",
         C.fill_zero("Quantity").cast("bigint").alias("Quantity"),
         C.round_value(C.fill_zero("Discount"), 2).cast("double").alias("Discount"),
         "SalesDate",
         C.cast_date("SalesDate").alias("SalesDay"),
-        "TransactionNumber",
+        "TransactionNumber", *also,
     )
 
 

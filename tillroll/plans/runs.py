@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import approx, behaviour, quality, recommend, reports, segmentation
+from tillroll.operators import approx, behaviour, companions, prices, quality, recommend, reports, segmentation
 from tillroll.operators.gold import SALES_SUMMARY_COLUMNS
 from tillroll.operators.joins import lookup_join
 from tillroll.operators.silver import STG_SALES_COLUMNS, latest_product_versions
@@ -21,6 +21,7 @@ from tillroll.plans import jobs
 from tillroll.plans.models import Models
 from tillroll.session import run_dir
 from tillroll.sources import landing, merge
+from tillroll.sources.ledger import SalesLedger
 from tillroll.sources.schemas import LOAD_SCHEMAS, typed_schema
 from tillroll.sources.sinks import overwrite_sink, partitioned_write, read_partitioned
 from tillroll.sources.tables import RawTables
@@ -220,6 +221,17 @@ def preview_sample(spark: SparkSession, source_dir: str, n: int = 100) -> DataFr
     return behaviour.preview_sample(Models(spark, source_dir).stg_sales, n)
 
 
+def revenue_at_sale_time_prices(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue per product at the prices when its lines were sold and at the current one."""
+    m = Models(spark, source_dir)
+    return prices.revenue_at_sale_time_prices(m.stg_sales, m.raw.products)
+
+
+def product_companions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The three products most often found in one basket with each product."""
+    return companions.product_companions(Models(spark, source_dir).stg_sales)
+
+
 # Validation ----------------------------------------------------------------
 
 def product_latest_version(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -439,6 +451,27 @@ def sales_merge_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.parquet(f"{work}/audit")
 
 
+def sales_backlog_merge(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The cleaned sales table after catching up with two waiting batches, the first of
+    which is delivered once more at the end."""
+    models, root, target = _merge_setup(spark, source_dir, "sales_backlog_merge")
+    first, second = models.raw.sales_delta, models.raw.sales_delta_2
+    ledger = SalesLedger(spark, target, f"{root}/_ledger")
+    ledger.merge([("grocery_sales_delta", first), ("grocery_sales_delta_2", second)])
+    ledger.merge([("grocery_sales_delta again", first)])
+    return merge.read_table(spark, target, models.stg_sales.schema)
+
+
+def sales_batch_withdrawal(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The cleaned sales table after two batches were merged and the first was taken back."""
+    models, root, target = _merge_setup(spark, source_dir, "sales_batch_withdrawal")
+    ledger = SalesLedger(spark, target, f"{root}/_ledger")
+    ledger.merge([("grocery_sales_delta", models.raw.sales_delta)])
+    ledger.merge([("grocery_sales_delta_2", models.raw.sales_delta_2)])
+    ledger.withdraw(models.raw.sales_delta)
+    return merge.read_table(spark, target, models.stg_sales.schema)
+
+
 def merge_rewrite_cost(spark: SparkSession, source_dir: str) -> DataFrame:
     """Day partitions the later batch's merge rewrites, with rows before and after."""
     models = Models(spark, source_dir)

@@ -18,6 +18,10 @@ day by day:
    run stops while a group is being committed, the staged copy still holds
    that group's rows and the restart writes the group again.
 
+Several deliveries can be merged at once: with a ``Delivery`` column that numbers
+them, conflicts are judged within each delivery and the latest accepted row of a key
+wins, which is what merging them one after the other gives, but every day is rewritten once.
+
 A restarted merge of the same batch reuses the staging dataset once it is
 complete and replaces only the days the journal does not list.  Merging a
 batch whose journal is complete changes nothing, and because
@@ -33,7 +37,9 @@ from pyspark.sql import types as T
 
 from pyspark.errors import AnalysisException
 
+from tillroll.operators.joins import fits_broadcast
 from tillroll.operators.silver import STG_SALES_COLUMNS, clean_sales
+from tillroll.session import checkpointed
 from tillroll.sources.sinks import partitioned_write
 
 
@@ -51,23 +57,35 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def clean_batch(delta: DataFrame) -> DataFrame:
-    """The batch cleaned like the sales table, identical rows counted once."""
-    return clean_sales(delta).distinct()
+    """The batch cleaned like the sales table, identical rows counted once (within
+    each delivery, if it has a ``Delivery`` column)."""
+    return clean_sales(delta, *(c for c in delta.columns if c == "Delivery")).distinct()
 
 
 def split_conflicts(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(accepted rows, rejected rows): a key is rejected when the cleaned
-    batch still holds more than one distinct row for it."""
-    counts = batch.groupBy("SalesID").agg(F.count(F.lit(1)).alias("_rows"))
-    accepted = batch.join(counts.where(F.col("_rows") == 1), "SalesID", "left_semi")
-    rejected = batch.join(counts.where(F.col("_rows") > 1), "SalesID", "left_semi")
-    return accepted.select(*STG_SALES_COLUMNS), rejected.select(*STG_SALES_COLUMNS)
-
-
-def merged_rows(target: DataFrame, accepted: DataFrame) -> DataFrame:
-    """The merge as rows: target rows whose key is not accepted, plus the
-    accepted batch rows."""
-    keys = accepted.select("SalesID")
+    batch still holds more than one distinct row for it.  With deliveries,
+    each is judged alone; all accepted rows are given, see ``newest``."""
+    own = [c for c in batch.columns if c == "Delivery"]
+    keys = ["SalesID", *own]
+    counts = batch.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+    accepted = batch.join(counts.where(F.col("_rows") == 1), keys, "left_semi")
+    rejected = batch.join(counts.where(F.col("_rows") > 1), keys, "left_semi")
+    return accepted.select(*STG_SALES_COLUMNS, *own), rejected.select(*STG_SALES_COLUMNS, *own)
+
+
+def newest(rows: DataFrame) -> DataFrame:
+    """Of every key the rows of its latest delivery."""
+    if "Delivery" not in rows.columns:
+        return rows
+    last = rows.groupBy("SalesID").agg(F.max("Delivery").alias("Delivery"))
+    return rows.join(last, ["SalesID", "Delivery"], "left_semi").select(*STG_SALES_COLUMNS)
+
+
+def merged_rows(target: DataFrame, accepted: DataFrame, keys: DataFrame | None = None) -> DataFrame:
+    """The merge as rows: target rows whose key is not accepted (or not in
+    ``keys``), plus the accepted batch rows."""
+    keys = accepted.select("SalesID") if keys is None else keys
     return target.join(keys, "SalesID", "left_anti").select(*STG_SALES_COLUMNS).unionByName(accepted)
 
 
@@ -86,29 +104,37 @@ def merge_batch(spark: SparkSession, target_path: str, delta: DataFrame, work_di
     running again with the same folder resumes an interrupted merge.
     ``stop_after_days`` stops the run after replacing that many days, to
     rehearse a restart.  Returns counts of what was done."""
-    batch = clean_batch(delta)
-    schema = batch.schema
-    staged_path, plan_path = f"{work_dir}/staged", f"{work_dir}/plan"
-    done_path, quarantine_path = f"{work_dir}/done", f"{work_dir}/quarantine"
-    if not path_exists(spark, target_path) and not path_exists(spark, plan_path):
-        # Nothing to replace yet: the accepted rows are the whole table.  A
-        # rerun after a stop finds the partly written table and merges into
-        # it, which gives the same rows.
-        accepted, rejected = split_conflicts(batch)
-        rejected.write.mode("overwrite").parquet(quarantine_path)
-        partitioned_write(accepted, target_path)
-        return {"days": None, "replaced": None}
+    accepted, rejected = split_conflicts(clean_batch(delta))
+    accepted = newest(accepted)
+    if not path_exists(spark, f"{work_dir}/plan"):
+        rejected.write.mode("overwrite").parquet(f"{work_dir}/quarantine")
+        if not path_exists(spark, target_path):
+            # Nothing to replace yet: the accepted rows are the whole table.  A
+            # rerun after a stop finds the partly written table and merges into
+            # it, which gives the same rows.
+            partitioned_write(accepted, target_path)
+            return {"days": None, "replaced": None}
+    return replace_keys(spark, target_path, accepted.select("SalesID"), accepted, work_dir,
+                        stop_after_days, days_per_job)
+
+
+def replace_keys(spark: SparkSession, target_path: str, keys: DataFrame, rows: DataFrame, work_dir: str,
+                 stop_after_days: int | None = None, days_per_job: int = 32) -> dict:
+    """Remove all rows with a SalesID of ``keys`` from the table at ``target_path`` and
+    add ``rows``, rewriting only the days that either touches.  ``work_dir`` and the
+    other parameters are those of ``merge_batch``."""
+    schema = rows.schema
+    staged_path, plan_path, done_path = (f"{work_dir}/{name}" for name in ("staged", "plan", "done"))
     if not path_exists(spark, plan_path):
         target = read_table(spark, target_path, schema)
-        accepted, rejected = split_conflicts(batch)
-        rejected.write.mode("overwrite").parquet(quarantine_path)
-        keys = accepted.select("SalesID").distinct()
+        keys = checkpointed(keys.distinct())
+        if fits_broadcast(keys):
+            keys = F.broadcast(keys)  # the table is then filtered where it lies
         old_days = target.join(keys, "SalesID", "left_semi").select("SalesDay")
-        days = old_days.union(accepted.select("SalesDay")).distinct()
+        days = old_days.union(rows.select("SalesDay")).distinct()
         day_list = sorted(r["SalesDay"] for r in days.collect())
         in_days = target.where(F.col("SalesDay").isin(day_list))
-        staged = merged_rows(in_days, accepted)
-        partitioned_write(staged, staged_path)
+        partitioned_write(merged_rows(in_days, rows, keys), staged_path)
         written = spark.read.schema(schema).parquet(staged_path)
         filled = {r["SalesDay"] for r in written.select("SalesDay").distinct().collect()}
         # The plan is written last: its presence means staging is complete.

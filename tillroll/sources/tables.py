@@ -1,8 +1,8 @@
 """Reading the raw tables of a delivery folder.
 
 A delivery folder holds one Parquet dataset per table, named
-``grocery_<table>.parquet`` for the seven grocery tables plus the sales
-delta batch and the landing area's lines and manifest.
+``grocery_<table>.parquet`` for the seven grocery tables plus the later sales
+batches and the landing area's lines and manifest.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 RAW_NAMES = {
     "sales": "grocery_sales",
     "sales_delta": "grocery_sales_delta",
+    "sales_delta_2": "grocery_sales_delta_2",
     "customers": "grocery_customers",
     "employees": "grocery_employees",
     "products": "grocery_products",

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.functions import columns as C
-from tillroll.operators.joins import fits_broadcast
+from tillroll.operators.joins import fits_broadcast, lookup_join
 from tillroll.operators.silver import clean_sales
 from tillroll.sources import landing
 from tillroll.sources.merge import merge_batch, path_exists
@@ -27,6 +27,10 @@ from tillroll.sources.merge import merge_batch, path_exists
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
+#: The path of a Parquet table, up to the file or folder that carries its name.
+DELIVERED_TABLE = r"^(.*?\.parquet)(/|$)"
+
+
 def use_rocksdb_state(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
 
@@ -134,23 +138,32 @@ def landing_ingest(spark: SparkSession, lines_stream: DataFrame, target: str, qu
 
 def sales_upsert(spark: SparkSession, sales_stream: DataFrame, target: str, work: str,
                  checkpoint: str) -> None:
-    """Keep the day-partitioned cleaned sales table current by merging what the
-    stream delivers on SalesID.
+    """Keep the day-partitioned cleaned sales table current by merging what a
+    ``file_stream`` delivers on SalesID.
+
+    Each Parquet table, a file or a folder of part files, is one delivery.  Deliveries
+    count in the order in which their first files were written, so a sale that is corrected twice ends with
+    the second correction; two versions of a sale in one delivery are a conflict and change nothing.
 
     Micro-batches are first collected, then merged together, so the result does
     not depend on how files fall into them.  What was merged is recorded after the
     merge; a run that stopped before that merges the same rows again, which changes
     nothing."""
     arrived, merged = f"{work}/arrived", f"{work}/merged"
-    run_available(sales_stream.writeStream.foreachBatch(_write_changes(arrived)), checkpoint)
+    table = F.regexp_extract("_metadata.file_path", DELIVERED_TABLE, 1)
+    stream = sales_stream.select("*", table.alias("Table"), F.col("_metadata.file_modification_time").alias("WrittenAt"))
+    run_available(stream.writeStream.foreachBatch(_write_changes(arrived)), checkpoint)
     if not path_exists(spark, arrived):
         return
-    rows = spark.read.schema(T.StructType([*sales_stream.schema.fields, T.StructField("batch", T.LongType())])).parquet(arrived)
+    rows = spark.read.schema(T.StructType([*stream.schema.fields, T.StructField("batch", T.LongType())])).parquet(arrived)
     last = -1
     if path_exists(spark, merged):
         last = spark.read.parquet(merged).agg(F.max("batch")).first()[0]
     new = rows.where(F.col("batch") > last)
     newest = new.agg(F.max("batch")).first()[0]
     if newest is not None:
-        merge_batch(spark, target, new.drop("batch"), f"{work}/merge-{last + 1}-{newest}")
+        first_written = new.groupBy("Table").agg(F.min("WrittenAt").alias("WrittenAt"))
+        numbered = first_written.select("Table", F.struct("WrittenAt", "Table").alias("Delivery"))
+        delta = lookup_join(new.drop("WrittenAt", "batch"), numbered, "Table").drop("Table")
+        merge_batch(spark, target, delta, f"{work}/merge-{last + 1}-{newest}")
         spark.createDataFrame([(newest,)], "batch long").write.mode("append").parquet(merged)
