@@ -118,6 +118,15 @@ def cluster_profile(segments: DataFrame) -> DataFrame:
         F.avg("Frequency").alias("AvgFrequency"), F.avg("Monetary").alias("AvgMonetary"))
 
 
+def segment_migration(before: DataFrame, after: DataFrame) -> DataFrame:
+    """How many customers have each pair of segments in two runs, those who stayed
+    included; NULL stands for a run that lacks the customer."""
+    before = before.select("CustomerID", F.col("Segmentation").alias("FromSegment"))
+    after = after.select("CustomerID", F.col("Segmentation").alias("ToSegment"))
+    return (before.join(after, "CustomerID", "full").groupBy("FromSegment", "ToSegment")
+            .agg(F.count(F.lit(1)).alias("Customers")))
+
+
 def quintile_scores(features: DataFrame) -> DataFrame:
     """1-5 scores from each customer's share of customers with a strictly
     smaller value.  ``floor(5 p) >= j`` holds exactly when the value exceeds

@@ -1,7 +1,7 @@
 """The batch jobs, as straight-line Spark calls.
 
 ``elt_daily_run`` loads a delivery into the warehouse folder and rebuilds the
-marts; ``rfm_segmentation_job`` and ``recommendation_job`` are the weekly
+marts, ``landed_files_to_marts`` first appends newly landed files to the raw tables; ``rfm_segmentation_job`` and ``recommendation_job`` are the weekly
 machine-learning jobs.  Each writes its tables under the folder it is given,
 replacing earlier contents, so running a job again on the same input leaves
 the same rows.
@@ -17,20 +17,23 @@ from pyspark.sql import functions as F
 from tillroll.operators import gold, recommend, segmentation, silver
 from tillroll.operators.gold import SALES_SUMMARY_COLUMNS
 from tillroll.operators.silver import STG_SALES_COLUMNS
-from tillroll.plans.models import AS_OF
-from tillroll.sources.sinks import materialize, overwrite_sink, partitioned_write, read_partitioned
-from tillroll.sources.tables import RawTables
+from tillroll.plans.models import AS_OF, Models
+from tillroll.sources import landing
+from tillroll.sources.sinks import append_sink, materialize, overwrite_sink, partitioned_write, read_partitioned
+from tillroll.sources.tables import RAW_NAMES, RawTables, path_exists
 
 LOOKUPS = ("categories", "cities", "countries")
 ELT_TABLES = ("stg_sales", "dim_customers", "dim_employees", "dim_products",
               "fct_sales_summary", "fct_employee_performance", "fct_customer_behavior")
+REVENUE_COLUMNS = {"fct_sales_summary": "NetRevenue", "fct_employee_performance": "TotalSaleRev",
+                   "fct_customer_behavior": "TotalSpent"}
 
 
 def elt_daily_run(spark: SparkSession, source_dir: str, warehouse: str,
-                  as_of: dt.date = AS_OF) -> DataFrame:
+                  as_of: dt.date = AS_OF, raw: RawTables | None = None) -> DataFrame:
     """Load lookups and raw tables, build silver and gold, and report the
     row count of each of the seven written tables."""
-    raw = RawTables(spark, source_dir)
+    raw = raw or RawTables(spark, source_dir)
     lookups = {}
     for name in LOOKUPS:
         lookups[name] = materialize(raw.read(name), f"grocery_{name}", "table",
@@ -59,17 +62,76 @@ def elt_daily_run(spark: SparkSession, source_dir: str, warehouse: str,
     return counts
 
 
+def landed_files_to_marts(spark: SparkSession, source_dir: str, warehouse: str,
+                          as_of: dt.date = AS_OF) -> DataFrame:
+    """Append newly landed sales and customer files to the warehouse's raw tables and
+    rebuild everything that hangs on them; files that were taken before add nothing.
+
+    Returns the rows of the two raw and seven built tables, and for the marts the revenue
+    they hold.  Raw tables missing from the warehouse start with the rows of ``source_dir``."""
+    delivered = RawTables(spark, source_dir)
+    paths = {name: f"{warehouse}/raw/{RAW_NAMES[name]}" for name in ("sales", "customers")}
+    for name, path in paths.items():
+        if not path_exists(spark, f"{path}/Batch=0"):
+            append_sink(delivered.read(name), path, batch=0)
+    landing.append_landed(spark, delivered.landing_lines, {
+        "sales": (landing.SALES_FOLDER, paths["sales"]),
+        "customers": (landing.CUSTOMERS_FOLDER, paths["customers"])}, f"{warehouse}/raw/landed")
+    held = {name: spark.read.parquet(path).drop("Batch") for name, path in paths.items()}
+    built = elt_daily_run(spark, source_dir, warehouse, as_of, RawTables(spark, source_dir, **held))
+    revenue = None
+    for name, column in REVENUE_COLUMNS.items():
+        row = spark.read.parquet(f"{warehouse}/{name}").agg(F.sum(column).alias("Revenue")) \
+            .select(F.lit(name).alias("TableName"), "Revenue")
+        revenue = row if revenue is None else revenue.unionByName(row)
+    for name, df in held.items():
+        built = built.unionByName(df.agg(F.count(F.lit(1)).alias("RowCount")).select(F.lit(name).alias("TableName"), "RowCount"))
+    return built.join(F.broadcast(revenue), "TableName", "left").select("TableName", "RowCount", "Revenue")
+
+
+def preview_run(models: Models, out: str, n: int = 100) -> DataFrame:
+    """Write at most ``n`` rows of every model under ``out`` and report how many.
+
+    The models read the full tables.  Rows are taken as they come, without a sort: Spark runs a few tasks
+    first and more only while rows are missing, so a preview of a wide table ends after a glance at it.
+    The ``n`` rows of a model pass through the driver."""
+    counts = []
+    for name in ELT_TABLES:
+        model = getattr(models, name)
+        model = model() if callable(model) else model
+        rows = model.take(n)
+        overwrite_sink(models.spark.createDataFrame(rows, model.schema).coalesce(1), f"{out}/{name}")
+        counts.append((name, len(rows)))
+    return models.spark.createDataFrame(counts, "TableName string, PreviewRows bigint")
+
+
+def segment_customers(raw: RawTables, path: str, compat: bool = False) -> DataFrame:
+    """Features once (checkpointed), then scaling, K-means and labels; written to
+    ``path``, replacing its contents."""
+    features = segmentation.rfm_features(raw.sales, raw.products, compat=compat)
+    rows = segmentation.clusterable(features)
+    overwrite_sink(segmentation.cluster_customers(rows, compat=compat), path)
+    return raw.spark.read.parquet(path)
+
+
 def rfm_segmentation_job(spark: SparkSession, source_dir: str, out: str,
                          compat: bool = False) -> DataFrame:
-    """Features once (checkpointed), then scaling, K-means and labels;
-    writes ``fct_rfm_cluster``, replacing its contents."""
+    """The weekly segmentation; writes ``fct_rfm_cluster``."""
+    return segment_customers(RawTables(spark, source_dir), f"{out}/fct_rfm_cluster", compat)
+
+
+def segmentation_history(spark: SparkSession, source_dir: str, out: str,
+                         deliveries: list[list[str]]) -> DataFrame:
+    """One segmentation after each group of ``deliveries`` (names of sales tables) was
+    added to the log.  Every run keeps its segments as partition ``Run=1, 2, ...`` of
+    ``fct_rfm_cluster``; returns them all."""
     raw = RawTables(spark, source_dir)
-    features = segmentation.rfm_features(raw.sales, raw.products, compat=compat)
-    rows = segmentation.clusterable(features)
-    segments = segmentation.cluster_customers(rows, compat=compat)
-    path = f"{out}/fct_rfm_cluster"
-    overwrite_sink(segments, path)
-    return spark.read.parquet(path)
+    sales = None
+    for number, names in enumerate(deliveries, 1):
+        for name in names:
+            sales = raw.read(name) if sales is None else sales.unionByName(raw.read(name))
+        segment_customers(RawTables(spark, source_dir, sales=sales), f"{out}/fct_rfm_cluster/Run={number}")
+    return spark.read.parquet(f"{out}/fct_rfm_cluster")
 
 
 def recommendation_job(spark: SparkSession, source_dir: str, out: str) -> DataFrame:

@@ -17,9 +17,9 @@ class Models:
     """Lazy DataFrames for the cleaned sales table, the dimensions and marts."""
 
     def __init__(self, spark: SparkSession, source_dir: str, as_of: dt.date = AS_OF,
-                 **join_opts):
+                 raw: RawTables | None = None, **join_opts):
         self.spark = spark
-        self.raw = RawTables(spark, source_dir)
+        self.raw = raw or RawTables(spark, source_dir)
         self.as_of = as_of
         self.join_opts = join_opts
 

@@ -321,6 +321,13 @@ def rfm_segmentation_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return jobs.rfm_segmentation_job(spark, source_dir, run_dir(spark, "rfm_segmentation_job"))
 
 
+def customer_segment_migration(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many customers moved between segments from one week's run to the next."""
+    runs = jobs.segmentation_history(spark, source_dir, run_dir(spark, "customer_segment_migration"),
+                                     [["sales", "sales_delta"], ["sales_delta_2"]])
+    return segmentation.segment_migration(runs.where("Run = 1"), runs.where("Run = 2"))
+
+
 def fct_rfm_cluster_compat(spark: SparkSession, source_dir: str) -> DataFrame:
     """Segments on discount-based monetary value, named by cluster index."""
     return jobs.rfm_segmentation_job(spark, source_dir, run_dir(spark, "fct_rfm_cluster_compat"),
@@ -368,6 +375,16 @@ def elt_daily_run(spark: SparkSession, source_dir: str) -> DataFrame:
     return jobs.elt_daily_run(spark, source_dir, run_dir(spark, "elt_daily_run"))
 
 
+def landed_files_to_marts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Landed files appended to the raw tables, and what all tables built on them then hold."""
+    return jobs.landed_files_to_marts(spark, source_dir, run_dir(spark, "landed_files_to_marts"))
+
+
+def preview_run(spark: SparkSession, source_dir: str, n: int = 100) -> DataFrame:
+    """At most ``n`` rows of each of the seven models, written apart from the real tables."""
+    return jobs.preview_run(Models(spark, source_dir), run_dir(spark, "preview_run"), n)
+
+
 def _ingest(spark: SparkSession, source_dir: str, table: str, folder: str, name: str) -> DataFrame:
     lines = RawTables(spark, source_dir).landing_lines
     parsed = landing.parse_typed(lines, table, folder)

@@ -10,11 +10,14 @@ ordinary rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillroll.operators.joins import lookup_join
 from tillroll.sources.schemas import LOAD_SCHEMAS
+from tillroll.sources.sinks import append_sink
+from tillroll.sources.tables import path_exists
 
 # Stands for a separating comma while a line is cut; no text file holds it.
 SEPARATOR = "\x00,\x00"
@@ -160,3 +163,32 @@ def ingest(parsed: DataFrame, table: str, target: str, quarantine: str) -> None:
     for df, path in ((valid, target), (bad, quarantine)):
         (df.repartition("FileName").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("FileName").parquet(path))
+
+
+def append_landed(spark: SparkSession, lines: DataFrame, targets: dict[str, tuple[str, str]], work: str) -> bool:
+    """Append the valid rows of files that were not taken before to raw tables, and
+    their rejected lines to quarantine; False if there is no new file.
+
+    ``targets`` names for each table its folder in the landing area and the path of the raw
+    table, which is made if missing.  ``work`` holds the record: the files of each batch
+    are written down before any row is appended, and a batch goes to a partition of its
+    own.  So a run that stopped half way is done again with the same files and adds none twice."""
+    files, done = f"{work}/files", f"{work}/done"
+    number = 1
+    if path_exists(spark, done):
+        number += spark.read.parquet(done).agg(F.max("Batch")).first()[0]
+    planned = f"{files}/Batch={number}"
+    if not path_exists(spark, planned):
+        new = lines.select("FileName").distinct()
+        if number > 1:
+            new = new.join(spark.read.parquet(files).select("FileName"), "FileName", "left_anti")
+        if new.isEmpty():
+            return False
+        new.write.mode("overwrite").parquet(planned)
+    lines = lookup_join(lines, spark.read.parquet(planned), "FileName")
+    for table, (folder, path) in targets.items():
+        parsed = parse_typed(lines, table, folder)
+        append_sink(valid_rows(parsed, table).drop("FileName", "LineNumber"), path, batch=number)
+        append_sink(rejected_lines(parsed), f"{work}/quarantine_{table}", batch=number)
+    append_sink(spark.createDataFrame([(number,)], "Batch int"), done)
+    return True

@@ -28,8 +28,9 @@ from pyspark.sql import types as T
 
 from tillroll.operators.silver import STG_SALES_COLUMNS
 from tillroll.session import checkpointed
-from tillroll.sources.merge import clean_batch, merge_batch, newest, path_exists, read_table, replace_keys, split_conflicts
+from tillroll.sources.merge import clean_batch, merge_batch, newest, read_table, replace_keys, split_conflicts
 from tillroll.sources.sinks import append_sink, overwrite_sink
+from tillroll.sources.tables import path_exists
 
 ENTRY = "Entry bigint, Delivery bigint, Content string, Name string, Action string"
 

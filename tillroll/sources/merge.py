@@ -35,27 +35,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pyspark.errors import AnalysisException
-
 from tillroll.operators.joins import fits_broadcast
 from tillroll.operators.silver import STG_SALES_COLUMNS, clean_sales
 from tillroll.session import checkpointed
 from tillroll.sources.sinks import partitioned_write
+from tillroll.sources.tables import path_exists
 
 
 class MergeStopped(RuntimeError):
     """Raised when a merge is told to stop after a number of days."""
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds a readable Parquet dataset."""
-    try:
-        spark.read.parquet(path).limit(0).collect()
-        return True
-    except AnalysisException:
-        return False
-
-
 def clean_batch(delta: DataFrame) -> DataFrame:
     """The batch cleaned like the sales table, identical rows counted once (within
     each delivery, if it has a ``Delivery`` column)."""

@@ -7,12 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
-def append_sink(df: DataFrame, path: str, fmt: str = "parquet", partition_by=None) -> None:
-    """Append rows, creating the dataset if it does not exist."""
-    w = df.write.mode("append").format(fmt)
+def append_sink(df: DataFrame, path: str, fmt: str = "parquet", partition_by=None, batch: int | None = None) -> None:
+    """Append rows, creating the dataset if it does not exist.
+
+    With ``batch`` the rows form the partition ``Batch=<batch>`` of the dataset.
+    Appending the same batch again replaces it, so a job that stopped can append once more."""
+    w = df.write.mode("append" if batch is None else "overwrite").format(fmt)
     if partition_by:
         w = w.partitionBy(*partition_by)
-    w.save(path)
+    w.save(path if batch is None else f"{path}/Batch={batch}")
 
 
 def overwrite_sink(df: DataFrame, path: str, fmt: str = "parquet") -> None:

@@ -7,6 +7,7 @@ batches and the landing area's lines and manifest.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 RAW_NAMES = {
@@ -35,14 +36,27 @@ def table_scan(spark: SparkSession, source: str, fmt: str = "parquet") -> DataFr
     return spark.read.format(fmt).load(source)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` holds a readable Parquet dataset."""
+    try:
+        spark.read.parquet(path).limit(0).collect()
+        return True
+    except AnalysisException:
+        return False
+
+
 class RawTables:
-    """Lazy accessors for the tables of one delivery folder."""
+    """Lazy accessors for the tables of one delivery folder.  Tables given by name as
+    ``own`` are used instead of the folder's."""
 
-    def __init__(self, spark: SparkSession, source_dir: str):
+    def __init__(self, spark: SparkSession, source_dir: str, **own: DataFrame):
         self.spark = spark
         self.source_dir = source_dir
+        self.own = own
 
     def read(self, name: str) -> DataFrame:
+        if name in self.own:
+            return self.own[name]
         return self.spark.read.parquet(table_path(self.source_dir, name))
 
     def __getattr__(self, name: str) -> DataFrame:

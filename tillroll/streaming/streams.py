@@ -22,7 +22,8 @@ from tillroll.functions import columns as C
 from tillroll.operators.joins import fits_broadcast, lookup_join
 from tillroll.operators.silver import clean_sales
 from tillroll.sources import landing
-from tillroll.sources.merge import merge_batch, path_exists
+from tillroll.sources.merge import merge_batch
+from tillroll.sources.tables import path_exists
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
