@@ -136,3 +136,21 @@ def test_large_ids_are_mapped_densely(spark):
     for r in out.values():
         ids = [r["recommend_1"], r["recommend_2"], r["recommend_3"]]
         assert len(set(ids)) == 3 and set(ids) <= products
+
+
+def test_blocks_of_factors_stay_bounded():
+    from tillroll.operators.recommend import als_blocks
+
+    assert als_blocks(4) == (10, 10) and als_blocks(500) == (500, 10)
+    assert als_blocks(100_000) == (2000, 10)
+
+
+def test_campaign_list_keeps_every_segmented_customer_once(spark, sf0001):
+    from tillroll.plans import runs
+
+    got = runs.customer_campaign_list(spark, sf0001).collect()
+    features = {r.CustomerID: (r.Recency, r.Frequency, r.Monetary) for r in runs.rfm_features(spark, sf0001).collect()
+                if r.Monetary is not None}
+    assert len(got) == len(features)
+    assert {r.CustomerID: (r.Recency, r.Frequency, r.Monetary) for r in got} == features
+    assert any(r.RecommendProduct3 for r in got) and any(r.CustomerName for r in got)

@@ -98,7 +98,13 @@ def weekly_activity(lines: DataFrame) -> DataFrame:
 
 def fct_customer_behavior(stg: DataFrame, dim_prod: DataFrame, dim_cust: DataFrame,
                           compat: bool = False, **join_opts) -> DataFrame:
-    """Twelve purchasing measures per customer.
+    """Twelve purchasing measures per customer, by name, see ``customer_measures``."""
+    return customer_measures(stg, dim_prod, dim_cust, compat, **join_opts).drop("CustomerID")
+
+
+def customer_measures(stg: DataFrame, dim_prod: DataFrame, dim_cust: DataFrame,
+                      compat: bool = False, **join_opts) -> DataFrame:
+    """Twelve purchasing measures per customer, by id and name.
 
     The three partial results (line measures, favourite category, weekly
     habits) are each reduced to one row per customer before they meet, so no
@@ -149,7 +155,7 @@ def fct_customer_behavior(stg: DataFrame, dim_prod: DataFrame, dim_cust: DataFra
         (F.col("TotalOrders") > 1).alias("IsRepeatCustomer"),
     )
     named = out.join(customer_names(dim_cust), "CustomerID", "left")
-    return named.select("CustomerName", *[c for c in out.columns if c != "CustomerID"])
+    return named.select("CustomerID", "CustomerName", *[c for c in out.columns if c != "CustomerID"])
 
 
 CUSTOMER_BEHAVIOR_COLUMNS = [

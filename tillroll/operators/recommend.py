@@ -20,6 +20,7 @@ from tillroll.session import checkpointed
 
 RANK, MAX_ITER, REG, ALPHA, SEED, TOP_N = 10, 10, 0.1, 1.0, 425, 3
 INT_MAX = 2**31 - 1
+MAX_USER_BLOCKS = 2000
 
 
 def purchase_frequency(stg: DataFrame) -> DataFrame:
@@ -34,15 +35,19 @@ def known_interactions(freq: DataFrame) -> DataFrame:
 def dense_ids(df: DataFrame, col: str) -> DataFrame:
     """Number the distinct values of ``col`` 0, 1, 2, ... in order as ``_dense``.
 
-    ``zipWithIndex`` numbers rows partition by partition after one pass that
-    counts each partition; the mapping is checkpointed so that a recomputed
-    task cannot renumber ids.  More than 2^31 distinct ids cannot be
+    The sorted values are checkpointed, so that a recomputed task cannot renumber them.
+    A value's number is its place in its partition plus the sizes of the partitions before,
+    of which there is one row each.  More than 2^31 distinct ids cannot be
     factorised by ALS at all, which is checked."""
-    values = df.select(col).distinct().orderBy(col)
-    mapping = checkpointed(values.rdd.map(lambda r: r[0]).zipWithIndex().toDF(f"{col} bigint, _dense bigint"))
-    if (mapping.agg(F.max("_dense")).first()[0] or 0) > INT_MAX:
+    values = checkpointed(df.select(col).distinct().orderBy(col))
+    place = F.monotonically_increasing_id()  # the partition in the upper 31 bits, the row in the lower 33
+    placed = values.select(col, F.shiftright(place, 33).alias("_part"), place.bitwiseAND(F.lit((1 << 33) - 1)).alias("_row"))
+    sizes = placed.groupBy("_part").count()
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = checkpointed(sizes.select("_part", "count", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_start")))
+    if (starts.agg(F.max(F.col("_start") + F.col("count"))).first()[0] or 0) > INT_MAX + 1:
         raise ValueError(f"more than 2^31 distinct {col} values")
-    return mapping
+    return placed.join(F.broadcast(starts), "_part").select(col, (F.col("_row") + F.col("_start")).alias("_dense"))
 
 
 def with_dense_ids(df: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -54,16 +59,22 @@ def with_dense_ids(df: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     return df, users, items
 
 
+def als_blocks(parallelism: int) -> tuple[int, int]:
+    """Blocks of customers and of products.  Every task prepares one part per pair of
+    blocks, so only the customers' grow with the cluster, up to a limit."""
+    return min(max(10, parallelism), MAX_USER_BLOCKS), 10
+
+
 def als_fit(interactions: DataFrame, seed: int = SEED):
     """Implicit, non-negative matrix factorisation of purchase counts.
-    Ids must lie in 0..2^31-1, see ``with_dense_ids``.  There are as many blocks of
-    factors as tasks that run at once."""
-    blocks = max(10, interactions.sparkSession.sparkContext.defaultParallelism)
+    Ids must lie in 0..2^31-1, see ``with_dense_ids``."""
+    users, items = als_blocks(interactions.sparkSession.sparkContext.defaultParallelism)
     data = interactions.select(F.col("CustomerID").cast("int").alias("CustomerID"),
                                F.col("ProductID").cast("int").alias("ProductID"),
                                F.col("frequency").cast("float").alias("frequency"))
     als = ALS(rank=RANK, maxIter=MAX_ITER, regParam=REG, alpha=ALPHA, implicitPrefs=True,
-              nonnegative=True, coldStartStrategy="drop", seed=seed, numUserBlocks=blocks, numItemBlocks=blocks, userCol="CustomerID",
+              nonnegative=True, coldStartStrategy="drop", seed=seed, numUserBlocks=users, numItemBlocks=items,
+              userCol="CustomerID",
               itemCol="ProductID", ratingCol="frequency")
     return als.fit(data)
 
@@ -110,6 +121,17 @@ def mart_recommend(recs: DataFrame, dim_prod: DataFrame, dim_cust: DataFrame,
     return distinct_rows(out.select("CustomerName", *slots.values()))
 
 
+def campaign_list(segments: DataFrame, recs: DataFrame, dim_prod: DataFrame, dim_cust: DataFrame,
+                  n: int = TOP_N) -> DataFrame:
+    """Every segmented customer with a name, the segment, its features and the names of the
+    recommended products; NULL where a dimension or the recommendations lack one."""
+    slots = {f"recommend_{i}": f"RecommendProduct{i}" for i in range(1, n + 1)}
+    names = dim_cust.groupBy("CustomerID").agg(F.min("CustomerName").alias("CustomerName"))
+    out = segments.join(names, "CustomerID", "left").join(recs, "CustomerID", "left")
+    return join_role_playing(out, dim_prod, "ProductID", "ProductName", slots).select(
+        "CustomerID", "CustomerName", "Segmentation", "Recency", "Frequency", "Monetary", *slots.values())
+
+
 def holdout_eval(stg: DataFrame, n: int = TOP_N, seed: int = SEED) -> DataFrame:
     """Hide each customer's last shopping day, train on the rest and measure
     how often the top ``n`` hit a product bought that day; a most-popular

@@ -499,6 +499,16 @@ SELECT * FROM stg_sales WHERE SalesID NOT IN (SELECT SalesID FROM second_once)
 UNION ALL SELECT * FROM second_once"""
 
 
+SALES_CUBE_SQL = WITH_SUMMARY + """
+SELECT SalesYear, SalesMonth, CountryName, CityName, CategoryName, SUM(NetRevenue) AS Revenue,
+  CAST(SUM(Quantity) AS BIGINT) AS Units, count(*) AS Sales, count(DISTINCT Customer) AS Customers
+FROM fct_sales_summary GROUP BY GROUPING SETS (
+  (SalesYear, SalesMonth, CountryName, CityName, CategoryName), (SalesYear, SalesMonth, CountryName, CategoryName),
+  (SalesYear, SalesMonth, CategoryName), (SalesYear, SalesMonth, CountryName, CityName), (SalesYear, SalesMonth, CountryName),
+  (SalesYear, SalesMonth), (CountryName, CityName, CategoryName), (CountryName, CategoryName), (CategoryName),
+  (CountryName, CityName), (CountryName), ()) HAVING count(*) > 0"""
+
+
 def result_sql() -> dict[str, str]:
     """Query name to DuckDB SQL, for every ``*_SQL`` constant here."""
     return {name[:-4].lower(): value for name, value in globals().items()

@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import gold, recommend, segmentation, silver
-from tillroll.operators.gold import SALES_SUMMARY_COLUMNS
+from tillroll.operators.joins import fits_broadcast
 from tillroll.operators.silver import STG_SALES_COLUMNS
 from tillroll.plans.models import AS_OF, Models
-from tillroll.sources import landing
+from tillroll.sources import landing, merge
 from tillroll.sources.sinks import append_sink, materialize, overwrite_sink, partitioned_write, read_partitioned
 from tillroll.sources.tables import RAW_NAMES, RawTables, path_exists
 
@@ -89,6 +89,34 @@ def landed_files_to_marts(spark: SparkSession, source_dir: str, warehouse: str,
     return built.join(F.broadcast(revenue), "TableName", "left").select("TableName", "RowCount", "Revenue")
 
 
+def refresh_customer_mart(models: Models, target: str, mart: str, delta: DataFrame, work_dir: str) -> DataFrame:
+    """Merge ``delta`` into the cleaned sales table at ``target`` and bring the customer mart at
+    ``mart`` up to date, computing only customers whose lines changed.
+
+    The mart keeps the CustomerID, and in ``Refreshed`` whom the last run computed anew.  It is
+    built in full where it is missing.  A run that stopped is repeated with the same ``work_dir``:
+    whom the merge changes is written down before it starts."""
+    spark, schema = models.spark, models.stg_sales.schema
+    if not path_exists(spark, mart):
+        lines = merge.read_table(spark, target, schema)
+        overwrite_sink(gold.customer_measures(lines, models.dim_products, models.dim_customers)
+                       .withColumn("Refreshed", F.lit(False)), mart)
+    if not path_exists(spark, f"{work_dir}/changed"):
+        overwrite_sink(merge.changed_customers(merge.read_table(spark, target, schema), delta), f"{work_dir}/changed")
+    changed = spark.read.parquet(f"{work_dir}/changed").withColumnRenamed("CustomerID", "_changed")
+    if fits_broadcast(changed):
+        changed = F.broadcast(changed)
+    merge.merge_batch(spark, target, delta, work_dir)
+    lines = merge.read_table(spark, target, schema)
+    is_changed = F.col("CustomerID").eqNullSafe(F.col("_changed"))
+    anew = gold.customer_measures(lines.join(changed, is_changed, "left_semi"), models.dim_products, models.dim_customers)
+    if not path_exists(spark, f"{work_dir}/mart"):
+        same = spark.read.parquet(mart).join(changed, is_changed, "left_anti").withColumn("Refreshed", F.lit(False))
+        overwrite_sink(same.unionByName(anew.withColumn("Refreshed", F.lit(True))), f"{work_dir}/mart")
+    overwrite_sink(spark.read.parquet(f"{work_dir}/mart"), mart)
+    return spark.read.parquet(mart)
+
+
 def preview_run(models: Models, out: str, n: int = 100) -> DataFrame:
     """Write at most ``n`` rows of every model under ``out`` and report how many.
 
@@ -147,3 +175,13 @@ def recommendation_job(spark: SparkSession, source_dir: str, out: str) -> DataFr
     dim_cust = silver.dim_customers(raw.customers, raw.cities, raw.countries)
     overwrite_sink(recommend.mart_recommend(recs, dim_prod, dim_cust), mart_path)
     return spark.read.parquet(mart_path)
+
+
+def customer_campaign_list(spark: SparkSession, source_dir: str, out: str) -> DataFrame:
+    """Both weekly jobs, and each segmented customer with segment, value and
+    recommended products from the tables they wrote."""
+    segments = rfm_segmentation_job(spark, source_dir, out)
+    recommendation_job(spark, source_dir, out)
+    models = Models(spark, source_dir)
+    return recommend.campaign_list(segments, spark.read.parquet(f"{out}/fct_recommend"),
+                                   models.dim_products, models.dim_customers)

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import approx, behaviour, companions, prices, quality, recommend, reports, segmentation
+from tillroll.operators import approx, behaviour, companions, forecast, prices, quality, recommend, reports, segmentation
 from tillroll.operators.gold import SALES_SUMMARY_COLUMNS
 from tillroll.operators.joins import lookup_join
 from tillroll.operators.silver import STG_SALES_COLUMNS, latest_product_versions
@@ -22,6 +22,7 @@ from tillroll.plans.models import Models
 from tillroll.session import run_dir
 from tillroll.sources import landing, merge
 from tillroll.sources.ledger import SalesLedger
+from tillroll.sources.records import record_fields
 from tillroll.sources.schemas import LOAD_SCHEMAS, typed_schema
 from tillroll.sources.sinks import overwrite_sink, partitioned_write, read_partitioned
 from tillroll.sources.tables import RawTables
@@ -162,6 +163,13 @@ def employee_monthly_top3(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.employee_monthly_top(Models(spark, source_dir).fct_sales_summary, 3)
 
 
+def sales_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales totals by month, place and category with all subtotals, written and read back."""
+    out = f"{run_dir(spark, 'sales_cube')}/sales_cube"
+    overwrite_sink(reports.sales_cube(Models(spark, source_dir).fct_sales_summary), out)
+    return spark.read.parquet(out)
+
+
 # Behaviour -----------------------------------------------------------------
 
 def weekly_customer_activity(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -227,6 +235,12 @@ def revenue_at_sale_time_prices(spark: SparkSession, source_dir: str) -> DataFra
     return prices.revenue_at_sale_time_prices(m.stg_sales, m.raw.products)
 
 
+def category_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Units per category and day of the log's last week, as forecast and as sold."""
+    m = Models(spark, source_dir)
+    return forecast.category_demand_forecast(m.stg_sales, m.dim_products, m.raw.categories)
+
+
 def product_companions(spark: SparkSession, source_dir: str) -> DataFrame:
     """The three products most often found in one basket with each product."""
     return companions.product_companions(Models(spark, source_dir).stg_sales)
@@ -368,6 +382,11 @@ def recommendation_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return jobs.recommendation_job(spark, source_dir, run_dir(spark, "recommendation_job"))
 
 
+def customer_campaign_list(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The weekly marketing list: each customer's segment, value and recommended products."""
+    return jobs.customer_campaign_list(spark, source_dir, run_dir(spark, "customer_campaign_list"))
+
+
 # Loading, landing area and merges ---------------------------------------------
 
 def elt_daily_run(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -417,6 +436,11 @@ def infer_csv_schema(spark: SparkSession, source_dir: str) -> DataFrame:
     return landing.infer_csv_schema(RawTables(spark, source_dir).landing_lines)
 
 
+def infer_json_schema(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fields of the events' JSON properties, with type, mode and number of records."""
+    return record_fields(spark.read.parquet(f"{source_dir}/events.parquet"), "props")
+
+
 def landing_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Announced and delivered files, with promised and delivered data rows."""
     raw = RawTables(spark, source_dir)
@@ -468,6 +492,13 @@ def sales_merge_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.parquet(f"{work}/audit")
 
 
+def customer_mart_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The customer mart, brought up to date after the later batch was merged."""
+    models, root, target = _merge_setup(spark, source_dir, "customer_mart_refresh")
+    return jobs.refresh_customer_mart(models, target, f"{root}/customer_mart", models.raw.sales_delta,
+                                      f"{root}/_merge/grocery_sales_delta")
+
+
 def sales_backlog_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     """The cleaned sales table after catching up with two waiting batches, the first of
     which is delivered once more at the end."""

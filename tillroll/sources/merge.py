@@ -160,6 +160,18 @@ def replace_keys(spark: SparkSession, target_path: str, keys: DataFrame, rows: D
     return {"days": len(plan), "replaced": replaced}
 
 
+def changed_customers(target: DataFrame, delta: DataFrame) -> DataFrame:
+    """The distinct CustomerIDs, NULL included, whose lines merging ``delta`` would change
+    in any column or in how often a line occurs.  Only the sales of accepted keys are compared."""
+    accepted = checkpointed(newest(split_conflicts(clean_batch(delta))[0]))
+    keys = accepted.select("SalesID")
+    if fits_broadcast(keys):
+        keys = F.broadcast(keys)
+    replaced = checkpointed(target.select(*STG_SALES_COLUMNS).join(keys, "SalesID", "left_semi"))
+    return (replaced.exceptAll(accepted).select("CustomerID")
+            .unionByName(accepted.exceptAll(replaced).select("CustomerID")).distinct())
+
+
 def merge_audit(target: DataFrame, delta: DataFrame) -> DataFrame:
     """What merging ``delta`` does with each of its dated keys."""
     batch = clean_batch(delta)
