@@ -149,3 +149,20 @@ def test_language_model_tells_every_context_apart(spark):
     scores = np.array([out[i] for i in range(1600)]).reshape(40, 40)
     others = np.where(np.eye(40, dtype=bool), -np.inf, scores).max(axis=1)
     assert (np.diag(scores) > others + 1).all()
+
+
+def test_chances_of_all_next_words_add_up_to_one(spark):
+    from tillroll.llm import language_model as m
+
+    rng = np.random.default_rng(6)
+    texts = [" ".join(f"w{min(int(x), 60)}" for x in rng.zipf(1.5, 80)) for _ in range(60)] + [None, ""]
+    own, words, unknown, total, size = m.learn(table(spark, [(i, t, "a") for i, t in enumerate(texts)]))
+    words = {r.word: r for r in words.collect()}
+    assert total == sum(len(m.tokens(t)) for t in texts) and len(words) == size
+    alone = sum(r.alone for r in words.values()) + unknown
+    assert abs(alone - 1) < 1e-9
+    kept = dict.fromkeys(words, 0.0)
+    for r in own.collect():
+        kept[r.before] += r.own
+    for word, r in words.items():
+        assert abs(kept[word] / (m.STRENGTH + r["count"]) + r.back * alone - 1) < 1e-9

@@ -182,10 +182,15 @@ def learn(texts: DataFrame) -> tuple[DataFrame, DataFrame, float, int, int]:
                .select("word", "count", (F.col("kinds") + F.coalesce("more_word", F.lit(0.0))).alias("guests"),
                        (F.col("follow") + F.coalesce("more_before", F.lit(0.0))).alias("tables"), "others"))
         words, unknown = parent(checkpointed(now.withColumn("outer", draw("guests", "others", F.lit(base))).drop("others")))
-    back = (STRENGTH + discount * F.col("tables")) / (STRENGTH + F.col("count"))
+    # What the pairs of a context give up has to be what its words get back: both come from the last tables.
+    more = many.where("taken > 1").groupBy(F.col("before").alias("word")).agg((F.sum("taken") - F.count(F.lit(1))).alias("more"))
+    taken = F.col("follow") + F.coalesce("more", F.lit(0.0))
+    back = (STRENGTH + discount * taken) / (STRENGTH + F.col("count"))
+    words = checkpointed(words.select("word", "count", "alone").join(first.select("word", "follow"), "word")
+                         .join(more, "word", "left").select("word", "count", "alone", back.alias("back")))
     own = (pairs.where("n = 1").withColumn("taken", F.lit(1.0)).unionByName(many)
            .select("before", "word", "n", (F.col("n") - discount * F.col("taken")).alias("own")))
-    return own, words.select("word", "count", "alone", back.alias("back")), unknown, total, size
+    return own, words, unknown, total, size
 
 
 def _frequent_part(held):
