@@ -76,3 +76,16 @@ def test_sketch_counts_small_and_large_groups_within_five_percent(spark):
     out = approx.approx_distinct_per(rows.withColumn("c", F.xxhash64("g", "c")), "g", "c")
     far = out.withColumn("true", F.when(F.col("g") < 0, 200_000).otherwise(15))
     assert far.where(F.abs(F.col("Customers") / F.col("true") - 1) > 0.05).count() == 0
+
+
+def test_star_join_with_large_dimensions_finds_hot_keys_together(spark):
+    rows = [(i, 1 if i % 2 else i, i % 7 or None) for i in range(300)]
+    fact = spark.createDataFrame(rows, "id bigint, a bigint, b bigint")
+    hot = joins.hot_keys_of(fact, ["a", "b"], 0.1)
+    assert hot["a"] == [1] and sorted(hot["b"]) == [1, 2, 3, 4, 5, 6]
+    dims = [(spark.createDataFrame([(i, f"{name}{i}") for i in range(0, 300, 1 + (name == "y"))], f"k bigint, {name} string"), key, "k")
+            for name, key in (("x", "a"), ("y", "b"))]
+    for how in ("inner", "left"):
+        plain = joins.lookup_joins(fact, dims, how).select("id", "x", "y")
+        salted = joins.lookup_joins(fact, dims, how, max_broadcast_rows=0, hot_share=0.1).select("id", "x", "y")
+        assert sorted(map(repr, salted.collect())) == sorted(map(repr, plain.collect()))

@@ -51,3 +51,10 @@ def test_infer_record_schema(spark):
     assert got == {"k": ("INTEGER", "NULLABLE"), "tags": ("STRING", "REPEATED"),
                    "loc": ("RECORD", "NULLABLE"), "loc.lat": ("FLOAT", "NULLABLE"),
                    "ok": ("BOOLEAN", "NULLABLE")}
+
+
+def test_lookups_survive_their_seed_files(spark, sf0001):
+    from tillroll.plans import runs
+
+    assert {tuple(r) for r in runs.lookup_seeds(spark, sf0001).collect()} == {
+        ("categories", 12, 0), ("cities", 120, 0), ("countries", 40, 0)}

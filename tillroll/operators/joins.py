@@ -57,18 +57,38 @@ def hot_keys(fact: DataFrame, key: str, share: float = HOT_SHARE) -> list:
     return [r[key] for r in counts.where(F.col(key).isNotNull() & (F.col("count") >= share * total)).collect()]
 
 
+def hot_keys_of(fact: DataFrame, keys: list[str], share: float = HOT_SHARE) -> dict[str, list]:
+    """``hot_keys`` of several integer columns, from one pass over the fact rows."""
+    named = F.explode(F.array(*[F.struct(F.lit(k).alias("key"), F.col(k).cast("bigint").alias("value")) for k in keys]))
+    counts = checkpointed(fact.select(named.alias("k")).groupBy("k.key", "k.value").count())
+    total = (counts.agg(F.sum("count")).first()[0] or 0) / len(keys)
+    found = counts.where(F.col("value").isNotNull() & (F.col("count") >= share * total)).collect()
+    return {k: [r["value"] for r in found if r["key"] == k] for k in keys}
+
+
 def lookup_join(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str | None = None,
                 how: str = "inner", max_broadcast_rows: int = MAX_BROADCAST_ROWS,
                 hot_share: float = HOT_SHARE, salt_buckets: int = SALT_BUCKETS) -> DataFrame:
     """Equi-join ``fact`` to a lookup ``dim`` on one key, keeping fact columns
     first.  ``how`` is ``inner`` or ``left``.  The dim key column is dropped."""
-    dim_key = dim_key or fact_key
-    if dim_key != fact_key:
-        dim = dim.withColumnRenamed(dim_key, fact_key)
-    if fits_broadcast(dim, max_broadcast_rows):
-        return fact.join(F.broadcast(dim), on=fact_key, how=how)
-    hot = hot_keys(fact, fact_key, hot_share)
-    return salted_join(fact, dim, fact_key, hot, how, salt_buckets)
+    return lookup_joins(fact, [(dim, fact_key, dim_key or fact_key)], how, max_broadcast_rows, hot_share, salt_buckets)
+
+
+def lookup_joins(fact: DataFrame, dims: list[tuple[DataFrame, str, str]], how: str = "inner",
+                 max_broadcast_rows: int = MAX_BROADCAST_ROWS, hot_share: float = HOT_SHARE,
+                 salt_buckets: int = SALT_BUCKETS) -> DataFrame:
+    """``lookup_join`` with several lookups, each as (dim, fact key, dim key).  The hot keys
+    for those too large to broadcast are found together, before any join."""
+    dims = [(dim.withColumnRenamed(dim_key, key) if dim_key != key else dim, key) for dim, key, dim_key in dims]
+    small = [fits_broadcast(dim, max_broadcast_rows) for dim, _ in dims]
+    large = [key for (_, key), fits in zip(dims, small) if not fits]
+    hot = hot_keys_of(fact, large, hot_share) if len(large) > 1 else {k: hot_keys(fact, k, hot_share) for k in large}
+    for (dim, key), fits in zip(dims, small):
+        if fits:
+            fact = fact.join(F.broadcast(dim), on=key, how=how)
+        else:
+            fact = salted_join(fact, dim, key, hot[key], how, salt_buckets)
+    return fact
 
 
 def salted_join(fact: DataFrame, dim: DataFrame, key: str, hot: list, how: str = "inner",

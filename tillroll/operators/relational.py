@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.joins import lookup_join
+from tillroll.operators.joins import lookup_join, lookup_joins
 
 
 def drop_incomplete(df: DataFrame) -> DataFrame:
@@ -31,10 +31,7 @@ def join_snowflake(entity: DataFrame, lookups: list[tuple[DataFrame, str]]) -> D
 def join_star(fact: DataFrame, dims: list[tuple[DataFrame, str, str]], how: str = "inner",
               **join_opts) -> DataFrame:
     """Join a fact table to several dimensions, each as (dim, fact key, dim key)."""
-    out = fact
-    for dim, fact_key, dim_key in dims:
-        out = lookup_join(out, dim, fact_key, dim_key, how=how, **join_opts)
-    return out
+    return lookup_joins(fact, dims, how, **join_opts)
 
 
 def join_role_playing(df: DataFrame, dim: DataFrame, key: str, value: str,

@@ -18,7 +18,7 @@ from tillroll.operators import gold, recommend, segmentation, silver
 from tillroll.operators.joins import fits_broadcast
 from tillroll.operators.silver import STG_SALES_COLUMNS
 from tillroll.plans.models import AS_OF, Models
-from tillroll.sources import landing, merge
+from tillroll.sources import files, landing, merge
 from tillroll.sources.sinks import append_sink, materialize, overwrite_sink, partitioned_write, read_partitioned
 from tillroll.sources.tables import RAW_NAMES, RawTables, path_exists
 
@@ -62,6 +62,21 @@ def elt_daily_run(spark: SparkSession, source_dir: str, warehouse: str,
     return counts
 
 
+def lookup_seeds(spark: SparkSession, source_dir: str, out: str) -> DataFrame:
+    """Export the lookup tables as CSV seeds, load them with their declared types, and report
+    each table's rows and how many of them the seed lost or changed."""
+    raw, report = RawTables(spark, source_dir), None
+    for name in LOOKUPS:
+        files.seed_export(raw.read(name), f"{out}/seeds/{name}.csv", name)
+        loaded = files.seed_load(spark, f"{out}/seeds/{name}.csv", name, f"{out}/lookups/grocery_{name}")
+        lost = raw.read(name).select(*loaded.columns).exceptAll(loaded).withColumn("lost", F.lit(1)).select("lost")
+        row = loaded.select(F.lit(0).alias("lost"), F.lit(1).alias("held")).unionByName(lost, allowMissingColumns=True) \
+            .agg(F.count("held").alias("RowCount"), F.coalesce(F.sum("lost"), F.lit(0)).alias("ChangedRows")) \
+            .select(F.lit(name).alias("TableName"), "RowCount", "ChangedRows")
+        report = row if report is None else report.unionByName(row)
+    return report
+
+
 def landed_files_to_marts(spark: SparkSession, source_dir: str, warehouse: str,
                           as_of: dt.date = AS_OF) -> DataFrame:
     """Append newly landed sales and customer files to the warehouse's raw tables and

@@ -394,6 +394,11 @@ def elt_daily_run(spark: SparkSession, source_dir: str) -> DataFrame:
     return jobs.elt_daily_run(spark, source_dir, run_dir(spark, "elt_daily_run"))
 
 
+def lookup_seeds(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The lookup tables after a round trip through CSV seed files, with the rows it changed."""
+    return jobs.lookup_seeds(spark, source_dir, run_dir(spark, "lookup_seeds"))
+
+
 def landed_files_to_marts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Landed files appended to the raw tables, and what all tables built on them then hold."""
     return jobs.landed_files_to_marts(spark, source_dir, run_dir(spark, "landed_files_to_marts"))

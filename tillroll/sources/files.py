@@ -5,8 +5,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from tillroll.sources.records import record_fields
 from tillroll.sources.schemas import LOAD_SCHEMAS
 from tillroll.sources.sinks import overwrite_sink
 
@@ -20,6 +20,13 @@ def csv_load(spark: SparkSession, path: str, table: str, mode: str = "FAILFAST")
             .csv(path))
 
 
+def seed_export(df: DataFrame, path: str, table: str) -> None:
+    """Write a lookup as CSV that ``csv_load`` reads back, columns in the declared order,
+    for people to keep and edit.  NULLs are empty fields and empty texts quoted."""
+    (df.select(*LOAD_SCHEMAS[table].names).write.mode("overwrite").option("header", True).option("escape", '"')
+     .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS").csv(path))
+
+
 def seed_load(spark: SparkSession, path: str, table: str, target: str) -> DataFrame:
     """Load a small lookup CSV with its declared column types, replacing any
     earlier copy at ``target``, and return the written table."""
@@ -42,31 +49,8 @@ def file_arrival(expected: DataFrame, files: DataFrame) -> DataFrame:
         "FileName", F.col("path").isNotNull().alias("Arrived"), "length")
 
 
-def _type_name(dt: T.DataType) -> str:
-    if isinstance(dt, T.StructType):
-        return "RECORD"
-    return {T.LongType(): "INTEGER", T.DoubleType(): "FLOAT", T.BooleanType(): "BOOLEAN",
-            T.StringType(): "STRING"}.get(dt, dt.simpleString().upper())
-
-
-def _fields(schema: T.StructType, prefix: str = ""):
-    for f in schema.fields:
-        dt, mode = f.dataType, "NULLABLE"
-        if isinstance(dt, T.ArrayType):
-            dt, mode = dt.elementType, "REPEATED"
-        path = f"{prefix}{f.name}"
-        yield path, _type_name(dt), mode
-        if isinstance(dt, T.StructType):
-            yield from _fields(dt, path + ".")
-
-
 def infer_record_schema(records: DataFrame, column: str) -> DataFrame:
     """One row per field path of JSON records in ``column``: its type
     (INTEGER, FLOAT, BOOLEAN, STRING, RECORD) and mode (NULLABLE, or
-    REPEATED for arrays).  Spark's JSON reader infers and merges the schema
-    over all records in parallel; only the merged schema reaches the driver."""
-    spark = records.sparkSession
-    schema = spark.read.json(records.select(column).where(F.col(column).isNotNull())
-                             .rdd.map(lambda r: r[0])).schema
-    rows = [(p, t, m) for p, t, m in _fields(schema) if p != "_corrupt_record"]
-    return spark.createDataFrame(rows, "FieldPath string, FieldType string, Mode string")
+    REPEATED for arrays)."""
+    return record_fields(records, column).select("FieldPath", "FieldType", "Mode")
