@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import approx, behaviour, companions, forecast, prices, quality, recommend, reports, segmentation
+from tillroll.operators import approx, behaviour, companions, forecast, prices, quality, recommend, reports, returning, segmentation
 from tillroll.operators.gold import SALES_SUMMARY_COLUMNS
 from tillroll.operators.joins import lookup_join
 from tillroll.operators.silver import STG_SALES_COLUMNS, latest_product_versions
@@ -241,6 +241,11 @@ def category_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     return forecast.category_demand_forecast(m.stg_sales, m.dim_products, m.raw.categories)
 
 
+def customer_return_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each customer's chance of buying again in the log's last four weeks, beside the outcome."""
+    return returning.customer_return_forecast(Models(spark, source_dir).stg_sales)
+
+
 def product_companions(spark: SparkSession, source_dir: str) -> DataFrame:
     """The three products most often found in one basket with each product."""
     return companions.product_companions(Models(spark, source_dir).stg_sales)
