@@ -15,12 +15,72 @@ def test_blocks_of_broken_markup():
 
 
 def test_head_without_end_tag():
-    from tillroll.llm.page_text import blocks
+    from tillroll.llm.page_text import Path, blocks
 
     head = "<html><head><meta charset=utf-8><title>T</title><template><div>no</div></template>\n"
     for rest in ("<body><p>Text", "<p>Text", "Text", "<img src=x>Text", "</head><body>Text"):
         assert [b.text for b in blocks(head + rest)] == ["Text"]
-    assert "head" not in blocks(head + "<body><p>Text")[0].path
+    assert blocks(head + "<body><p>Text")[0].path == Path().under(("html", "body", "p"))
+
+
+def test_end_tags_left_out():
+    from tillroll.llm.page_text import Path, blocks
+
+    page = "<ul class=x><li>a<ul><li>b<li>c</ul><li>d</ul><table><tr><td>e<td>f<tr><th>g</table><dl><dt>h<dd>i</dl>j"
+    under = {"a": "ul x li", "b": "ul x li ul li", "c": "ul x li ul li", "d": "ul x li", "e": "table tr td", "f": "table tr td",
+             "g": "table tr th", "h": "dl dt", "i": "dl dd", "j": ""}
+    assert {b.text: b.path for b in blocks(page)} == {k: Path().under(v.split()) for k, v in under.items()}
+
+
+@pytest.mark.parametrize("piece, text", [("<li>x", "x"), ("<div>x", "x"), ("<b>x<div></div>", "x"), ("<a ", None), ("<! ", None),
+                                         ('<a b="', None), ("</p>", None), ("<td>x", "x")])
+def test_long_pages_without_end_tags(piece, text):
+    import time
+
+    from tillroll.llm.page_text import blocks
+
+    start = time.process_time()
+    found = blocks("before" + piece * (1_000_000 // len(piece)))
+    assert time.process_time() - start < 30  # seconds here; minutes if each piece searched the rest of the page
+    assert found[0].text.startswith("before") and (text is None or found[-1].text == text)
+
+
+def test_labeller_gradients_match_differences():
+    from tillroll.llm.page_text import PATH_SIZE, WORD_SIZE, Labeller, padded
+
+    rng = np.random.default_rng(4)
+    model = Labeller()
+    model.weights = [w.astype(np.float64) for w in model.weights]
+    x, mask = padded([rng.normal(size=(n, PATH_SIZE + WORD_SIZE + 5)) for n in (5, 2)])
+    labels = rng.integers(0, 2, size=x.shape[:2]).astype(float)
+
+    def loss():
+        guess = model.forward(x, mask)[1].astype(np.float64)
+        return -(mask[..., 0] * (labels * np.log(guess) + (1 - labels) * np.log(1 - guess))).sum() / mask.sum()
+
+    for weights, slopes in zip(model.weights, model.gradients(x, mask, labels)):
+        for at in rng.integers(0, weights.size, size=6):
+            old, step = weights.flat[at], 0.02
+            weights.flat[at] = old + step
+            up = loss()
+            weights.flat[at] = old - step
+            down = loss()
+            weights.flat[at] = old
+            assert abs((up - down) / (2 * step) - slopes.flat[at]) < 1e-3
+
+
+def test_main_text_of_a_table_of_pages(spark):
+    from tillroll.llm import page_text as p
+
+    text = ["This is a sentence of the story number %d, which goes on for a while." % i for i in range(40)]
+    page = "<html><body><nav><ul><li><a>Home</a></ul></nav><article><h1>Title of it</h1>%s</article><footer>Imprint</footer></body></html>"
+    model = p.fit([page % "".join(f"<p>{t}</p>" for t in text[i:i + 5]) for i in range(30)])
+    full = page % f"<p>{text[0]}<p>{text[1]}"
+    rows = spark.createDataFrame([(1, full, "x"), (2, None, "y"), (3, "", None), (1, full, "x")], "page_id long, html string, text string")
+    got = rows.select("page_id", "text", p.text_column("html", model).alias("main")).collect()
+    want = "\n\n".join(["Title of it", text[0], text[1]])
+    assert sorted((r.page_id, r.main) for r in got) == [(1, want), (1, want), (2, ""), (3, "")]
+    assert rows.limit(0).select(p.text_column("html", model)).count() == 0
 
 
 def test_labeller_finds_main_text_in_unseen_layouts():

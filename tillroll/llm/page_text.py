@@ -16,8 +16,10 @@ from __future__ import annotations
 
 import html as entities
 import re
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 from zlib import crc32
 
 import numpy as np
@@ -41,58 +43,129 @@ IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script st
 RAW = frozenset("script style title textarea iframe noscript".split())
 #: What an article may hold that is not its text.
 ASIDE = re.compile(r"^(nav|aside|header|footer|form|menu|dialog)$|comment|sidebar|advert|\bad\b|notice|cookie|promo|menu|share|related")
-_MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>", re.S)
+#: Elements whose end tag may be left out, with those that they end when they start.
+ENDED_BY = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td", "th"), "th": ("td", "th"),
+            "tr": ("tr",), "tbody": ("thead", "tbody"), "tfoot": ("thead", "tbody"), "option": ("option",)}
+#: They end only those of their own list or table.
+HOLDERS = ("ul", "ol", "menu", "dl", "table", "select")
+# A tag that never ends reaches to the end of the page, so no part of a page is searched twice.
+_MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)"
+                     r"|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*+(?:\"[^\"]*\"|'[^']*')|[^>])*+)(?:>|\Z)", re.S)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 
+@lru_cache(1 << 16)
+def _place(name: str) -> int:
+    return 1 << crc32(name.encode("utf-8", "replace")) % PATH_SIZE
+
+
+@lru_cache(1 << 16)
+def _is_aside(name: str) -> bool:
+    return bool(ASIDE.search(name))
+
+
+@dataclass(frozen=True, slots=True)
+class Path:
+    """What is known of the tags and class names above a block, however many they are: their hashed
+    places as bits, whether an article is among them, and whether something aside lies within it."""
+    bits: int = 0
+    article: bool = False
+    aside: bool = False
+
+    def under(self, names: Iterable[str]) -> Path:
+        bits, article, aside = self.bits, self.article, self.aside
+        for name in names:
+            bits |= _place(name)
+            if name in ("article", "main"):
+                article, aside = True, False
+            else:
+                aside = aside or _is_aside(name)
+        return Path(bits, article, aside)
+
+
 @dataclass
 class Block:
-    path: tuple[str, ...]
+    path: Path
     text: str
     linked: float = 0.0
 
 
+class _OpenTags:
+    """The elements open at some place of a page, each with the path down to it.  Every question about
+    them is answered without going through them, so deep and unclosed nesting costs no more."""
+
+    def __init__(self):
+        self.tags: list[str] = []
+        self.paths = [Path()]
+        self.at: dict[str, list[int]] = defaultdict(list)
+        self.blocks: list[int] = []
+        self.unseen = 0
+
+    def open(self, tag: str, names: list[str]) -> None:
+        self.at[tag].append(len(self.tags))
+        if tag not in INLINE:
+            self.blocks.append(len(self.tags))
+        self.tags.append(tag)
+        self.paths.append(self.paths[-1] if tag in INLINE else self.paths[-1].under((tag, *names)))
+        self.unseen += tag in UNSEEN
+
+    def close(self, tag: str, above: int = -1) -> None:
+        """Close the innermost ``tag``, if it is open further in than ``above``, with all inside it."""
+        if not self.at[tag] or self.at[tag][-1] <= above:
+            return
+        for i in range(len(self.tags) - 1, self.at[tag][-1] - 1, -1):
+            inner = self.tags.pop()
+            self.paths.pop()
+            self.at[inner].pop()
+            if inner not in INLINE:
+                self.blocks.pop()
+            self.unseen -= inner in UNSEEN
+
+    def make_room(self, tag: str) -> None:
+        """Close what ends where the block ``tag`` starts."""
+        if self.blocks and self.tags[self.blocks[-1]] == "p":
+            self.close("p")
+        if tag in ENDED_BY:
+            holder = max(self.at[h][-1] if self.at[h] else -1 for h in HOLDERS)
+            for other in ENDED_BY[tag]:
+                self.close(other, holder)
+
+    def end_head(self) -> None:
+        if self.tags and self.tags[-1] == "head":
+            self.close("head")
+
+
 def blocks(page: str | None) -> list[Block]:
-    """The text blocks of a page, with tags and class names above them.
+    """The text blocks of a page, with the path of tags and class names above them.
 
     Character references are decoded and white space is reduced to single spaces.
-    Scripts, styles and comments are left out."""
+    Scripts, styles and comments are left out.  Time and memory grow with the length of the
+    page, also where tags are never closed."""
     found: list[Block] = []
     page = page or ""
-    stack: list[tuple[str, tuple[str, ...]]] = []
+    stack = _OpenTags()
     parts: list[str] = []
-    linked = unseen = 0
+    linked = 0
 
     def flush():
         nonlocal linked
         if parts:
             text = " ".join("".join(parts).split())
             if text:
-                path = tuple(name for tag, names in stack if tag not in INLINE for name in names)
-                found.append(Block(path, text, min(1.0, linked / len(text))))
+                found.append(Block(stack.paths[-1], text, min(1.0, linked / len(text))))
             parts.clear()
         linked = 0
 
-    def end_head():
-        if stack and stack[-1][0] == "head":
-            close(len(stack) - 1)
-
     def add(raw: str):
         nonlocal linked
         if raw.strip():
-            end_head()
-        if raw and not unseen:
+            stack.end_head()
+        if raw and not stack.unseen:
             text = entities.unescape(raw)
             parts.append(text)
-            if any(tag == "a" for tag, _ in stack[-4:]):
+            if "a" in stack.tags[-4:]:
                 linked += len(text.strip())
 
-    def close(to: int):
-        nonlocal unseen
-        for tag, _ in stack[to:]:
-            unseen -= tag in UNSEEN
-        del stack[to:]
-
     at = 0
     while match := _MARKUP.search(page, at):
         add(page[at:match.start()])
@@ -104,24 +177,17 @@ def blocks(page: str | None) -> list[Block]:
             flush()
         elif tag == "br":
             parts.append(" ")
-        if not match[1] and tag not in IN_HEAD:
-            end_head()
         if match[1]:
-            for i in range(len(stack) - 1, -1, -1):
-                if stack[i][0] == tag:
-                    close(i)
-                    break
-        elif tag not in VOID and not match[3].endswith("/"):
+            stack.close(tag)
+            continue
+        if tag not in IN_HEAD:
+            stack.end_head()
+        if tag not in VOID and not match[3].endswith("/"):
+            names = []
             if tag not in INLINE:
-                for i in range(len(stack) - 1, -1, -1):  # a paragraph ends where the next block starts
-                    if stack[i][0] == "p":
-                        close(i)
-                        break
-                    if stack[i][0] not in INLINE:
-                        break
-            names = [n.lower() for m in _NAMES.finditer(match[3]) for n in (m[1] or m[2] or m[3] or "").split()]
-            stack.append((tag, (tag, *names)))
-            unseen += tag in UNSEEN
+                stack.make_room(tag)
+                names = [n.lower() for m in _NAMES.finditer(match[3]) for n in (m[1] or m[2] or m[3] or "").split()]
+            stack.open(tag, names)
             if tag in RAW:
                 end = re.compile(f"</{tag}", re.I).search(page, at)
                 at = end.start() if end else len(page)
@@ -133,9 +199,9 @@ def blocks(page: str | None) -> list[Block]:
 def describe(row: list[Block]) -> np.ndarray:
     """One vector for each block of a page."""
     out = np.zeros((len(row), PATH_SIZE + WORD_SIZE + 5), dtype=np.float32)
+    bits = np.frombuffer(b"".join(b.path.bits.to_bytes(PATH_SIZE // 8, "little") for b in row), dtype=np.uint8)
+    out[:, :PATH_SIZE] = np.unpackbits(bits, bitorder="little").reshape(len(row), PATH_SIZE)
     for i, block in enumerate(row):
-        for name in block.path:
-            out[i, crc32(name.encode("utf-8", "replace")) % PATH_SIZE] = 1
         words = block.text.encode("utf-8", "replace").split()
         hashed = np.bincount([crc32(w) % WORD_SIZE for w in words], minlength=WORD_SIZE)
         out[i, PATH_SIZE:-5] = hashed / len(words)
@@ -146,14 +212,9 @@ def describe(row: list[Block]) -> np.ndarray:
 
 def _marked(row: list[Block]) -> np.ndarray | None:
     """Labels by the page's own article or main tag; None without one."""
-    inside = [any(n in ("article", "main") for n in b.path) for b in row]
-    if not any(inside):
+    if not any(b.path.article for b in row):
         return None
-    labels = []
-    for block, own in zip(row, inside):
-        after = max((i for i, n in enumerate(block.path) if n in ("article", "main")), default=0)
-        labels.append(own and not any(ASIDE.search(n) for n in block.path[after + 1:]))
-    return np.array(labels)
+    return np.array([b.path.article and not b.path.aside for b in row])
 
 
 #: Paths for composed pages: around main text, its own blocks, and around everything else.
@@ -179,12 +240,12 @@ def compose(texts: list[str], short: list[str], rng) -> tuple[list[Block], np.nd
             path = (*outer, *under, *pick(kinds))
             for _ in range(rng.integers(1, 5)):
                 link = float(path[-1] == "li" and rng.random() < 0.8)
-                row.append(Block(path, pick(short) if link or rng.random() < 0.5 else pick(texts), link))
+                row.append(Block(Path().under(path), pick(short) if link or rng.random() < 0.5 else pick(texts), link))
                 labels.append(False)
 
     aside(BEFORE, 4)
     for _ in range(rng.integers(1, 12)):
-        row.append(Block((*outer, *body, *pick(LEAVES)), pick(short if rng.random() < 0.2 else texts)))
+        row.append(Block(Path().under((*outer, *body, *pick(LEAVES))), pick(short if rng.random() < 0.2 else texts)))
         labels.append(True)
         if rng.random() < 0.08:
             aside(AFTER, 2, body)
@@ -197,6 +258,10 @@ def _sigmoid(x):
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
+#: The logistic function of x is (1 + tanh(x / 2)) / 2, so one call serves all gates.
+GATE_SCALE = np.repeat(np.float32([0.5, 1.0]), [3 * HIDDEN, HIDDEN])
+
+
 class Labeller:
     """A bidirectional LSTM with one output for each block."""
 
@@ -208,30 +273,33 @@ class Labeller:
         self.weights = [draw(2, width, 4 * HIDDEN) / 2, draw(2, HIDDEN, 4 * HIDDEN), draw(2 * HIDDEN, 1),
                         np.zeros(1, dtype=np.float32)]
 
-    def _read(self, x, mask, d):
-        """States of one direction over (time, page, feature), with what learning needs."""
+    def _read(self, x, mask, d, past=None):
+        """States of one direction over (time, page, feature).  What learning needs is added to ``past``."""
         inputs = x @ self.weights[0][d]
         h = c = np.zeros((x.shape[1], HIDDEN), dtype=np.float32)
-        past = []
+        states = np.empty((*x.shape[:2], HIDDEN), dtype=np.float32)
         for t in range(len(x)):
             gates = inputs[t] + h @ self.weights[1][d]
-            i, f, o = np.split(_sigmoid(gates[:, :3 * HIDDEN]), 3, axis=1)
-            g = np.tanh(gates[:, 3 * HIDDEN:])
+            g = np.tanh(gates * GATE_SCALE)
+            opened = g[:, :3 * HIDDEN] / 2 + np.float32(0.5)
+            i, f, o, g = opened[:, :HIDDEN], opened[:, HIDDEN:2 * HIDDEN], opened[:, 2 * HIDDEN:], g[:, 3 * HIDDEN:]
             new = f * c + i * g
             top = np.tanh(new)
-            past.append((h, c, i, f, o, g, top))
+            if past is not None:
+                past.append((h, c, i, f, o, g, top))
             # Beyond a page's end the state stays empty, so the way back starts fresh.
             c, h = new * mask[t], o * top * mask[t]
-            past[-1] += (h,)
-        return past
+            states[t] = h
+        return states
 
-    def forward(self, x, mask):
-        both = [self._read(x, mask, 0), self._read(x[::-1], mask[::-1], 1)]
-        states = np.concatenate([np.stack([p[-1] for p in both[0]]), np.stack([p[-1] for p in both[1]])[::-1]], axis=2)
-        return both, states, _sigmoid(states @ self.weights[2] + self.weights[3])[..., 0]
+    def forward(self, x, mask, pasts=(None, None)):
+        """States of both directions and the chance of main text, for every block."""
+        states = np.concatenate([self._read(x, mask, 0, pasts[0]), self._read(x[::-1], mask[::-1], 1, pasts[1])[::-1]], axis=2)
+        return states, _sigmoid(states @ self.weights[2] + self.weights[3])[..., 0]
 
     def gradients(self, x, mask, labels):
-        both, states, guess = self.forward(x, mask)
+        both = [], []
+        states, guess = self.forward(x, mask, both)
         miss = ((guess - labels) * mask[..., 0] / mask.sum())[..., None].astype(np.float32)
         out = [np.zeros_like(w) for w in self.weights]
         out[2] = np.einsum("tbh,tbo->ho", states, miss)
@@ -242,7 +310,7 @@ class Labeller:
             dh = dc = np.zeros_like(past[0][0])
             deltas = np.empty((len(past), x.shape[1], 4 * HIDDEN), dtype=np.float32)
             for t in range(len(past) - 1, -1, -1):
-                h, c, i, f, o, g, top, _ = past[t]
+                h, c, i, f, o, g, top = past[t]
                 dh = (dh + up[t]) * m[t]
                 dc = dc * m[t] + dh * o * (1 - top * top)
                 deltas[t] = np.concatenate([dc * g * i * (1 - i), dc * c * f * (1 - f), dh * top * o * (1 - o),
@@ -273,7 +341,7 @@ class Labeller:
         while order:
             count = max(1, min(256, len(order), 200_000 // len(pages[order[-1]])))
             some, order = order[-count:], order[:-count]
-            guess = self.forward(*padded([pages[i] for i in some]))[2]
+            guess = self.forward(*padded([pages[i] for i in some]))[1]
             for k, i in enumerate(some):
                 out[i] = guess[:len(pages[i]), k] > 0.5
         return out
