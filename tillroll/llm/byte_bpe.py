@@ -14,6 +14,7 @@ import base64
 import os
 import re
 import uuid
+from array import array
 from collections.abc import Iterator
 from itertools import chain
 
@@ -26,6 +27,8 @@ from pyspark.sql import functions as F
 #: The split pattern that belongs to the rank files; the white space class is Unicode's.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
                  r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
+#: Fewer pieces than this of like length are merged one by one, more of them in step.
+FEW_PIECES = 24
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 #: Words remembered by each Python worker; beyond it the memory starts anew.
 MEMORY_WORDS = 300_000
@@ -44,7 +47,7 @@ def read_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
 
 
 class Merger:
-    """Merges many pieces in step, each with a segment tree of its own.
+    """Merges pieces, each with a segment tree of its own: many of like length in step, few one by one.
 
     Token ids are ranks, so the rank of joining two neighbours is the id of the
     token they make; ``pairs`` holds every pair of tokens that makes one."""
@@ -60,6 +63,7 @@ class Merger:
                     made[left * self.end + right] = rank
         self.pairs = np.array(sorted(made), dtype=np.int64)
         self.makes = np.array([made[k] for k in self.pairs.tolist()], dtype=np.int64)
+        self.made = made
 
     def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The token that two neighbours make, or ``end`` if none."""
@@ -74,6 +78,10 @@ class Merger:
         widths = np.array([max(1, (len(p) - 1).bit_length()) for p in pieces])
         for levels in np.unique(widths):
             rows = np.flatnonzero(widths == levels)
+            if len(rows) < FEW_PIECES:
+                for i in rows:
+                    out[i] = self._merge_one(pieces[i], int(levels))
+                continue
             step = max(1, (1 << 20) >> int(levels))
             for at in range(0, len(rows), step):
                 some = rows[at:at + step]
@@ -81,6 +89,41 @@ class Merger:
                     out[i] = ids
         return out
 
+    def _merge_one(self, piece: bytes, levels: int) -> bytes:
+        """The same on plain numbers: a merge in one piece alone isn't worth calls on whole arrays.
+        A change goes up the tree only as far as it changes the least rank."""
+        leaves, size, end, made = 1 << levels, len(piece), self.end, self.made
+        none = end * leaves
+        first = self.bytes[np.frombuffer(piece, dtype=np.uint8)]
+        start = np.full(2 * leaves, none, dtype=np.int64)
+        ranks = self._rank(first[:-1], first[1:])
+        start[leaves:leaves + size - 1] = np.where(ranks < end, ranks * leaves + np.arange(size - 1), none)
+        for level in range(levels - 1, -1, -1):
+            start[1 << level:2 << level] = start[2 << level:4 << level].reshape(-1, 2).min(axis=1)
+        tree, token = array("q", start.tobytes()), array("q", first.tobytes())
+        after, before = array("q", range(1, size + 1)), array("q", range(-1, size - 1))
+
+        def put(at: int, left: int, right: int) -> None:
+            rank = made.get(left * end + right) if right >= 0 else None
+            low, i = none if rank is None else rank * leaves + at, leaves + at
+            while i and tree[i] != low:
+                tree[i] = low
+                low, i = min(low, tree[i ^ 1]), i >> 1
+
+        while tree[1] < none:
+            rank, at = divmod(tree[1], leaves)
+            gone = after[at]
+            follows = after[gone]
+            token[at], token[gone], after[at] = rank, -1, follows
+            put(gone, -1, -1)
+            if follows < size:
+                before[follows] = at
+            put(at, rank, token[follows] if follows < size else -1)
+            if before[at] >= 0:
+                put(before[at], token[before[at]], rank)
+        ids = np.frombuffer(token, dtype=np.int64)
+        return ids[ids >= 0].astype(np.int32).tobytes()
+
     def _merge(self, pieces: list[bytes], levels: int) -> list[bytes]:
         leaves, n = 1 << levels, len(pieces)
         lengths = np.fromiter(map(len, pieces), dtype=np.int64, count=n)

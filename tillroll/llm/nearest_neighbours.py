@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.vectors import matrix, one_length, usable
@@ -94,8 +94,9 @@ def best_of(queries: np.ndarray, own: np.ndarray, batches, k: int) -> tuple[np.n
 
 def probes_needed(vectors: DataFrame, queries: DataFrame, k: int, tables: int, recall: float) -> int:
     """Axes to probe in each table so that ``recall`` of the true neighbours of
-    ``TRIALS`` queries are found.  Every partition returns its best ``k`` for each of
-    these queries, so what is gathered is bounded by the number of partitions."""
+    ``TRIALS`` queries are found.  Every partition finds its best ``k`` for each of
+    these queries and Spark reduces them to the best ``k`` of all, so at most ``TRIALS`` times ``k``
+    rows are gathered, however many partitions there are."""
     trial = (queries.orderBy(F.xxhash64("vec_id"), "vec_id").limit(TRIALS)).toPandas()
     if not len(trial):
         return 1
@@ -112,8 +113,9 @@ def probes_needed(vectors: DataFrame, queries: DataFrame, k: int, tables: int, r
         yield pa.RecordBatch.from_arrays([pa.array(row), pa.array(scores[row, place]), pa.array(ids[row, place])],
                                          ["q", "score", "vec_id"])
 
-    found = vectors.select("vec_id", "embedding").mapInArrow(search, "q long, score double, vec_id long").toPandas()
-    best = found.sort_values(["q", "score", "vec_id"], ascending=[True, False, True]).groupby("q").head(k)
+    place = F.row_number().over(Window.partitionBy("q").orderBy(F.desc("score"), "vec_id"))
+    best = (vectors.select("vec_id", "embedding").mapInArrow(search, "q long, score double, vec_id long")
+            .withColumn("place", place).where(F.col("place") <= k).drop("place").toPandas())
     if not len(best):
         return 1
     wanted = vectors.join(F.broadcast(vectors.sparkSession.createDataFrame(best[["vec_id"]].drop_duplicates())), "vec_id")

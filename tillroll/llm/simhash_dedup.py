@@ -31,6 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.components import linked_components
+from tillroll.llm.names import free_name
 from tillroll.session import checkpointed
 
 SHINGLE_WORDS = 3
@@ -220,10 +221,11 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
     Rows are found again by doc_id and a hash of the text.  Repeated rows are merged
     before the texts are shuffled, once, on these keys."""
     groups = near_duplicate_groups(docs, shingle_words, max_bits)
+    none, number, text = (free_name(c, docs.columns) for c in ("__none", "__id", "__text"))
     kept = (groups.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-            .groupBy("group").agg(F.first("doc_id").alias("doc_id"), F.min("text_hash").alias("__text")))
+            .groupBy("group").agg(F.first("doc_id").alias("doc_id"), F.min("text_hash").alias(text)))
     # Keys without NULL, so that merging and joining share one shuffle.
-    keys = {"__none": F.col("doc_id").isNull(), "__id": F.coalesce(F.xxhash64("doc_id"), F.lit(0))}
-    marked = docs.withColumns(keys | {"__text": F.xxhash64("text")}).dropDuplicates(["__none", "__id", "__text"])
-    wanted = kept.withColumns(keys).select("__none", "__id", "__text")
-    return marked.join(wanted, ["__none", "__id", "__text"], "left_semi").select(*docs.columns)
+    keys = {none: F.col("doc_id").isNull(), number: F.coalesce(F.xxhash64("doc_id"), F.lit(0))}
+    marked = docs.withColumns(keys | {text: F.xxhash64("text")}).dropDuplicates([none, number, text])
+    wanted = kept.withColumns(keys).select(none, number, text)
+    return marked.join(wanted, [none, number, text], "left_semi").select(*docs.columns)

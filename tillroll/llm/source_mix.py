@@ -25,6 +25,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillroll.llm.names import free_name
 from tillroll.operators.joins import fits_broadcast
 from tillroll.session import checkpointed
 
@@ -72,8 +73,8 @@ def _rank(seed: int) -> Column:
 
 def mixed(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_copies: int = MAX_COPIES,
           seed: int = 20) -> DataFrame:
-    """All rows and columns of ``docs`` (with ``doc_id``, ``text``, ``source``) and a
-    struct column ``mix`` of ``size`` (words), ``source_size``, ``target`` and
+    """All rows and columns of ``docs`` (with ``doc_id``, ``text``, ``source``) and, last, a
+    struct column ``mix`` (``_mix`` if ``docs`` has a ``mix``, and so on) of ``size`` (words), ``source_size``, ``target`` and
     ``copies`` (0 to ``max_copies``).
 
     Reruns give the same copies.  Rows equal in doc_id, source and bytes of text are
@@ -145,14 +146,16 @@ def mixed(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_copies: int =
     words = F.coalesce(F.regexp_count("_doc.text", F.lit(WORD)), F.lit(0)).cast("long")
     mix = F.struct(words.alias("size"), "_plan.source_size", "_plan.target",
                    (F.col("_plan._whole") + sampled.cast("long")).alias("copies"))
-    return held.select(*[F.col("_doc")[c].alias(c) for c in docs.columns if c != "mix"], mix.alias("mix"))
+    return held.select(*[F.col("_doc")[c].alias(c) for c in docs.columns], mix.alias(free_name("mix", docs.columns)))
 
 
 def take_copies(docs: DataFrame) -> DataFrame:
     """The rows that the mix of ``mixed`` takes, each as often as it is taken,
     with the columns of the mixed table."""
-    times = F.explode(F.expr("array_repeat(0, int(mix.copies))"))
-    return docs.where("mix.copies > 0").withColumn("_copy", times).drop("_copy", "mix")
+    *own, mix = docs.columns
+    copies, name = F.col(mix)["copies"], free_name("_copy", docs.columns)
+    times = F.explode(F.array_repeat(F.lit(0), copies.cast("int")))
+    return docs.where(copies > 0).withColumn(name, times).select(*own)
 
 
 def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
