@@ -1,8 +1,8 @@
 """Product recommendations from purchase counts with implicit-feedback ALS.
 
 Interactions are counted per (customer, product) with one grouped aggregate.
-``ALS`` trains on them and ``recommendForAllUsers`` scores every customer
-against the catalogue in blocks, keeping the top products per customer.
+``ALS`` trains on them, and each customer's best products are found longest factors
+first, which spares scoring most pairs.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from tillroll.functions import columns as C
+from tillroll.operators.best_products import top_products
 from tillroll.operators.joins import lookup_join
 from tillroll.operators.relational import distinct_rows, join_role_playing
 from tillroll.operators.silver import customer_names
@@ -82,9 +83,8 @@ def als_fit(interactions: DataFrame, seed: int = SEED):
 def recommend_top_n(model, n: int = TOP_N, users: DataFrame | None = None) -> DataFrame:
     """The ``n`` best products for every trained customer (or for ``users``),
     spread into ``recommend_1..n``, best first."""
-    recs = model.recommendForAllUsers(n) if users is None else model.recommendForUserSubset(users, n)
-    return recs.select(F.col("CustomerID").cast("bigint").alias("CustomerID"),
-                       *C.flatten_top_n("recommendations", "ProductID", n, "recommend_"))
+    return top_products(model, n, users).select(F.col("CustomerID").cast("bigint").alias("CustomerID"),
+                                                *C.flatten_top_n("recommendations", "ProductID", n, "recommend_"))
 
 
 def fct_recommend(freq: DataFrame, n: int = TOP_N, seed: int = SEED) -> DataFrame:
@@ -148,7 +148,7 @@ def holdout_eval(stg: DataFrame, n: int = TOP_N, seed: int = SEED) -> DataFrame:
     freq = checkpointed(purchase_frequency(train))
     model = als_fit(freq, seed)
     users = eligible.select(F.col("CustomerID").cast("int").alias("CustomerID"))
-    recs = model.recommendForUserSubset(users, n).select(
+    recs = top_products(model, n, users).select(
         F.col("CustomerID").cast("bigint").alias("CustomerID"),
         F.explode(F.col("recommendations.ProductID")).alias("ProductID"))
     hits = (recs.withColumn("ProductID", F.col("ProductID").cast("bigint"))
