@@ -138,3 +138,19 @@ def test_rewrite_cost_matches_the_merge(spark, frames, tmp_path):
         assert rows_before == counts_before.get(day, 0)
         assert rows_after == counts_after.get(day, 0)
     assert cost[dt.date(2018, 1, 3)] == (1, 0)
+
+
+def test_many_keys_are_filtered_day_by_day(spark, frames, tmp_path, monkeypatch):
+    raw, delta = frames
+    clean = clean_sales(raw).select(*STG_SALES_COLUMNS)
+    expect = brute_force([tuple(r) for r in clean.collect()], [tuple(r) for r in clean_sales(delta).collect()])
+    audit = sorted(map(tuple, merge.merge_audit(clean, delta).collect()))
+    target = _setup(spark, raw, tmp_path)
+    monkeypatch.setattr(merge, "MAX_BROADCAST_ROWS", 1)
+    monkeypatch.setattr(merge, "fits_broadcast", lambda df: False)
+    found = merge.days_with_keys(clean, clean_sales(delta).select("SalesID"))
+    groups = [(days, keys.count()) for days, keys in merge.day_groups(found)]
+    assert groups == [([dt.date(2018, 1, 1)], 3), ([dt.date(2018, 1, 3)], 1)]
+    assert sorted(map(tuple, merge.merge_audit(clean, delta).collect())) == audit
+    merge.merge_batch(spark, target, delta, str(tmp_path / "work"))
+    assert _rows(spark, target, raw) == expect

@@ -31,13 +31,15 @@ change the table either.  The merge assumes a single writer.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillroll.operators.joins import fits_broadcast
+from tillroll.operators.joins import MAX_BROADCAST_ROWS, fits_broadcast
 from tillroll.operators.silver import STG_SALES_COLUMNS, clean_sales
-from tillroll.session import checkpointed
+from tillroll.session import run_dir, saved
 from tillroll.sources.sinks import partitioned_write
 from tillroll.sources.tables import path_exists
 
@@ -86,6 +88,44 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
     return spark.read.schema(schema).parquet(path).select(*STG_SALES_COLUMNS)
 
 
+def days_with_keys(target: DataFrame, keys: DataFrame) -> DataFrame:
+    """``SalesID`` and ``SalesDay`` of the rows of ``target`` that have one of the ``keys``."""
+    if fits_broadcast(keys):
+        keys = F.broadcast(keys)
+    return saved(target.select("SalesID", "SalesDay").join(keys, "SalesID", "left_semi"), "days_with_keys")
+
+
+def day_groups(found: DataFrame, days: list | None = None, most: int | None = None) -> Iterator[tuple[list, DataFrame]]:
+    """Split ``days`` (or those of ``found``, see ``days_with_keys``) into groups that hold at
+    most ``most`` found rows each, and give each group's keys.
+
+    These few keys are broadcast, so the table is filtered where it lies, however many keys
+    there are in all.  Only a single day with more than ``most`` is left to a shuffled join."""
+    most = MAX_BROADCAST_ROWS if most is None else most
+    counts = {r["SalesDay"]: r["count"] for r in found.groupBy("SalesDay").count().collect()}
+    groups: list[list] = [[]]
+    size = 0
+    for day in sorted(counts) if days is None else days:
+        size += counts.get(day, 0)
+        if groups[-1] and size > most:
+            groups.append([])
+            size = counts.get(day, 0)
+        groups[-1].append(day)
+    for group in groups:
+        keys = found.where(F.col("SalesDay").isin(group)).select("SalesID")
+        yield group, F.broadcast(keys) if sum(counts.get(d, 0) for d in group) <= most else keys
+
+
+def rows_with_keys(target: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of ``target`` that have one of the ``keys``, written once."""
+    if fits_broadcast(keys):
+        return saved(target.join(F.broadcast(keys), "SalesID", "left_semi"), "rows_with_keys")
+    path = run_dir(target.sparkSession, "rows_with_keys")
+    for days, some in day_groups(days_with_keys(target, keys)):
+        target.where(F.col("SalesDay").isin(days)).join(some, "SalesID", "left_semi").write.mode("append").parquet(path)
+    return target.sparkSession.read.schema(target.schema).parquet(path)
+
+
 def merge_batch(spark: SparkSession, target_path: str, delta: DataFrame, work_dir: str,
                 stop_after_days: int | None = None, days_per_job: int = 32) -> dict:
     """Merge ``delta`` into the day-partitioned table at ``target_path``.
@@ -94,9 +134,11 @@ def merge_batch(spark: SparkSession, target_path: str, delta: DataFrame, work_di
     running again with the same folder resumes an interrupted merge.
     ``stop_after_days`` stops the run after replacing that many days, to
     rehearse a restart.  Returns counts of what was done."""
-    accepted, rejected = split_conflicts(clean_batch(delta))
+    batch = clean_batch(delta)
+    planned = path_exists(spark, f"{work_dir}/plan")
+    accepted, rejected = split_conflicts(batch if planned else saved(batch, "batch"))
     accepted = newest(accepted)
-    if not path_exists(spark, f"{work_dir}/plan"):
+    if not planned:
         rejected.write.mode("overwrite").parquet(f"{work_dir}/quarantine")
         if not path_exists(spark, target_path):
             # Nothing to replace yet: the accepted rows are the whole table.  A
@@ -117,14 +159,15 @@ def replace_keys(spark: SparkSession, target_path: str, keys: DataFrame, rows: D
     staged_path, plan_path, done_path = (f"{work_dir}/{name}" for name in ("staged", "plan", "done"))
     if not path_exists(spark, plan_path):
         target = read_table(spark, target_path, schema)
-        keys = checkpointed(keys.distinct())
-        if fits_broadcast(keys):
-            keys = F.broadcast(keys)  # the table is then filtered where it lies
-        old_days = target.join(keys, "SalesID", "left_semi").select("SalesDay")
-        days = old_days.union(rows.select("SalesDay")).distinct()
+        rows = saved(rows, "rows")
+        found = days_with_keys(target, saved(keys.distinct(), "keys"))
+        days = found.select("SalesDay").union(rows.select("SalesDay")).distinct()
         day_list = sorted(r["SalesDay"] for r in days.collect())
-        in_days = target.where(F.col("SalesDay").isin(day_list))
-        partitioned_write(merged_rows(in_days, rows, keys), staged_path)
+        mode = "overwrite"
+        for group, some in day_groups(found, day_list):
+            in_days = F.col("SalesDay").isin(group)
+            partitioned_write(merged_rows(target.where(in_days), rows.where(in_days), some), staged_path, mode=mode)
+            mode = "append"
         written = spark.read.schema(schema).parquet(staged_path)
         filled = {r["SalesDay"] for r in written.select("SalesDay").distinct().collect()}
         # The plan is written last: its presence means staging is complete.
@@ -163,11 +206,8 @@ def replace_keys(spark: SparkSession, target_path: str, keys: DataFrame, rows: D
 def changed_customers(target: DataFrame, delta: DataFrame) -> DataFrame:
     """The distinct CustomerIDs, NULL included, whose lines merging ``delta`` would change
     in any column or in how often a line occurs.  Only the sales of accepted keys are compared."""
-    accepted = checkpointed(newest(split_conflicts(clean_batch(delta))[0]))
-    keys = accepted.select("SalesID")
-    if fits_broadcast(keys):
-        keys = F.broadcast(keys)
-    replaced = checkpointed(target.select(*STG_SALES_COLUMNS).join(keys, "SalesID", "left_semi"))
+    accepted = saved(newest(split_conflicts(clean_batch(delta))[0]), "accepted")
+    replaced = rows_with_keys(target.select(*STG_SALES_COLUMNS), accepted.select("SalesID"))
     return (replaced.exceptAll(accepted).select("CustomerID")
             .unionByName(accepted.exceptAll(replaced).select("CustomerID")).distinct())
 
