@@ -214,12 +214,12 @@ def changed_customers(target: DataFrame, delta: DataFrame) -> DataFrame:
 
 def merge_audit(target: DataFrame, delta: DataFrame) -> DataFrame:
     """What merging ``delta`` does with each of its dated keys."""
-    batch = clean_batch(delta)
+    batch = saved(clean_batch(delta), "batch")
     per_key = batch.groupBy("SalesID").agg(
         F.count(F.lit(1)).alias("BatchRows"), F.max("SalesDay").alias("_day"))
     single = batch.join(per_key.where(F.col("BatchRows") == 1).select("SalesID"), "SalesID", "left_semi")
     b = single.select(*[F.col(c).alias(f"_b_{c}") for c in STG_SALES_COLUMNS])
-    t = target.join(per_key.select("SalesID"), "SalesID", "left_semi")
+    t = rows_with_keys(target, batch.select("SalesID").distinct())
     same = None
     for c in STG_SALES_COLUMNS:
         eq = F.col(c).eqNullSafe(F.col(f"_b_{c}"))
