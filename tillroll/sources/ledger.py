@@ -27,8 +27,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.operators.silver import STG_SALES_COLUMNS
-from tillroll.session import checkpointed
-from tillroll.sources.merge import clean_batch, merge_batch, newest, read_table, replace_keys, split_conflicts
+from tillroll.session import saved
+from tillroll.sources.merge import clean_batch, merge_batch, newest, read_table, replace_keys, rows_with_keys, split_conflicts
 from tillroll.sources.sinks import append_sink, overwrite_sink
 from tillroll.sources.tables import path_exists
 
@@ -105,12 +105,12 @@ class SalesLedger:
         path = f"{self.folder}/versions/Run={run}"
         if path_exists(self.spark, path):  # a stopped run wrote it before it changed the table
             return
-        accepted = checkpointed(split_conflicts(clean_batch(waiting))[0])
+        accepted = saved(split_conflicts(saved(clean_batch(waiting), "batch"))[0], "accepted")
         keys = accepted.select("SalesID").distinct()
         earlier = self._versions()
         if earlier is not None:
             keys = keys.join(earlier.select("SalesID"), "SalesID", "left_anti")
-        before = read_table(self.spark, self.target, accepted.drop("Delivery").schema).join(keys, "SalesID", "left_semi")
+        before = rows_with_keys(read_table(self.spark, self.target, accepted.drop("Delivery").schema), keys)
         overwrite_sink(accepted.unionByName(before.withColumn("Delivery", F.lit(0).cast("bigint"))), path)
 
     def withdraw(self, rows: DataFrame) -> bool:
