@@ -166,3 +166,19 @@ def test_chances_of_all_next_words_add_up_to_one(spark):
         kept[r.before] += r.own
     for word, r in words.items():
         assert abs(kept[word] / (m.STRENGTH + r["count"]) + r.back * alone - 1) < 1e-9
+
+
+def test_language_model_packs_every_token(spark):
+    from pyspark.sql import functions as F
+    from tillroll.llm import language_model as m
+
+    rng = np.random.default_rng(8)
+    texts = [" ".join(f"w{int(x)}" for x in rng.zipf(1.3, 400) % 5000) for _ in range(200)] + [None, ""]
+    dealt = m.deal(table(spark, [(i, t, "a") for i, t in enumerate(texts)]), F.col("doc_id") % 2 == 0).collect()
+    sizes = {r.row: r.tokens for r in dealt if r.packed is None}
+    assert sorted(sizes.values()) == sorted(len(m.tokens(t)) for t in texts)
+    packed = [r.packed for r in dealt if r.packed is not None]
+    row, before, word = map(np.concatenate, zip(*map(m._unpack, packed)))
+    assert dict(zip(*(x.tolist() for x in np.unique(row, return_counts=True)))) == sizes
+    assert sorted(before) == sorted(word) and len(np.unique(word)) == len({w for t in texts for w in m.tokens(t)})
+    assert sum(map(len, packed)) < 8 * len(word)

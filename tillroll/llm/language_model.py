@@ -9,29 +9,32 @@ Seatings are drawn by Gibbs sampling.  In each round the customers of a pair of
 leave their tables and are seated again one after the other, given everybody else's
 tables; a pair seen once always has one table.  The last round averages several draws.
 
-Words are known by 64-bit digests.  Pairs are counted in each task before they are
-shuffled, and pairs, words and contexts stay tables that are joined, so the model grows
-with the corpus and only sums over all words pass through Spark's driver.  For scoring,
-the most frequent pairs (at most ``FREQUENT_PAIRS``) go to every executor; all others
-are joined, so every count and probability is exact.
+Words are known by 64-bit digests, or by short numbers if they are frequent.  Texts are
+read once: their tokens are packed and dealt by the word before them, so a context's
+customers lie in one part, which counts, seats and scores them.  Only tables of words, and
+sums over all of them, leave the parts, so the model grows with the corpus and no token is
+shuffled twice.  A part unpacks its tokens piece by piece.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.session import checkpointed
 
-FREQUENT_PAIRS = 1_000_000
 ROUNDS = 2
 SAMPLES = 4
 STRENGTH = 1.0
+#: Words with short numbers, and texts in which they are looked for.
+SHORT = 65_535
+SAMPLED = 5_000
 #: Words and tokens that a task holds before it starts afresh or passes its counts on.
 LOCAL_WORDS = 1_000_000
 LOCAL_TOKENS = 8_000_000
@@ -50,49 +53,159 @@ def digest(word: bytes) -> int:
     return xxhash.xxh64_intdigest(word, 42) - (1 << 63)
 
 
-def _digests(texts: Iterable[pa.Scalar], known: dict[bytes, int]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each text, the digests of the words before its tokens and of the tokens."""
-    for text in texts:
-        row = tokens(text.as_py())
-        if len(known) > LOCAL_WORDS:
-            known.clear()
-        for word in set(row).difference(known):
-            known[word] = digest(word)
-        word = np.fromiter(map(known.__getitem__, row), dtype=np.int64, count=len(row))
-        yield np.roll(word, 1), word  # the end, which is last, stands before the first
+def frequent_words(docs: DataFrame) -> list[str]:
+    """Words that are frequent in a sample of some ``SAMPLED`` texts.
+
+    They only get shorter numbers than other words; no result depends on which they are."""
+    share = min(1.0, SAMPLED / max(docs.count(), 1))
+    words = docs.sample(share, 1).select(F.explode(F.split(F.lower("text"), "[ \\t-\\r]+")).alias("word"))
+    top = words.where("word != ''").groupBy("word").count().orderBy(F.desc("count"), "word").limit(SHORT - 1)
+    return [r["word"] for r in top.collect()]
+
+
+def _squeeze(body: bytes) -> bytes:
+    return len(body).to_bytes(8, "little") + pa.compress(body, codec="zstd", asbytes=True)
+
+
+def _unsqueeze(packed: bytes) -> bytes:
+    return pa.decompress(packed[8:], int.from_bytes(packed[:8], "little"), codec="zstd", asbytes=True)
+
+
+def _pack(row: np.ndarray, before: np.ndarray, word: np.ndarray) -> bytes:
+    """Compress the tokens of one part: short numbers byte by byte, the other ones as they are."""
+    both = np.concatenate([before, word])
+    long = (both < 0) | (both >= SHORT)
+    steps = np.diff(row, prepend=row[0]).astype(np.uint32)
+    short = np.where(long, SHORT, both).astype(np.uint16)
+    planes = [x.view(np.uint8).reshape(len(x), -1).T.tobytes() for x in (steps, short)]
+    return np.array([len(row), row[0]]).tobytes() + _squeeze(b"".join([*planes, both[long].tobytes()]))
+
+
+def _unpack(packed: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    n, first = np.frombuffer(packed, np.int64, 2).tolist()
+    body = np.frombuffer(_unsqueeze(packed[16:]), np.uint8)
+    row = np.ascontiguousarray(body[:4 * n].reshape(4, n).T).view(np.uint32).ravel().cumsum(dtype=np.int64) + first
+    both = np.ascontiguousarray(body[4 * n:8 * n].reshape(2, 2 * n).T).view(np.uint16).ravel().astype(np.int64)
+    both[both == SHORT] = np.frombuffer(body[8 * n:].tobytes(), np.int64)
+    return row, both[:n], both[n:]
+
+
+def _deal(short, parts: int):
+    """Send each token, with its text and the word before it, to the part of the word before."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def dealt():
+            row = np.repeat(np.array(rows), [len(x) for x in held])
+            word = np.concatenate(held)
+            before = np.concatenate([np.roll(x, 1) for x in held])  # the end, which is last, stands before the first
+            part = ((before * np.int64(0x1E3779B97F4A7C15)) >> 20) % parts
+            order = np.argsort(part.astype(np.int32), kind="stable")
+            ends = np.searchsorted(part[order], np.arange(parts + 1))
+            for i in np.flatnonzero(np.diff(ends)):
+                at = order[ends[i]:ends[i + 1]]
+                yield pa.RecordBatch.from_pydict({"part": pa.array([i], pa.int32()), "packed": pa.array([_pack(row[at], before[at], word[at])], pa.binary()),
+                                                  "row": pa.nulls(1, pa.int64()), "tokens": pa.nulls(1, pa.int64()), "doc_id": pa.nulls(1, kind)})
+
+        numbers = {w.encode("utf-8", "replace"): i for i, w in enumerate(short.value, 1)} | {END: 0}
+        known = dict(numbers)
+        rows, held, size = [], [], 0
+        for batch in batches:
+            kind, counts = batch.column("doc_id").type, []
+            for row, text in zip(batch.column("row").to_pylist(), batch.column("text")):
+                line = tokens(text.as_py())
+                if len(known) > LOCAL_WORDS:
+                    known = dict(numbers)
+                for word in set(line).difference(known):
+                    known[word] = digest(word)
+                rows.append(row)
+                held.append(np.fromiter(map(known.__getitem__, line), dtype=np.int64, count=len(line)))
+                counts.append(len(line))
+                size += len(line)
+                if size > LOCAL_TOKENS:
+                    yield from dealt()
+                    rows, held, size = [], [], 0
+            yield pa.RecordBatch.from_pydict({"part": pa.array(np.arange(len(counts)) % parts, pa.int32()), "packed": pa.nulls(len(counts), pa.binary()),
+                                              "row": batch.column("row"), "tokens": pa.array(counts, pa.int64()), "doc_id": batch.column("doc_id")})
+        if held:
+            yield from dealt()
+
+    return run
+
+
+def deal(docs: DataFrame, training) -> DataFrame:
+    """The tokens of all texts, packed and dealt into parts by the word before them (``part``, ``packed``), and
+    one row for each text (``row``, ``tokens``, ``doc_id``).  Odd numbers in ``row`` are texts to learn from."""
+    spark = docs.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    row = F.monotonically_increasing_id() * 2 + F.coalesce(training, F.lit(False)).cast("long")
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    rows = docs.select("doc_id", row.alias("row"), "text")
+    return (rows.mapInArrow(_deal(spark.sparkContext.broadcast(frequent_words(docs)), parts),
+                                        f"part int, packed binary, row long, tokens long, doc_id {kind}")
+            .repartition(parts, "part").persist())
 
 
 def pair_key(before: np.ndarray, word: np.ndarray) -> np.ndarray:
-    """One number for each pair of digests."""
-    return before * np.int64(0x1E3779B97F4A7C15) + word
-
-
-def _count(batches):
-    """Count the pairs of words in a task's texts."""
-    def counted():
-        before, word = (np.concatenate(x) for x in zip(*held))
-        _, at, times = np.unique(pair_key(before, word), return_index=True, return_counts=True)
-        for i in range(0, len(at), 100_000):
-            some = at[i:i + 100_000]
-            yield pa.RecordBatch.from_arrays([pa.array(before[some]), pa.array(word[some]), pa.array(times[i:i + 100_000])],
-                                             ["before", "word", "n"])
-
-    held, size, known = [], 0, {}
-    for batch in batches:
-        for pair in _digests(batch.column(0), known):
-            held.append(pair)
-            size += len(pair[0])
-            if size > LOCAL_TOKENS:
-                yield from counted()
-                held, size = [], 0
-    if held:
-        yield from counted()
-
-
-def count_pairs(texts: DataFrame) -> DataFrame:
-    """How often (``n``) each ``word`` follows each word ``before`` it in the column ``text``."""
-    return (texts.select("text").mapInArrow(_count, "before long, word long, n long")
-            .groupBy("before", "word").agg(F.sum("n").alias("n")))
+    """One number for each pair of words."""
+    return before * np.int64(0x1E3779B97F4A7C15) + (word ^ (word << 29))
+
+
+def _distinct(before: np.ndarray, word: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The distinct pairs, ordered by their key, and the sums of ``n``."""
+    key = pair_key(before, word)
+    order = np.argsort(key)
+    key = key[order]
+    first = np.flatnonzero(np.diff(key, prepend=key[:1] - 1))
+    return before[order[first]], word[order[first]], np.add.reduceat(n[order], first) if len(first) else n
+
+
+def _training_pairs(packed: pa.ChunkedArray) -> tuple[np.ndarray, ...]:
+    """The pairs of a part in texts to learn from, ordered by their key, and how often each occurs."""
+    found = [(np.zeros(0, np.int64),) * 3]
+    for x in packed:
+        row, before, word = _unpack(x.as_py())
+        learnt = row % 2 == 1
+        found.append(_distinct(before[learnt], word[learnt], np.ones(learnt.sum(), np.int64)))
+    return _distinct(*map(np.concatenate, zip(*found)))
+
+
+def _pairs(table: pa.Table) -> pa.Table:
+    return pa.table(dict(zip(("before", "word", "n"), _training_pairs(table["packed"]))))
+
+
+#: A part's words, each with a row, and its pairs that occur several times, all in one row where ``word`` is NULL.
+WORDS = "part int, word long, n long, kinds long, follow long, several boolean, twice long, more long"
+PAIRS = {"before": np.int64, "next": np.int64, "times": np.int64, "tables": np.float64, "taken": np.float64}
+PAIR_COLUMNS = ", ".join(f"{c} binary" for c in PAIRS)
+
+
+def _rows(part: int, words: dict, pairs: dict) -> pa.Table:
+    """Rows for a part's words and a last one with its pairs."""
+    size = len(words["word"])
+    out = {"part": pa.array(np.full(size + 1, part, np.int32))}
+    out |= {k: pa.array(np.append(v, v.dtype.type(0)), mask=np.arange(size + 1) == size) for k, v in words.items()}
+    return pa.table(out | {k: pa.array([None] * size + [_squeeze(v.astype(PAIRS[k]).tobytes())], pa.binary()) for k, v in pairs.items()})
+
+
+def _summary(table: pa.Table) -> pa.Table:
+    """A part's words, with their tokens ``n``, the ``kinds`` of words before them, the kinds that ``follow`` them and
+    whether they are in one of the part's pairs that occur several times, and those pairs."""
+    before, word, n = _training_pairs(table["packed"])
+    words = np.unique(np.concatenate([before, *(np.unique(_unpack(x.as_py())[2]) for x in table["packed"])]))
+    at, context = np.searchsorted(words, word), np.searchsorted(words, before)
+    many = n > 1
+    follow = np.bincount(context, minlength=len(words))
+    several = np.zeros(len(words), bool)
+    several[at[many]] = True
+    return _rows(table["part"][0].as_py(),
+                 {"word": words, "n": np.bincount(at, n, len(words)).astype(np.int64), "kinds": np.bincount(at, minlength=len(words)),
+                  "follow": follow, "several": several, "twice": np.bincount(at, n == 2, len(words)).astype(np.int64), "more": np.bincount(at, many, len(words)).astype(np.int64)},
+                 {"before": before[many], "next": word[many], "times": n[many], "tables": follow[context[many]].astype(float), "taken": np.ones(many.sum())})
+
+
+def _held(table: pa.Table) -> tuple[pa.Table, dict[str, np.ndarray]]:
+    """Split a part's rows into those of words, sorted, and the columns of its pairs."""
+    pairs = table.filter(pc.is_null(table["word"]))
+    return table.filter(pc.is_valid(table["word"])).sort_by("word"), {c: np.frombuffer(_unsqueeze(pairs[c][0].as_py()), kind) for c, kind in PAIRS.items()}
 
 
 def seat(customers: np.ndarray, others: np.ndarray, parent: np.ndarray, discount: float, rng) -> np.ndarray:
@@ -133,26 +246,61 @@ def _seated(discount: float, seed: int, draws: int = 1):
     return run
 
 
-def _discount(once: int, twice: int) -> float:
-    return min(max(once / max(once + 2 * twice, 1), 0.1), 0.95)
+def _reseated(discount: float, seed: int, draws: int):
+    """Seat the pairs of a part again, given the probability ``alone`` of their words.  The words' rows
+    get the tables that pairs take beyond their first: ``kinds`` as a word and ``follow`` as a context."""
+    def run(pairs: pa.Table, words: pa.Table) -> pa.Table:
+        part, (_, x), words = pairs["part"][0].as_py(), _held(pairs), words.sort_by("word")
+        alone = words["alone"].to_numpy()[np.searchsorted(words["word"].to_numpy(), x["next"])] if len(x["next"]) else np.zeros(0)
+        context, each = np.unique(x["before"], return_inverse=True)
+        others = np.maximum((x["tables"] + np.bincount(each, x["taken"] - 1, len(context))[each]) - x["taken"], 0)
+        rng = np.random.default_rng([seed, part])
+        taken = sum(seat(x["times"], others, alone, discount, rng) for _ in range(draws)) / draws
+        more = taken > 1
+        found, at = np.unique(np.concatenate([x["next"][more], x["before"][more]]), return_inverse=True)
+        extra = np.split(at, 2)
+        return _rows(part, {"word": found} | {k: np.bincount(i, taken[more] - 1, len(found)).astype(float) for k, i in zip(("more", "wider"), extra)},
+                     x | {"taken": taken})
+
+    return run
 
 
-def _times(df: DataFrame, column: str) -> float:
-    """Discount from how many rows have one and two in ``column``."""
-    return _discount(*df.agg(F.count_if(F.col(column) == 1), F.count_if(F.col(column) == 2)).first())
+def _discount(once: int, twice: int) -> float:
+    return min(max(once / max(once + 2 * twice, 1), 0.1), 0.95)
 
 
 def learn(texts: DataFrame) -> tuple[DataFrame, DataFrame, float, int, int]:
     """The model of the column ``text``: pairs (``before``, ``word``, ``n`` and ``own``, their customers less
     discounts), words (``word``, ``count``, ``alone``, the probability without context, and ``back``, the weight of
     that after this word), the probability of an unknown word, and the numbers of tokens and words."""
-    pairs = checkpointed(count_pairs(texts))
+    dealt = deal(texts.select(F.lit(None).cast("long").alias("doc_id"), "text"), F.lit(True)).where("packed IS NOT NULL").select("part", "packed")
+    pairs, words, unknown, total, size, discount = _learn(dealt, [])
+    own = dealt.groupBy("part").cogroup(pairs.groupBy("part")).applyInArrow(_own_part(discount), "before long, word long, n long, own double")
+    return own, words.select("word", "count", "alone", "back"), unknown, total, size
+
+
+def _learn(dealt: DataFrame, stored: list[DataFrame]) -> tuple[DataFrame, DataFrame, float, int, int, float]:
+    """Seat the customers of all texts to learn from.
+
+    Returns each part's pairs that occur several times with the tables ``taken``, the model's words with the parts
+    that they are ``in``, its numbers as in ``learn`` and the discount.  ``stored`` gets all tables that it persists."""
+    def kept(df: DataFrame) -> DataFrame:
+        stored.append(df.persist())
+        return df
+
+    held = kept(dealt.groupBy("part").applyInArrow(_summary, f"{WORDS}, {PAIR_COLUMNS}"))
     # Every word is a context too, with as many customers as the word has tokens.
-    first = checkpointed(
-        pairs.groupBy("word").agg(F.sum("n").alias("count"), F.count(F.lit(1)).alias("kinds"))
-        .join(pairs.groupBy(F.col("before").alias("word")).agg(F.count(F.lit(1)).alias("follow")), "word"))
-    size, total = first.agg(F.count(F.lit(1)), F.coalesce(F.sum("count"), F.lit(0))).first()
-    discount, parent_discount = _times(pairs, "n"), _times(first, "kinds")
+    # Their tables stay dealt by word, so that each round shuffles only what changed.
+    spread = int(dealt.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    first = kept(held.where("word IS NOT NULL").select("part", "word", "n", "kinds", "follow", "several").repartition(spread, "word").groupBy("word")
+             .agg(F.sum("n").alias("count"), F.sum("kinds").alias("kinds"), F.sum("follow").alias("follow"), F.collect_list("part").alias("in"),
+                  F.collect_list(F.when(F.col("several"), F.col("part"))).alias("several_in"))
+             .where("count > 0").withColumn("outer", F.lit(1.0)).withColumn("guests", F.col("kinds").cast("double")))
+    size, total, kinds, one, two = first.agg(F.count(F.lit(1)), *[F.coalesce(F.sum(c), F.lit(0)) for c in ("count", "kinds")],
+                                             F.count_if(F.col("kinds") == 1), F.count_if(F.col("kinds") == 2)).first()
+    pairs = held.where("word IS NULL").select("part", "word", *PAIRS)
+    several, twice = (x or 0 for x in held.agg(F.sum("more"), F.sum("twice")).first())
+    discount, parent_discount = _discount(kinds - several, twice), _discount(one, two)
     base = 1 / (size + 1)
 
     def parent(words: DataFrame) -> tuple[DataFrame, float]:
@@ -162,55 +310,62 @@ def learn(texts: DataFrame) -> tuple[DataFrame, DataFrame, float, int, int]:
         own = (F.col("guests") - parent_discount * F.col("outer")) / (STRENGTH + guests)
         return words.withColumn("alone", own + unknown).withColumn("others", outer - F.col("outer")), unknown
 
-    words, unknown = parent(first.select("word", "count", F.col("kinds").alias("guests"), F.col("follow").alias("tables"),
-                                         F.lit(1.0).alias("outer")))
-    many = pairs.where("n > 1").withColumn("taken", F.lit(1.0))
+    words, unknown = parent(first)
     for seed in range(1, ROUNDS + 2):
         last = seed > ROUNDS
-        draw = _seated(discount, seed, SAMPLES if last else 1)
-        many = checkpointed(
-            many.join(words.select("word", "alone"), "word")
-            .join(words.select(F.col("word").alias("before"), "tables"), "before")
-            .select("before", "word", "n", draw("n", F.greatest(F.col("tables") - F.col("taken"), F.lit(0.0)), "alone").alias("taken")))
+        asked = words.select(F.explode("several_in").alias("part"), "word", "alone")
+        seated = kept(pairs.groupBy("part").cogroup(asked.groupBy("part"))
+                  .applyInArrow(_reseated(discount, seed, SAMPLES if last else 1), f"part int, word long, more double, wider double, {PAIR_COLUMNS}"))
+        pairs = seated.where("word IS NULL").drop("more", "wider")
+        extra = seated.where("word IS NOT NULL").groupBy("word").agg(F.sum("more").alias("more"), F.sum("wider").alias("wider"))
+        now = words.join(extra, "word", "left")
         if last:
             break
-        more = many.where("taken > 1")
-        extra = [more.groupBy(F.col(c).alias("word")).agg((F.sum("taken") - F.count(F.lit(1))).alias(f"more_{c}"))
-                 for c in ("word", "before")]
         draw = _seated(parent_discount, seed, SAMPLES if seed == ROUNDS else 1)
-        now = (first.join(extra[0], "word", "left").join(extra[1], "word", "left").join(words.select("word", "others"), "word")
-               .select("word", "count", (F.col("kinds") + F.coalesce("more_word", F.lit(0.0))).alias("guests"),
-                       (F.col("follow") + F.coalesce("more_before", F.lit(0.0))).alias("tables"), "others"))
-        words, unknown = parent(checkpointed(now.withColumn("outer", draw("guests", "others", F.lit(base))).drop("others")))
+        now = now.withColumn("guests", F.col("kinds") + F.coalesce("more", F.lit(0.0))).withColumn("outer", draw("guests", "others", F.lit(base)))
+        words, unknown = parent(kept(now.select(first.columns)))
     # What the pairs of a context give up has to be what its words get back: both come from the last tables.
-    more = many.where("taken > 1").groupBy(F.col("before").alias("word")).agg((F.sum("taken") - F.count(F.lit(1))).alias("more"))
-    taken = F.col("follow") + F.coalesce("more", F.lit(0.0))
-    back = (STRENGTH + discount * taken) / (STRENGTH + F.col("count"))
-    words = checkpointed(words.select("word", "count", "alone").join(first.select("word", "follow"), "word")
-                         .join(more, "word", "left").select("word", "count", "alone", back.alias("back")))
-    own = (pairs.where("n = 1").withColumn("taken", F.lit(1.0)).unionByName(many)
-           .select("before", "word", "n", (F.col("n") - discount * F.col("taken")).alias("own")))
-    return own, words, unknown, total, size
-
-
-def _frequent_part(held):
-    """Sum up the tokens of a text whose pairs are frequent and list the other ones."""
-    @F.arrow_udf("struct<tokens: long, known: long, base: double, score: double, rare: array<struct<before: long, word: long>>>")
-    def run(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        keys, bases, scores = held.value
-        known: dict[bytes, int] = {}
-        for batch in texts:
-            out, ends, rare = [], [0], [(np.zeros(0, dtype=np.int64),) * 2]
-            for before, word in _digests(batch, known):
-                key = pair_key(before, word)
-                at = np.minimum(np.searchsorted(keys, key), len(keys) - 1)
-                some = keys[at] == key if len(keys) else np.zeros(len(key), dtype=bool)
-                out.append((len(key), int(some.sum()), float(bases[at[some]].sum()), float(scores[at[some]].sum())))
-                rare.append((before[~some], word[~some]))
-                ends.append(ends[-1] + len(rare[-1][0]))
-            pairs = pa.StructArray.from_arrays([pa.array(np.concatenate(x)) for x in zip(*rare)], ["before", "word"])
-            columns = [*map(pa.array, zip(*out)), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pairs)]
-            yield pa.StructArray.from_arrays(columns, ["tokens", "known", "base", "score", "rare"])
+    back = (STRENGTH + discount * (F.col("follow") + F.coalesce("wider", F.lit(0.0)))) / (STRENGTH + F.col("count"))
+    return pairs, now.select("word", "count", "alone", back.alias("back"), "in"), unknown, total, size, discount
+
+
+def _own(dealt: pa.Table, pairs: dict[str, np.ndarray], discount: float) -> tuple[np.ndarray, ...]:
+    """A part's pairs, ordered by their key, how often each occurs, and that less its discounts."""
+    before, word, n = _training_pairs(dealt["packed"])
+    taken = np.ones(len(n))
+    taken[n > 1] = pairs["taken"]  # in the same order
+    return before, word, n, n - discount * taken
+
+
+def _own_part(discount: float):
+    def run(dealt: pa.Table, pairs: pa.Table) -> pa.Table:
+        return pa.table(dict(zip(("before", "word", "n", "own"), _own(dealt, _held(pairs)[1], discount))))
+
+    return run
+
+
+def _score(unknown: float, total: int, size: int, discount: float):
+    """Sums for each text over its tokens in one part."""
+    def find(values: np.ndarray, among: np.ndarray) -> np.ndarray:
+        """Where the values are; the last place stands for all that are missing."""
+        at = np.searchsorted(among[:-1], values)
+        return np.where(among[at] == values, at, len(among) - 1)
+
+    def run(dealt: pa.Table, model: pa.Table) -> pa.Table:
+        model, pairs = _held(model)
+        before, word, _, own = _own(dealt, pairs, discount)
+        keys, own = np.append(pair_key(before, word), 0), np.append(own, 0.0)
+        words, count, alone, back = (np.append(model[c].to_numpy(), x) for c, x in (("word", 0), ("count", 0), ("alone", unknown), ("back", 1.0)))
+        out = []
+        for x in dealt["packed"]:
+            row, before, word = _unpack(x.as_py())
+            key, one, each = np.unique(pair_key(before, word), return_index=True, return_inverse=True)
+            u, w = find(before[one], words), find(word[one], words)
+            chance = own[find(key, keys)] / (STRENGTH + count[u]) + back[u] * alone[w]
+            first = np.flatnonzero(np.diff(row, prepend=-1))
+            sums = (count[w] > 0).astype(np.int64), np.log10((count[w] + 1) / (total + size + 1)), np.log10(chance)
+            out.append((row[first], *(np.add.reduceat(v[each], first) for v in sums)))
+        return pa.table(dict(zip(("row", "known", "base", "score"), map(np.concatenate, zip(*out)))))
 
     return run
 
@@ -223,43 +378,21 @@ def language_scores(docs: DataFrame, training) -> DataFrame:
     ``base_score`` (word frequencies with one added to each) and ``score``, both log10
     probabilities of the whole text.  NULL and empty texts consist of their end.
     Without any training text all words are unknown."""
-    spark = docs.sparkSession
-    own, words, unknown, total, size = learn(docs.where(training))
-    base = F.log10((F.coalesce("count", F.lit(0)) + 1) / (total + size + 1))
-    contexts = words.select(F.col("word").alias("before"), "back", F.col("count").alias("customers"))
-    scored = (own.join(words.select("word", "count", "alone"), "word").join(contexts, "before")
-              .select("before", "word", "n", base.alias("base"),
-                      F.log10(F.col("own") / (STRENGTH + F.col("customers")) + F.col("back") * F.col("alone")).alias("score")))
-
-    step = F.floor(F.log2("n") * 8)
-    fits, least = 0, 1 << 30
-    for r in own.groupBy(step.alias("step")).count().orderBy(F.desc("step")).collect():
-        fits += r["count"]
-        if fits > FREQUENT_PAIRS:
-            break
-        least = r["step"]
-    top = scored.where(step >= least).select("before", "word", "base", "score").toArrow()
-    before, word, bases, scores = (top[c].to_numpy() for c in top.column_names)
-    keys = pair_key(before, word)
-    order = np.argsort(keys)
-    held = spark.sparkContext.broadcast((keys[order], bases[order], scores[order]))
-
-    rows = checkpointed(docs.select("doc_id", F.monotonically_increasing_id().alias("row"), _frequent_part(held)("text").alias("p")))
-    rare = rows.select("row", F.inline("p.rare"))
-    # Pairs seen in training are complete; the others are put together from their two words.
-    seen = checkpointed(
-        rare.join(scored.where(step < least).select("before", "word", "base", "score"), ["before", "word"], "left")
-        .groupBy("row").agg(F.count("score").alias("known"), F.sum("base").alias("base"), F.sum("score").alias("score"),
-                            F.collect_list(F.when(F.col("score").isNull(), F.struct("before", "word"))).alias("unseen")))
-    unseen = (seen.select("row", F.inline("unseen")).join(words.select("word", "count", "alone"), "word", "left")
-              .join(contexts, "before", "left")
-              .select("row", F.col("count").isNotNull().cast("long").alias("known"), base.alias("base"),
-                      F.log10(F.coalesce("alone", F.lit(unknown)) * F.coalesce("back", F.lit(1.0))).alias("score")))
-    parts = (rows.select("row", "p.known", "p.base", "p.score").unionByName(seen.drop("unseen")).unionByName(unseen)
-             .groupBy("row").agg(*[F.sum(c).alias(c) for c in ("known", "base", "score")]))
-    return (rows.select("doc_id", "row", F.col("p.tokens").alias("n_tokens")).join(parts, "row")
-            .select("doc_id", "n_tokens", F.col("known").alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
-                    F.col("base").alias("base_score"), "score"))
+    rows = deal(docs, training)
+    dealt = rows.where("packed IS NOT NULL").select("part", "packed")
+    stored: list[DataFrame] = []
+    pairs, words, unknown, total, size, discount = _learn(dealt, stored)
+    model = words.select(F.explode("in").alias("part"), "word", "count", "alone", "back").unionByName(pairs, allowMissingColumns=True)
+    sums = (dealt.groupBy("part").cogroup(model.groupBy("part"))
+            .applyInArrow(_score(unknown, total, size, discount), "row long, known long, base double, score double")
+            .groupBy("row").agg(*[F.sum(c).alias(c) for c in ("known", "base", "score")]))
+    scored = checkpointed(
+        rows.where("packed IS NULL").select("doc_id", "row", "tokens").join(sums, "row")
+        .select("doc_id", F.col("tokens").alias("n_tokens"), F.col("known").alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
+                F.col("base").alias("base_score"), "score"))
+    for x in (rows, *stored):
+        x.unpersist()
+    return scored
 
 
 def document_language_scores(spark: SparkSession, source_dir: str) -> DataFrame:
