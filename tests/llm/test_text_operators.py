@@ -182,3 +182,16 @@ def test_language_model_packs_every_token(spark):
     assert dict(zip(*(x.tolist() for x in np.unique(row, return_counts=True)))) == sizes
     assert sorted(before) == sorted(word) and len(np.unique(word)) == len({w for t in texts for w in m.tokens(t)})
     assert sum(map(len, packed)) < 8 * len(word)
+
+
+def test_what_follows_a_frequent_word_is_spread_over_parts(spark):
+    from pyspark.sql import functions as F
+    from tillroll.llm import language_model as m
+
+    texts = [" ".join(f"the w{i * 50 + j}" for j in range(50)) for i in range(40)]
+    dealt = m.deal(table(spark, [(i, t, "a") for i, t in enumerate(texts)]), F.lit(True)).where("packed IS NOT NULL").collect()
+    after = {}
+    for r in dealt:
+        _, before, _ = m._unpack(r.packed)
+        after[r.part] = after.get(r.part, 0) + int((before == 1).sum())  # the most frequent word has number 1
+    assert sum(after.values()) == 2000 and max(after.values()) < 1500
